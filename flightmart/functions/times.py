@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_NO_SUCH_DAY = rf"(?:0?[2469]|11)/31|0?2/30|0?2/29/(?!{_LEAP_YEAR})"
+_REAL_DATE = rf"\A(?!{_NO_SUCH_DAY})(?:1[0-2]|0?[1-9])/(?:[12]\d|3[01]|0?[1-9])/(?!0000)\d{{4}}\z"
 
 
 def utc_now() -> datetime:
@@ -22,11 +25,29 @@ def timestamp(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
-def try_to_date(text: Column) -> Column:
-    """The calendar day written exactly as M/D/YYYY, padded or not; null for any other text."""
+def calendar_day(day: date) -> Column:
+    """A ``date`` literal of any year."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_real_date(text: Column) -> Column:
+    """Whether ``text`` is a calendar day written exactly as M/D/YYYY, padded or not.
+
+    The pattern knows the calendar, so a filter on it does not have to parse each date a second time.
+    """
+    return text.rlike(_REAL_DATE)
+
+
+def parse_real_date(text: Column) -> Column:
+    """The date in a ``text`` that has passed ``is_real_date``."""
     year = F.substring_index(text, "/", -1)
     month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_MONTH_DAY_YEAR), F.concat_ws("-", year, month_day).try_cast("date"))
+    return F.concat_ws("-", year, month_day).try_cast("date")
+
+
+def try_to_date(text: Column) -> Column:
+    """The date in ``text`` if it ``is_real_date``, else null."""
+    return F.when(is_real_date(text), parse_real_date(text))
 
 
 def elapsed(moment: Column) -> Column:

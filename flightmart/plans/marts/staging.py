@@ -5,10 +5,12 @@ Nothing here is stored. Spark prunes each view to the columns that its reader ne
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.times import try_to_date
+from flightmart.functions.times import is_real_date, parse_real_date, try_to_date
 from flightmart.tables import AIRPORT_COLUMNS, DATA_COLUMNS, FLIGHT_ATTRIBUTES, PASSENGER_COLUMNS
 
 _NOT_TRIMMED = ("row_no", "passenger_id", "age", "departure_date")
@@ -27,16 +29,7 @@ def clean(raw: DataFrame) -> DataFrame:
     Only spaces are trimmed, and passenger ids are left exactly as they are. A date that cannot be
     read becomes null. Columns that senders do not deliver, such as lineage, pass through.
     """
-
-    def cleaned(name: str) -> str:
-        value = f"trim({name})" if name in DATA_COLUMNS and name not in _NOT_TRIMMED else f"`{name}`"
-        value = f"upper({value})" if name in _UPPER_CASED else value
-        return f"{value} AS `{_RENAMED.get(name, name)}`"
-
-    text = raw.selectExpr(*map(cleaned, raw.columns))
-    if "departure_date" not in raw.columns:
-        return text
-    return text.withColumn("departure_date", try_to_date(F.col("departure_date")))
+    return _cleaned(raw, try_to_date)
 
 
 def is_flight() -> Column:
@@ -61,12 +54,13 @@ def airport_records(raw: DataFrame) -> DataFrame:
 
 def flights(raw: DataFrame) -> DataFrame:
     """The cleaned rows that are flights, repeats included, with or without an airport."""
-    return clean(raw).where(is_flight())
+    kept = raw.where(F.isnotnull("passenger_id") & is_real_date(F.col("departure_date")))
+    return _cleaned(kept, parse_real_date)
 
 
 def arrivals(raw: DataFrame) -> DataFrame:
     """The ``flights`` that have an airport. Exactly these reach the fact table."""
-    return airport_records(raw).where(is_flight())
+    return flights(raw.where("arrival_airport IS NOT NULL"))
 
 
 def stg_passengers(raw: DataFrame) -> DataFrame:
@@ -88,3 +82,15 @@ def stg_flights(raw: DataFrame) -> DataFrame:
         *FLIGHT_ATTRIBUTES,
         "passenger_status",
     )
+
+
+def _cleaned(raw: DataFrame, to_date: Callable[[Column], Column]) -> DataFrame:
+    def cleaned(name: str) -> str:
+        value = f"trim({name})" if name in DATA_COLUMNS and name not in _NOT_TRIMMED else f"`{name}`"
+        value = f"upper({value})" if name in _UPPER_CASED else value
+        return f"{value} AS `{_RENAMED.get(name, name)}`"
+
+    rows = raw.selectExpr(*map(cleaned, raw.columns))
+    if "departure_date" in raw.columns:
+        rows = rows.withColumn("departure_date", to_date(F.col("departure_date")))
+    return rows

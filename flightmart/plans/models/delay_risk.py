@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
+from flightmart.functions.times import calendar_day
 from flightmart.operators.joins import null_safe_join
 from flightmart.sources.scratch import materialize
 from flightmart.tables import CANCELLED, DELAYED, FLIGHT_KEY, ON_TIME
@@ -67,7 +68,7 @@ def fit(training: DataFrame, effect_spread: float = 0.4) -> DelayModel:
 def backtest(arrivals: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the examples before ``cutoff``, and score those from that day on."""
     known = materialize(examples(arrivals))
-    is_past = F.col("departure_date") < cutoff
+    is_past = F.col("departure_date") < calendar_day(cutoff)
     return fit(known.where(is_past)).score(known.where(~is_past))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import sum_if
+from flightmart.functions.times import calendar_day
 from flightmart.sources.scratch import materialize
 
 
@@ -27,8 +28,8 @@ def forecast(
     The network's weekly level is that of the last ``level_weeks``. The shares of weekdays and of
     airports come from all history, in which a week loses half its weight every ``half_life_weeks``.
     """
-    weeks_ago = F.floor((F.datediff(F.lit(first_day), "departure_date") - 1) / 7)
-    past = demand.where(F.col("departure_date") < first_day).withColumn(
+    weeks_ago = F.floor((F.datediff(calendar_day(first_day), "departure_date") - 1) / 7)
+    past = demand.where(F.col("departure_date") < calendar_day(first_day)).withColumn(
         "weight", F.col("flights") * F.pow(0.5, weeks_ago / half_life_weeks)
     )
     weekday = F.weekday("departure_date")
@@ -43,7 +44,7 @@ def forecast(
         return recent_flights / level_weeks * weekday_weights[day.weekday()] / all_weight
 
     horizon = [
-        F.struct(F.lit(day).alias("forecast_date"), F.lit(network_flights(day)).alias("network_flights"))
+        F.struct(calendar_day(day).alias("forecast_date"), F.lit(network_flights(day)).alias("network_flights"))
         for day in (first_day + timedelta(days=offset) for offset in range(days))
     ]
     return (
@@ -57,9 +58,9 @@ def forecast(
 def backtest(arrivals: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """The ``forecast`` from ``first_day`` on, beside the ``actual_flights`` of those days."""
     demand = materialize(daily_demand(arrivals))
-    actual = demand.where(F.col("departure_date") >= first_day).toDF("airport_code", "forecast_date", "actual")
+    later = demand.where(F.col("departure_date") >= calendar_day(first_day))
     return (
         forecast(demand, first_day, days)
-        .join(actual, ["airport_code", "forecast_date"], "left")
-        .selectExpr("airport_code", "forecast_date", "coalesce(actual, 0) AS actual_flights", "forecast_flights")
+        .join(later.withColumnRenamed("departure_date", "forecast_date"), ["airport_code", "forecast_date"], "left")
+        .selectExpr("airport_code", "forecast_date", "coalesce(flights, 0) AS actual_flights", "forecast_flights")
     )

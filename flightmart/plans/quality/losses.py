@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.times import try_to_date
+from flightmart.functions.times import is_real_date
 from flightmart.operators.bags import COPIES
 from flightmart.plans.marts.star import counted_facts
 from flightmart.sources.table import Table
@@ -20,7 +20,7 @@ def drop_reason() -> Column:
     return (
         F.when(F.isnull("passenger_id"), "no_passenger")
         .when(F.isnull("departure_date"), "no_date")
-        .when(try_to_date(F.col("departure_date")).isNull(), "bad_date")
+        .when(~is_real_date(F.col("departure_date")), "bad_date")
         .when(F.isnull("arrival_airport"), "no_airport")
     )
 

@@ -2,44 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.graph import page_rank
-from flightmart.plans.marts.staging import flight_month
+from flightmart.operators.skew import hot_keys
 from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
 
 
 def moves(arrivals: DataFrame) -> DataFrame:
-    """One row per pair of a passenger's neighbouring visits to different airports.
+    """One row per pair of a passenger's neighbouring visits, by date and code, to different airports.
 
-    Visits are ordered within each passenger's month, which spreads a very frequent id over many
-    tasks. Only the first and last visit of each month go on to be linked across months.
+    Copies of a visit are neighbours at one airport and make no move, so they need not be removed.
     """
-    visits = (
-        arrivals.select("passenger_id", "departure_date", "airport_code")
-        .distinct()
-        .select("passenger_id", flight_month(), F.struct("departure_date", "airport_code").alias("visit"))
-    )
-    month = Window.partitionBy("passenger_id", "flight_month").orderBy("visit")
-    linked = visits.withColumns({"previous": F.lag("visit").over(month), "next": F.lead("visit").over(month)})
-    across_months = (
-        linked.where("previous IS NULL OR next IS NULL")
-        .withColumn("earlier", F.lag("visit").over(Window.partitionBy("passenger_id").orderBy("visit")))
-        .where("previous IS NULL")
-        .selectExpr("passenger_id", "visit", "earlier AS previous")
-    )
-    return (
-        linked.select(*across_months.columns)
-        .union(across_months)
-        .where("previous.airport_code != visit.airport_code")
-        .selectExpr(
-            "passenger_id",
-            "previous.airport_code AS from_airport",
-            "visit.airport_code AS to_airport",
-            "datediff(visit.departure_date, previous.departure_date) AS gap_days",
-        )
+    visits = arrivals.select("passenger_id", F.struct("departure_date", "airport_code").alias("visit"))
+    if hot := hot_keys(visits, "passenger_id"):
+        is_hot = F.col("passenger_id").isin(hot)
+        linked = _link(visits.where(~is_hot)).union(_link_month_by_month(visits.where(is_hot)))
+    else:
+        linked = _link(visits)
+    return linked.where("previous.airport_code != visit.airport_code").selectExpr(
+        "passenger_id",
+        "previous.airport_code AS from_airport",
+        "visit.airport_code AS to_airport",
+        "datediff(visit.departure_date, previous.departure_date) AS gap_days",
     )
 
 
@@ -76,3 +63,31 @@ def hub_rank(arrivals: DataFrame, iterations: int = 20) -> DataFrame:
         .selectExpr("node AS airport_code", "moves_in", "moves_out", "score AS hub_score")
         .fillna(0, ["moves_in", "moves_out"])
     )
+
+
+def _previous_visit() -> Column:
+    return F.lag("visit").over(Window.partitionBy("passenger_id").orderBy("visit"))
+
+
+def _link(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("previous", _previous_visit())
+
+
+def _link_month_by_month(visits: DataFrame) -> DataFrame:
+    """``_link`` for ids with too many visits for one task.
+
+    An id's month has at most one distinct visit per day and airport. Only the first and the last
+    visit of each month go on to be linked across months.
+    """
+    month = Window.partitionBy("passenger_id", "month").orderBy("visit")
+    within = (
+        visits.distinct()
+        .withColumn("month", F.trunc("visit.departure_date", "month"))
+        .withColumns({"previous": F.lag("visit").over(month), "next": F.lead("visit").over(month)})
+    )
+    across = (
+        within.where("previous IS NULL OR next IS NULL")
+        .withColumn("earlier", _previous_visit())
+        .where("previous IS NULL")
+    )
+    return within.select(*visits.columns, "previous").union(across.select(*visits.columns, "earlier"))

@@ -82,9 +82,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Fields bind by position: missing ones are null and extra ones are dropped.
     """
-    line, fields = F.col("line_text"), F.col("fields")
+    line = F.col("line_text")
+    # Unquoting the array, not each column, keeps the generated code small enough for the JIT compiler.
     split = lines.where(reject_reason(line, layout).isNull()).select(
-        split_fields(line, layout).alias("fields"), F.col("source_file").alias("_source_file")
+        F.transform(split_fields(line, layout), unquote).alias("fields"), "source_file"
     )
-    texts = [unquote(F.get(fields, position)).alias(name) for position, name in enumerate(layout.fields)]
-    return typed_records(split.select(*texts, "_source_file"), layout, "_source_file")
+    texts = [f"get(fields, {position}) AS {name}" for position, name in enumerate(layout.fields)]
+    return typed_records(split.selectExpr(*texts, "source_file AS _source_file"), layout, "_source_file")

@@ -107,8 +107,12 @@ class Load(Release):
         folder = self._root.new_child(f"{table.layer}/{table.short_name}/load")
         self.new_folders.append(folder)
         written = table.write(table.conform(rows, self.now, onto.last_key), folder)
-        folders = (*onto.folders, folder) if written.count or not onto.folders else onto.folders
-        if onto.folders and written.least_key is not None and written.least_key <= onto.last_key:
+        if not written.count:
+            self._root.remove_if_own(folder)
+            self.tables[table.name] = onto
+            return Written(table.read(self.spark), 0)
+        folders = (*onto.folders, folder)
+        if onto.folders and table.identity and written.least_key <= onto.last_key:
             table.check_identity(table.read(self.spark, *folders))
         self.tables[table.name] = Stored(folders, max(onto.last_key, written.greatest_key or 0))
         return written
