@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import null_safe_join
 from flightmart.session import shuffle_width
 
 COPIES = "_copies"
@@ -53,16 +52,19 @@ def change_rows(changes: DataFrame) -> DataFrame:
 def remove_copies(rows: DataFrame, removals: DataFrame, generation: str) -> DataFrame:
     """Remove from ``rows`` as many copies as the counted ``removals`` say, oldest ``generation`` first.
 
-    ``rows`` has the columns of ``removals`` and ``generation``. Only rows that lose a copy are
-    regrouped; the others pass through an anti-join.
+    ``rows`` has the columns of ``removals`` and ``generation``. The join is on a 64-bit hash, which
+    is cheap to broadcast or sort. Only the rows that it catches are regrouped and compared exactly.
     """
     columns = [name for name in removals.columns if name != COPIES]
-    removals = removals.withColumnRenamed(COPIES, "_removed")
-    so_far = F.sum("count").over(Window.partitionBy(*columns).orderBy(generation))
-    survivors = (
-        null_safe_join(rows, removals, columns)
-        .groupBy(*rows.columns, "_removed")
-        .count()
-        .select(*rows.columns, F.least("count", so_far - F.col("_removed")).alias(COPIES))
+    hashes = removals.select(F.xxhash64(*columns).alias("_hash"))
+    is_caught = F.xxhash64(*columns) == F.col("_hash")
+    signed = (
+        rows.join(hashes, is_caught, "left_semi")
+        .withColumn(COPIES, F.lit(1))
+        .unionByName(removals.withColumn(COPIES, -F.col(COPIES)), allowMissingColumns=True)
     )
-    return null_safe_join(rows, removals, columns, "left_anti").unionByName(expand(survivors))
+    # Removals have no generation, so they come first and each generation pays off what is left of them.
+    balance = F.sum(COPIES).over(Window.partitionBy(*columns).orderBy(F.asc_nulls_first(generation)))
+    counted = signed.groupBy(*rows.columns).agg(F.sum(COPIES).alias(COPIES))
+    survivors = expand(counted.withColumn(COPIES, F.least(COPIES, balance)))
+    return rows.join(hashes, is_caught, "left_anti").unionByName(survivors)

@@ -109,8 +109,7 @@ def _blocks_of_range(rows: DataFrame, first: str, last: str, finest: int) -> Dat
         IF({high} - {low} > 1 AND {low} & 1 = 0, {low} + 1, NULL),
         IF({high} - {low} > 1 AND {high} & 1 = 1, {high} - 1, NULL))"""
     return (
-        rows.where(f"{first} <= {last}")
-        .withColumn("_level", F.explode(F.expr(levels)))
+        rows.withColumn("_level", F.explode(F.expr(f"IF({first} <= {last}, {levels}, NULL)")))
         .withColumn("_block", F.explode(F.expr(blocks)))
         .where("_block IS NOT NULL")
     )

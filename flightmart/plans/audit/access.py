@@ -26,6 +26,12 @@ def table_reads(history: DataFrame, database: str) -> DataFrame:
     return successful_queries(history, database).where("table_name IS NOT NULL")
 
 
+def recent_queries(history: DataFrame, database: str, now: datetime, days: int) -> DataFrame:
+    """The ``successful_queries`` that started ``days`` before ``now`` or later."""
+    since = timestamp(now - timedelta(days=days))
+    return successful_queries(history, database).where(F.col("start_time") >= since)
+
+
 def once_per_query(history: DataFrame, *columns: str) -> DataFrame:
     """``query_id`` and ``columns``, without the copies that overlapping exports leave.
 
@@ -36,14 +42,14 @@ def once_per_query(history: DataFrame, *columns: str) -> DataFrame:
 
 def access_log(history: DataFrame, database: str, now: datetime, days: int = 30) -> DataFrame:
     """The successful queries on ``database`` since ``days`` before ``now``, newest first."""
-    recent = _recent_queries(history, database, now, days)
+    recent = recent_queries(history, database, now, days)
     return recent.drop("execution_status").orderBy(F.desc("start_time"), "query_id")
 
 
 def access_by_user(history: DataFrame, database: str, now: datetime, days: int = 30) -> DataFrame:
     """The ``access_log`` summed per user, role and table."""
     who_and_what = ["user_name", "role_name", "table_name"]
-    recent = _recent_queries(history, database, now, days)
+    recent = recent_queries(history, database, now, days)
     return (
         once_per_query(recent, *who_and_what, "start_time", "rows_produced", "bytes_scanned")
         .groupBy(*who_and_what)
@@ -70,8 +76,3 @@ def query_latency(history: DataFrame, database: str, accuracy: int = 1000) -> Da
             *(quantiles[position].alias(name) for position, name in enumerate(_LATENCY_QUANTILES)),
         )
     )
-
-
-def _recent_queries(history: DataFrame, database: str, now: datetime, days: int) -> DataFrame:
-    since = timestamp(now - timedelta(days=days))
-    return successful_queries(history, database).where(F.col("start_time") >= since)

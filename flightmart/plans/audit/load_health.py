@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import percent, sum_if
-from flightmart.functions.times import seconds_between
+from flightmart.functions.times import microseconds, seconds_between
+from flightmart.operators.intervals import aggregate_overlaps
 from flightmart.operators.ordered import greatest_before, values_before
 from flightmart.plans.audit.load_log import SUCCESS
 
@@ -104,3 +105,22 @@ def outages(log: DataFrame) -> DataFrame:
             "recovered_at",
         )
     )
+
+
+def overlapping_loads(log: DataFrame) -> DataFrame:
+    """Loads that started while another load of the same table was running, so one may have undone the other."""
+    start, end = microseconds(F.col("started_at")), microseconds(F.col("finished_at"))
+    spans = log.select("table_name", start.alias("start"), end.alias("end"), F.lit(1).alias("running"))
+    starts = log.select(
+        "log_id",
+        *_SERIES,
+        "started_at",
+        start.alias("start"),
+        start.alias("end"),
+        (end > start).cast("int").alias("itself"),
+    )
+    return (
+        aggregate_overlaps(starts, spans, ["table_name"], {"running": F.sum})
+        .selectExpr("log_id", *_SERIES, "started_at", "running - itself AS other_loads")
+        .where("other_loads > 0")
+    )

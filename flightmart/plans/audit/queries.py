@@ -28,6 +28,11 @@ def etl_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_health.outages(read_dataset(spark, data_dir, "etl_log"))
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that started while another load of the same table was still running."""
+    return load_health.overlapping_loads(read_dataset(spark, data_dir, "etl_log"))
+
+
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who successfully queried the warehouse in the last 30 days, newest first."""
     return access.access_log(read_dataset(spark, data_dir, "query_history"), DATABASE, EXPORTED_AT)

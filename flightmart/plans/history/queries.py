@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
 from flightmart.operators.joins import union_all
@@ -15,7 +16,6 @@ from flightmart.plans.history.snapshots import Snapshots, backfill_passenger_sna
 from flightmart.plans.marts import staging
 from flightmart.session import concurrently
 from flightmart.sources.datasets import EXPORTED_AT, read_dataset
-from flightmart.sources.table import literal_rows
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_PASSENGERS
 
@@ -63,15 +63,16 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetim
 def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the 30-day retention on fortnightly snapshots, and count their rows before and after."""
     snapshots = _passenger_snapshots(spark, data_dir)
-
-    def stored_rows() -> list[int]:
-        return concurrently(spark, *(snapshots.read(time).count for time in SNAPSHOT_TIMES))
-
-    before = stored_rows()
+    rows_before = concurrently(spark, *(snapshots.read(time).count for time in SNAPSHOT_TIMES))
     expired = snapshots.expire(EXPORTED_AT)
-    report = [(time, time in expired, *counts) for time, *counts in zip(SNAPSHOT_TIMES, before, stored_rows())]
-    return literal_rows(
-        spark, report, "snapshot_at timestamp_ntz, expired boolean, rows_before bigint, rows_after bigint"
+    return union_all(
+        snapshots.read(time).agg(
+            timestamp(time).alias("snapshot_at"),
+            F.lit(time in expired).alias("expired"),
+            F.lit(count).cast("bigint").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+        )
+        for time, count in zip(SNAPSHOT_TIMES, rows_before)
     )
 
 

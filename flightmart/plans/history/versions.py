@@ -12,7 +12,6 @@ from flightmart.functions.times import timestamp
 from flightmart.operators.joins import join_summary, null_safe_join, union_all
 from flightmart.operators.ordered import greatest_before
 from flightmart.plans.marts import staging
-from flightmart.sources.scratch import materialize
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_PASSENGERS, PASSENGER_ATTRIBUTES, PASSENGER_COLUMNS
 
@@ -46,7 +45,7 @@ def merge_versions(warehouse: Warehouse, raw: DataFrame, now: datetime | None =
     with warehouse.load(now) as load:
         versions = load.read(DIM_PASSENGERS)
         current = versions.where("_is_current").groupBy(*description).agg(F.max("passenger_key").alias("stays"))
-        updates = materialize(
+        updates = load.materialize(
             null_safe_join(latest_passengers(raw).select(*description), current, description, "left")
         )
 

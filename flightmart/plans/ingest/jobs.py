@@ -10,7 +10,6 @@ from flightmart.plans.audit.load_log import Job, RunClock, logged_load
 from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.sources.delimited import CSV, Layout, parse_lines
 from flightmart.sources.landing import delivery_names, read_lines
-from flightmart.sources.scratch import materialize
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import RAW_FLIGHTS
 
@@ -41,7 +40,7 @@ def add_to_raw(warehouse: Warehouse, landings: Mapping[Layout, str], now: dateti
     """
     spark = warehouse.spark
     with logged_load(warehouse, LOAD_RAW, now) as load:
-        landed = materialize(union_all(delivery_names(spark, folder) for folder in landings.values()))
+        landed = load.materialize(union_all(delivery_names(spark, folder) for folder in landings.values()))
         load.delete(RAW_FLIGHTS, matching=landed.toDF("_source_file"))
         records = union_all(
             RAW_FLIGHTS.conform(parse_lines(read_lines(spark, folder), layout), load.now)

@@ -9,7 +9,6 @@ from flightmart.operators.joins import null_safe_join, union_all
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import key_lookup_join
 from flightmart.session import concurrently
-from flightmart.sources.scratch import materialize
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Load
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS
@@ -57,4 +56,4 @@ def _extend_dimension(load: Load, table: Table, staged: DataFrame, natural_key:
         .agg(F.min(table.identity).alias(table.identity))
     )
     # Stored, so that the planner knows the pairs' size and can spare the fact table a shuffle.
-    return materialize(new_keys.join(oldest, natural_key).drop(natural_key))
+    return load.materialize(new_keys.join(oldest, natural_key).drop(natural_key))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.numbers import percent
 from flightmart.functions.times import is_real_date
 from flightmart.operators.bags import COPIES
+from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import counted_facts
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
-from flightmart.tables import RAW_FLIGHTS
+from flightmart.tables import FLIGHT_COLUMNS, RAW_FLIGHTS
 
 DROPPED_FLIGHTS = Table("audit.dropped_flights", {"reason": "string", **RAW_FLIGHTS.columns})
 
@@ -32,6 +34,36 @@ def quarantine_dropped_flights(warehouse: Warehouse, raw: DataFrame) -> DataFram
         return load.replace(DROPPED_FLIGHTS, dropped).rows
 
 
+def unreadable_dates(raw: DataFrame) -> DataFrame:
+    """Per source file, the shapes of its unreadable dates, with 9 for a digit.
+
+    Many rows of one shape mean that a sender has changed its format.
+    """
+    shape = F.regexp_replace("departure_date", "[0-9]", "9")
+    return (
+        raw.where(~is_real_date(F.col("departure_date")))
+        .groupBy("_source_file", shape.alias("date_shape"))
+        .agg(F.count("*").alias("raw_rows"), F.min("departure_date").alias("example"))
+    )
+
+
+def redeliveries(raw: DataFrame) -> DataFrame:
+    """Per source file: its flights, and how many of them repeat a record and so count twice in the facts.
+
+    A record is new in the file that was loaded first; files of one load go by name.
+    """
+    flights = staging.flights(raw)
+    originals = flights.groupBy(*FLIGHT_COLUMNS).agg(F.min(F.struct("_loaded_at", "_source_file")).alias("first"))
+    new = originals.groupBy("first._source_file").agg(F.count("*").alias("new_flights"))
+    sent = flights.groupBy("_source_file").agg(F.count("*").alias("flights"))
+    repeated = F.col("flights") - F.col("new_flights")
+    return (
+        sent.join(new, "_source_file", "left")
+        .fillna(0, "new_flights")
+        .withColumns({"repeated_flights": repeated, "repeated_pct": percent(repeated, F.col("flights"))})
+    )
+
+
 def reconciliation(raw: DataFrame) -> DataFrame:
     """Per source file: its rows, those lost for each reason, and the facts that the others yield."""
     reason = F.col("reason")

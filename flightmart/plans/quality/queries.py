@@ -70,3 +70,13 @@ def dropped_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of each source file on its way into the fact table."""
     return losses.reconciliation(read_dataset(spark, data_dir, "raw_flights"))
+
+
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the dates that cannot be read, per source file, to spot a changed format."""
+    return losses.unreadable_dates(read_dataset(spark, data_dir, "raw_flights"))
+
+
+def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source file's flights only repeat a record that was delivered before."""
+    return losses.redeliveries(read_dataset(spark, data_dir, "raw_flights"))

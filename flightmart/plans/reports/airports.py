@@ -25,6 +25,11 @@ def tally_raw(raw: DataFrame) -> DataFrame:
     return _tallies(staging.stg_airports(raw), flights, "airport_code")
 
 
+def tally_once(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Tallies of one row per flight and one description per airport code, so that nothing counts twice."""
+    return _tallies(airports, flights, "airport_code")
+
+
 def on_time_by_name(tallies: DataFrame, *within: str) -> DataFrame:
     """Punctuality per airport name and country. Codes that share both form one group."""
     groups = tallies.where("total_flights > 0").groupBy(*within, "airport_name", "country_name")

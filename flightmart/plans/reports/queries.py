@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.plans.changes.corrections import latest_flights
 from flightmart.plans.marts import staging
+from flightmart.plans.quality.conflicts import golden_airports
 from flightmart.plans.reports import airports, passengers, routes, trends
 from flightmart.sources.datasets import read_dataset
 from flightmart.sources.warehouse import Warehouse
@@ -15,6 +17,12 @@ def airport_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.busiest_airports(airports.tally_raw(read_dataset(spark, data_dir, "raw_flights")))
 
 
+def corrected_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time performance of every airport with each flight counted once, under its latest status."""
+    raw = read_dataset(spark, data_dir, "raw_flights")
+    return airports.on_time_by_name(airports.tally_once(latest_flights(raw, ["flight_status"]), golden_airports(raw)))
+
+
 def on_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time performance per airport, country, continent and overall, in one report."""
     return airports.on_time_rollup(airports.tally_raw(read_dataset(spark, data_dir, "raw_flights")))

@@ -1,4 +1,4 @@
-"""Which tables have a row access policy, and which reads went round the policies."""
+"""Which tables have a row access policy, and which reads escaped the policies."""
 
 from __future__ import annotations
 
@@ -49,5 +49,21 @@ def unentitled_reads(history: DataFrame, active: DataFrame, entitlements: DataFr
     return once_per_query(suspect, "user_name", "role_name", "table_name", "start_time", "rows_produced")
 
 
+def entitlement_usage(recent_queries: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Each entitled role with its use in ``recent_queries``. An ``unused`` role can be withdrawn."""
+    roles = grants(entitlements).select("role_name", "all_rows").distinct()
+    usage = (
+        once_per_query(recent_queries, "role_name", "user_name", "start_time")
+        .groupBy(F.upper("role_name").alias("role_name"))
+        .agg(
+            F.count("*").alias("queries"),
+            F.count_distinct("user_name").alias("users"),
+            F.max("start_time").alias("last_used_at"),
+        )
+    )
+    used = roles.join(usage, "role_name", "left").fillna(0, ["queries", "users"])
+    return used.withColumn("unused", F.col("queries") == 0)
+
+
 def _protected_tables(active: DataFrame) -> DataFrame:
     return active.select(F.upper("table_name").alias("protected_table"))

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.plans.audit.access import recent_queries
 from flightmart.plans.marts.queries import stg_airports
 from flightmart.plans.reports.airports import tally_raw
 from flightmart.plans.security import coverage, policy, visibility
-from flightmart.sources.datasets import DATABASE, read_dataset
+from flightmart.sources.datasets import DATABASE, EXPORTED_AT, read_dataset
 
 _TEAMS_AND_ADMIN = (*policy.CONTINENT_OF_ROLE, "ACCOUNTADMIN")
 _EVERY_ROLE = (*policy.CONTINENT_OF_ROLE, *policy.ADMIN_ROLES, "PUBLIC")
@@ -39,9 +40,9 @@ def on_time_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = _
     return visibility.busiest_airports_by_role(tally_raw(read_dataset(spark, data_dir, "raw_flights")), roles)
 
 
-def verify_rls(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_rls(spark: SparkSession, data_dir: str, expected_total: int = visibility.EXPECTED_AIRPORTS) -> DataFrame:
     """Check that the row policy shows each role what it should, and give the verdict as a message."""
-    return visibility.verify_policy(stg_airports(spark, data_dir))
+    return visibility.verify_policy(stg_airports(spark, data_dir), expected_total)
 
 
 def entitlement_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,9 @@ def unentitled_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_dataset(spark, data_dir, "query_history")
     entitlements = read_dataset(spark, data_dir, "entitlements")
     return coverage.unentitled_reads(history, active_policies(spark, data_dir), entitlements, DATABASE)
+
+
+def entitlement_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each entitled role was used in the last 30 days, to find access that nobody needs."""
+    recent = recent_queries(read_dataset(spark, data_dir, "query_history"), DATABASE, EXPORTED_AT, days=30)
+    return coverage.entitlement_usage(recent, read_dataset(spark, data_dir, "entitlements"))

@@ -44,6 +44,12 @@ class Folder:
             self._fs.delete(self._as_path(child), True)
             self._own.discard(child)
 
+    def rename_own(self, child: str, name: str) -> None:
+        """Give a ``new_child`` its final name in one step; fail if that name is taken."""
+        self._own.remove(child)
+        if self.exists(name) or not self._fs.rename(self._as_path(child), self._as_path(f"{self.path}/{name}")):
+            raise FileExistsError(f"{self.path}/{name}")
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._as_path(f"{self.path}/{name}"))
 
@@ -71,10 +77,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = f"{self.path}/{name}"
-        if self.exists(name) or not self._fs.rename(self._as_path(draft), self._as_path(target)):
-            self.remove_if_own(draft)
-            raise FileExistsError(target)
+        self.rename_own(draft, name)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._as_path(f"{literal_path(self.path)}/{pattern}")) or []

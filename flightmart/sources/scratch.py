@@ -44,13 +44,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _application_folder(spark).remove_if_own(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder on shared storage, by default a ``scratch_path``, and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also replaces the planner's
     estimate with the true size, so a later join broadcasts the rows only if they really are small.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = path or scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.times import utc_now
 from flightmart.sources.files import Folder
-from flightmart.sources.scratch import scratch_path
+from flightmart.sources.scratch import materialize, scratch_folder, scratch_path
 from flightmart.sources.table import Table, Written
 
 _PUBLISHING = threading.RLock()
@@ -57,12 +57,17 @@ class Release:
 class Load(Release):
     """A release in the making. It reads its own writes; nobody else does until it is published."""
 
-    def __init__(self, base: Release, root: Folder, now: datetime) -> None:
+    def __init__(self, base: Release, root: Folder, now: datetime, cleanup: ExitStack) -> None:
         super().__init__(base.spark, dict(base.tables), dict(base.positions))
         self.now = now
         self.rows_written: dict[str, int] = {}
         self.new_folders: list[str] = []
         self._root = root
+        self._cleanup = cleanup
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store an intermediate result until this load ends, so that a long-running job leaves none behind."""
+        return materialize(rows, self._cleanup.enter_context(scratch_folder(self.spark, "step")))
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
@@ -156,13 +161,14 @@ class Warehouse:
     def load(self, now: datetime | None = None) -> Iterator[Load]:
         """Publish everything written in the block at once, or nothing if the block fails."""
         base = self.release()
-        load = Load(base, self._root, now or utc_now())
-        try:
-            yield load
-        except BaseException:
-            for folder in load.new_folders:
-                self._root.remove_if_own(folder)
-            raise
+        with ExitStack() as cleanup:
+            load = Load(base, self._root, now or utc_now(), cleanup)
+            try:
+                yield load
+            except BaseException:
+                for folder in load.new_folders:
+                    self._root.remove_if_own(folder)
+                raise
         self._publish(base, load)
 
     def reclaim(self) -> None:

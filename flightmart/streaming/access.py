@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.functions.numbers import total
 from flightmart.functions.times import elapsed
 from flightmart.plans.audit.access import QUERY_FAILED
-from flightmart.sources.scratch import materialize
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_into_warehouse
 from flightmart.streaming.state import UpsertTable, first_occurrences
 
 _SESSION_TOTALS = ("queries", "failed_queries", "bytes_scanned")
+_COPY_SALTS = 256
 
 SESSIONS = UpsertTable(
     "audit.access_sessions",
@@ -67,7 +67,7 @@ def track_sessions(
         # Queries within one gap-long slot always share a session. Merging those first leaves even
         # the busiest user with no more rows than the calendar has slots.
         slot = F.try_divide(elapsed(F.col("session_start")), F.lit(gap.total_seconds())).cast("bigint")
-        pieces = materialize(batch.groupBy("user_name", slot.alias("slot")).agg(*_merged()).drop("slot"))
+        pieces = load.materialize(batch.groupBy("user_name", slot.alias("slot")).agg(*_merged()).drop("slot"))
         SESSIONS.upsert(load, _session_changes(SESSIONS.read(load, among=pieces.select("user_name")), pieces, gap))
 
     return start_into_warehouse(fresh, warehouse, "access_sessions", merge_batch, "update", every)
@@ -85,9 +85,16 @@ def alert_on_failure_bursts(
     bursts = (
         history.where((F.col("execution_status") == QUERY_FAILED) & F.isnotnull("user_name"))
         .select("query_id", "user_name", "start_time")
+        # Copies are first thinned out per salt, so those of one query never all go to one task.
+        .withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
+        .dropDuplicates(["query_id", "salt"])
         .dropDuplicates(["query_id"])
         .groupBy("user_name", F.window("start_time", window, slide))
-        .agg(F.count("*").alias("failures"), F.min("start_time").alias("first_at"), F.max("start_time").alias("last_at"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.min("start_time").alias("first_at"),
+            F.max("start_time").alias("last_at"),
+        )
         .where(F.col("failures") >= threshold)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")

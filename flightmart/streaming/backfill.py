@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.times import timestamp
+from flightmart.session import concurrently
+from flightmart.sources.files import Folder
 from flightmart.sources.scratch import scratch_folder
 from flightmart.streaming.runner import read_feed
 
@@ -23,9 +26,19 @@ def instalments(rows: DataFrame, time: str, count: int = 3) -> list[DataFrame]:
 
 
 def backfill(deliveries: Sequence[DataFrame], start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Add each delivery to a feed and run the job on it. The job stops, and resumes from its checkpoint."""
+    """Run a job on each delivery in turn. Every time it stops, and then resumes from its checkpoint."""
+    for stream in arriving(deliveries):
+        start_job(stream).awaitTermination()
+
+
+def arriving(deliveries: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Yield the stream of one temporary feed, each time after a further delivery has arrived in it."""
     spark, schema = deliveries[0].sparkSession, deliveries[0].schema.toDDL()
-    with scratch_folder(spark, "feed") as feed:
-        for delivery in deliveries:
-            delivery.write.mode("append").parquet(feed)
-            start_job(read_feed(spark, feed, schema)).awaitTermination()
+    with scratch_folder(spark, "feed") as path:
+        feed = Folder(spark, path)
+        # Streams overlook names that start with an underscore, so all deliveries can be written at once.
+        drafts = [feed.new_child("_draft") for _ in deliveries]
+        concurrently(spark, *(partial(rows.write.parquet, draft) for rows, draft in zip(deliveries, drafts)))
+        for number, draft in enumerate(drafts, start=1):
+            feed.rename_own(draft, f"delivery-{number}")
+            yield read_feed(spark, path, schema)

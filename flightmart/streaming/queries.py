@@ -7,6 +7,7 @@ started again for each.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ from flightmart.sources.landing import restore_files
 from flightmart.sources.scratch import materialize, scratch_folder, scratch_path
 from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming import access, flights, raw
-from flightmart.streaming.backfill import backfill, instalments
-from flightmart.streaming.runner import read_feed
+from flightmart.streaming.backfill import arriving, backfill, instalments
 from flightmart.tables import DATA_COLUMNS, FLIGHT_ATTRIBUTES, PASSENGER_COLUMNS, RAW_FLIGHTS
 
 _FLIGHT = ("passenger_id", "arrival_airport", "departure_date")
@@ -32,8 +32,8 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
     feed = scratch_path(spark, "feed")
     with scratch_folder(spark, "landing") as landing:
-        for arriving in instalments(files, "landed_at"):
-            restore_files(lines.join(arriving, "source_file", "left_semi"), landing)
+        for new_files in instalments(files, "landed_at"):
+            restore_files(lines.join(new_files, "source_file", "left_semi"), landing)
             raw.load_landed_files(spark, landing, feed).awaitTermination()
     return RAW_FLIGHTS.read(spark, feed).select(*CSV.fields, "_source_file")
 
@@ -43,11 +43,9 @@ def stream_raw_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_dataset(spark, data_dir, "raw_flights")
     is_earlier = F.col("_loaded_at") < F.expr("TIMESTAMP_NTZ '2024-01-01'")
     warehouse = Warehouse.temporary(spark)
-    with scratch_folder(spark, "feed") as feed:
-        for delivery in (rows.where(is_earlier), rows.where(~is_earlier), None):
-            if delivery is not None:
-                delivery.write.mode("append").parquet(feed)
-            raw.consume_inserts(read_feed(spark, feed, RAW_FLIGHTS.schema), warehouse)
+    nothing = RAW_FLIGHTS.read(spark)
+    for stream in arriving([rows.where(is_earlier), rows.where(~is_earlier), nothing]):
+        raw.consume_inserts(stream, warehouse)
     return warehouse.read(raw.RAW_INSERTS)
 
 
@@ -94,7 +92,7 @@ def stream_role_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's queries into working sessions as the query log arrives."""
     deliveries = _log_instalments(spark, data_dir, ["database_name", "bytes_scanned"])
-    return access.SESSIONS.read(_run(lambda stream, target: access.track_sessions(stream, target, DATABASE), deliveries))
+    return access.SESSIONS.read(_run(partial(access.track_sessions, database=DATABASE), deliveries))
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

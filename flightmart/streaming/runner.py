@@ -24,8 +24,9 @@ _STARTING = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The rows of the Parquet files that are appended to ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(literal_path(folder))
+    """The rows of the Parquet files that are added anywhere under ``folder``, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return reader.parquet(literal_path(folder))
 
 
 def start_into_folder(

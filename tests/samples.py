@@ -123,7 +123,7 @@ def _awkward_record(rng: random.Random) -> dict:
         "passenger_status": [" Gold "],
     }
     dates = [None, "2/29/2023", "2/29/2024", "1/1/0001", "1/1/0000", "12/31/9999", " 6/8/2023", "6/8/2023\n", "6/8/23"]
-    days = [f"{month}/{day}/{year}" for month, year in ((12, 2023), ("01", 2024), (2, 2024)) for day in (1, 2, "03", 28)]
+    days = [month.format(day) for month in ("12/{}/2023", "01/{}/2024", "2/{}/2024") for day in (1, 2, "03", 28)]
     loads = [datetime(2023, 12, 31, 23, 59, 59, 999999), *(datetime(2024, 1, day) for day in (1, 15, 16, 29)), NOW]
     return PLAIN_RECORD | {
         **{name: rng.choice(values) for name, values in oddities.items() if rng.random() < 0.12},

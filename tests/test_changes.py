@@ -44,7 +44,8 @@ def test_merging_flights_again_changes_no_value(spark, warehouse):
         return warehouse.read(corrections.FLIGHTS).select("passenger_id", "pilot_name", "outcome")
 
     merged({"passenger_id": "kept"}, {"passenger_id": "same", "pilot_name": None}, {"passenger_id": "changed"})
-    load = [{"passenger_id": name, "pilot_name": None} for name in ("same", "changed", "new")]
+    outcomes = {"same": "UNCHANGED", "changed": "UPDATED", "new": "INSERTED"}
+    load = [{"passenger_id": name, "pilot_name": None} for name in outcomes]
     kept = ("kept", "Lee", "KEPT")
-    assert_rows(merged(*load), [kept, ("same", None, "UNCHANGED"), ("changed", None, "UPDATED"), ("new", None, "INSERTED")])
-    assert_rows(merged(*load), [kept, *((name, None, "UNCHANGED") for name in ("same", "changed", "new"))])
+    assert_rows(merged(*load), [kept, *((name, None, outcome) for name, outcome in outcomes.items())])
+    assert_rows(merged(*load), [kept, *((name, None, "UNCHANGED") for name in outcomes)])

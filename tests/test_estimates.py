@@ -140,7 +140,8 @@ def test_made_up_intrusions_are_the_days_that_get_flagged(spark):
         table = "DIM_PASSENGERS" if oddity == "tables" else rng.choice(["FACT_FLIGHTS", "DIM_AIRPORTS", None])
         scanned = rng.randrange(1000, 3000) * (1000 if oddity == "bytes_scanned" else 1)
         start = NOW + timedelta(days=day, hours=hour)
-        return (f"{user} {day} {number}", f"U{user}", "R", DATABASE, "S", table, "", start, None, 1, 9, scanned, "SUCCESS")
+        query_id = f"{user} {day} {number}"
+        return (query_id, f"U{user}", "R", DATABASE, "S", table, "", start, None, 1, 9, scanned, "SUCCESS")
 
     history = [query(user, day, n) for user in range(6) for day in range(30) for n in range(rng.randrange(8, 14))]
     scores = access_anomalies.score_user_days(literal_rows(spark, history * 2, SCHEMAS["query_history"]), DATABASE)

@@ -33,7 +33,8 @@ def test_old_versions_keep_their_keys_and_a_second_run_changes_nothing(spark, wa
     after = warehouse.read(DIM_PASSENGERS)
 
     may_change = ["_valid_to", "_is_current"] if job is versions.merge_versions else []
-    assert_rows(after.where(after.passenger_key <= before.greatest_key).drop(*may_change), before.rows.drop(*may_change))
+    with_old_keys = after.where(after.passenger_key <= before.greatest_key)
+    assert_rows(with_old_keys.drop(*may_change), before.rows.drop(*may_change))
     assert after.select("passenger_key").distinct().count() == after.count() > before.count
     job(warehouse, raw, NOW + timedelta(days=1))
     assert_rows(warehouse.read(DIM_PASSENGERS), after)

@@ -79,7 +79,8 @@ def test_overlaps_are_aggregated_as_over_all_pairs(spark, spread):
     spans = [(*interval(1, 1, 1, 0, -1), 1, rng.randrange(10**6)) for _ in range(1500)]
     expected = []
     for number, key, start, end in probes:
-        if met := [value for of, begins, ends, _, value in spans if key and of == key and begins <= end and ends > start]:
+        met = [value for of, begins, ends, _, value in spans if of == key and begins <= end and ends > start]
+        if met and key is not None:
             expected.append((number, key, start, end, len(met), min(met)))
 
     overlaps = aggregate_overlaps(
@@ -117,7 +118,8 @@ def test_page_rank_equals_the_plain_iteration(spark, edges):
         scores = {node: 0.15 / 5 + 0.85 * amount for node, amount in received.items()}
 
     nodes = literal_rows(spark, [(node,) for node in scores], "node string")
-    assert_rows(graph.page_rank(nodes, literal_rows(spark, edges, "src string, dst string, weight int")), scores.items())
+    ranked = graph.page_rank(nodes, literal_rows(spark, edges, "src string, dst string, weight int"))
+    assert_rows(ranked, scores.items())
 
 
 def test_a_large_group_of_copies_is_expanded_by_many_tasks(spark):

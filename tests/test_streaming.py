@@ -32,12 +32,16 @@ def track_sessions(stream, warehouse):
     return access.track_sessions(stream, warehouse, DATABASE)
 
 
+def stored(table):
+    return lambda warehouse: warehouse.read(table)
+
+
 JOBS = {
-    queries.stream_incremental_marts: (flights.maintain_marts, "raw_flights", lambda w: star_join(w.release())),
+    queries.stream_incremental_marts: (flights.maintain_marts, "raw_flights", lambda marts: star_join(marts.release())),
     queries.stream_airport_on_time: (flights.maintain_on_time, "raw_flights", flights.LIVE_ON_TIME.read),
     queries.stream_passenger_upsert: (flights.maintain_passengers, "raw_flights", flights.CURRENT_PASSENGERS.read),
-    queries.stream_dedup_flights: (flights.deduplicate_flights, "raw_flights", lambda w: w.read(flights.DISTINCT_FLIGHTS)),
-    queries.stream_load_quality: (flights.monitor_quality, "raw_flights", lambda w: w.read(flights.LOAD_QUALITY)),
+    queries.stream_dedup_flights: (flights.deduplicate_flights, "raw_flights", stored(flights.DISTINCT_FLIGHTS)),
+    queries.stream_load_quality: (flights.monitor_quality, "raw_flights", stored(flights.LOAD_QUALITY)),
     queries.stream_access_sessions: (track_sessions, "query_history", access.SESSIONS.read),
     queries.stream_failure_bursts: (access.alert_on_failure_bursts, "query_history", access.FAILURE_BURSTS.read),
 }
@@ -78,7 +82,8 @@ def test_a_late_query_joins_two_sessions_at_exactly_the_gap(spark, warehouse):
 
     backfill([at(0, 60, 90.001), at(30, 60)], lambda stream: track_sessions(stream, warehouse))
     last = NOW + timedelta(minutes=90.001)
-    assert_rows(access.SESSIONS.read(warehouse), [("U", NOW, NOW + timedelta(hours=1), 3, 3, 0), ("U", last, last, 1, 1, 0)])
+    sessions = [("U", NOW, NOW + timedelta(hours=1), 3, 3, 0), ("U", last, last, 1, 1, 0)]
+    assert_rows(access.SESSIONS.read(warehouse), sessions)
 
 
 def test_landed_files_flow_once_through_the_feed_to_a_consumer(spark, warehouse, tmp_path):
