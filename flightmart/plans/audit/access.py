@@ -43,7 +43,8 @@ def once_per_query(history: DataFrame, *columns: str) -> DataFrame:
 def access_log(history: DataFrame, database: str, now: datetime, days: int = 30) -> DataFrame:
     """The successful queries on ``database`` since ``days`` before ``now``, newest first."""
     recent = recent_queries(history, database, now, days)
-    return recent.drop("execution_status").orderBy(F.desc("start_time"), "query_id")
+    # The last sort key lets the copies of one query spread over several partitions.
+    return recent.drop("execution_status").orderBy(F.desc("start_time"), "query_id", F.spark_partition_id())
 
 
 def access_by_user(history: DataFrame, database: str, now: datetime, days: int = 30) -> DataFrame:

@@ -30,7 +30,7 @@ def latest_passengers(raw: DataFrame) -> DataFrame:
 def append_new_descriptions(warehouse: Warehouse, raw: DataFrame, now: datetime | None = None) -> DataFrame:
     """Append the descriptions in ``raw`` that no current row has, closing none; return the new rows."""
     with warehouse.load(now) as load:
-        current = load.read(DIM_PASSENGERS).where("_is_current")
+        current = load.read(DIM_PASSENGERS).where("_is_current").select(*PASSENGER_COLUMNS).distinct()
         unseen = null_safe_join(staging.stg_passengers(raw), current, list(PASSENGER_COLUMNS), "left_anti")
         return load.append(DIM_PASSENGERS, unseen).rows
 

@@ -1,11 +1,17 @@
-"""Extending the marts by new raw rows, with the result that a full rebuild would have."""
+"""Extending the marts by new raw rows, with the result that a full rebuild would have.
+
+Each stored table is scanned at most once. What it is joined to is written down first, so Spark
+knows its size and, for a batch that is small beside the marts, shuffles none of them.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import null_safe_join, union_all
+from flightmart.operators.joins import null_safe_join
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import key_lookup_join
 from flightmart.session import concurrently
@@ -14,46 +20,51 @@ from flightmart.sources.warehouse import Load
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS
 
 
+class _Extension(NamedTuple):
+    """A dimension's ``rows`` for a batch's natural keys, and its ``twins`` if a known key gained any."""
+
+    rows: DataFrame
+    twins: DataFrame | None = None
+
+
 def extend_marts(load: Load, raw: DataFrame) -> None:
     """Append the unseen descriptions and the new facts of ``raw``. No stored row or key changes.
 
-    New facts have three origins: the new flights; earlier flights of a passenger who gained a
-    description; and earlier flights, old and gained descriptions alike, to an airport that did.
-    The last two are copies of stored facts, so earlier raw rows are never needed again.
+    A description that a known id or code gains also pairs with its earlier flights. Those facts
+    are copies of stored ones, so earlier raw rows are never needed again.
     """
-    passenger_twins, airport_twins = concurrently(
+    passengers, airports = concurrently(
         load.spark,
         lambda: _extend_dimension(load, DIM_PASSENGERS, staging.stg_passengers(raw), "passenger_id"),
         lambda: _extend_dimension(load, DIM_AIRPORTS, staging.stg_airports(raw), "airport_code"),
     )
-    new_facts = [key_lookup_join(staging.stg_flights(raw), load.read(DIM_PASSENGERS), load.read(DIM_AIRPORTS))]
-    earlier = load.read(FACT_FLIGHTS).select(*new_facts[0].columns)
-    for key, twins in (("passenger_key", passenger_twins), ("airport_key", airport_twins)):
+    facts = key_lookup_join(staging.stg_flights(raw), passengers.rows, airports.rows)
+
+    earlier = load.read(FACT_FLIGHTS).withColumn("is_copy", F.lit(False))
+    for key, twins in (("passenger_key", passengers.twins), ("airport_key", airports.twins)):
         if twins is not None:
-            copied = earlier.join(twins, key).drop(key).withColumnRenamed("new_key", key)
-            new_facts.append(copied)
-            earlier = earlier.unionByName(copied)
-    load.append(FACT_FLIGHTS, union_all(new_facts))
+            swapped = {key: F.coalesce("new_key", key), "is_copy": F.col("is_copy") | F.isnotnull("new_key")}
+            earlier = earlier.join(twins, key, "left").withColumns(swapped).drop("new_key")
+    load.append(FACT_FLIGHTS, facts.union(earlier.where("is_copy").select(*facts.columns)))
 
 
-def _extend_dimension(load: Load, table: Table, staged: DataFrame, natural_key: str) -> DataFrame | None:
-    """Append the unseen rows, and pair each ``new_key`` with the oldest key of its natural key.
+def _extend_dimension(load: Load, table: Table, staged: DataFrame, natural_key: str) -> _Extension:
+    if not load.stored(table).folders:
+        return _Extension(load.append(table, staged).rows)
+
+    staged = load.materialize(staged)
+    known = load.materialize(load.read(table).join(staged, natural_key, "left_semi"))
+    added = load.append(table, null_safe_join(staged, known, staged.columns, "left_anti")).rows
+    twins = load.materialize(_twins(known, added, natural_key, table.identity))
+    return _Extension(known.unionByName(added), None if twins.isEmpty() else twins)
+
 
-    That oldest description already has a fact for each earlier flight, so those are the facts to
-    copy. The result is None if there can be no such pair.
+def _twins(known: DataFrame, added: DataFrame, natural_key: str, key: str) -> DataFrame:
+    """Pair the oldest ``key`` of a natural key with each ``new_key`` that it gained, and once with null.
+
+    The oldest description has a fact for every earlier flight, so those are the facts to copy. The
+    null leaves a fact as it is on this dimension, for a copy that differs only on the other.
     """
-    if not load.stored(table).folders:
-        load.append(table, staged)
-        return None
-    known = load.read(table)
-    added = load.append(table, null_safe_join(staged, known.select(*staged.columns), staged.columns, "left_anti"))
-    if not added.count:
-        return None
-    new_keys = added.rows.select(natural_key, F.col(table.identity).alias("new_key"))
-    oldest = (
-        known.join(new_keys, natural_key, "left_semi")
-        .groupBy(natural_key)
-        .agg(F.min(table.identity).alias(table.identity))
-    )
-    # Stored, so that the planner knows the pairs' size and can spare the fact table a shuffle.
-    return load.materialize(new_keys.join(oldest, natural_key).drop(natural_key))
+    oldest = known.groupBy(natural_key).agg(F.min(key).alias(key))
+    gained = added.select(natural_key, F.explode(F.array(key, F.lit(None))).alias("new_key"))
+    return gained.join(oldest, natural_key).select(key, "new_key").distinct()

@@ -22,7 +22,9 @@ _VOLUMES = ("queries", "failed_queries", "rows_produced", "bytes_scanned")
 _PRIOR_QUERIES = 10
 _PRIOR_DAYS = 5
 # The least spread of a signal, so that a perfectly regular user's slightest change does not alarm.
-_MIN_SPREAD = 0.25
+_MIN_SPREAD = 0.5
+# A day with this many queries gives half the evidence on its hours and tables that a full day does.
+_HALF_EVIDENCE_QUERIES = 2
 
 
 def score_user_days(history: DataFrame, database: str, alert_score: float = 4.0) -> DataFrame:
@@ -45,6 +47,8 @@ def score_user_days(history: DataFrame, database: str, alert_score: float = 4.0)
         f"{name}_z": _deviation(value, mean or 0.0, variance or 0.0)
         for (name, value), (mean, variance) in zip(signals.items(), overall)
     }
+    for name in _HABITS:
+        deviations[f"{name}_z"] *= F.col("queries") / (F.col("queries") + _HALF_EVIDENCE_QUERIES)
     score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in deviations))
     largest = F.greatest(*(F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in signals))
     verdict = {

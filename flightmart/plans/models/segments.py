@@ -27,24 +27,26 @@ def segment_passengers(
     """Add ``segment``, from 0 to ``k - 1``, to ``travel_profiles`` by k-means on standardised features.
 
     Very many passengers share a profile, so the clustering runs on the distinct points, weighted.
-    It starts anew, up to ``max_attempts`` times, while over ``max_unexplained`` of the variance
-    remains within the segments.
+    It starts anew, up to ``max_attempts`` times, while a segment is needlessly empty or over
+    ``max_unexplained`` of the variance remains within the segments.
     """
     profiles = materialize(profiles)
     point, variance = _standardised(profiles)
     if not variance:
         return profiles.withColumn("segment", F.lit(0))
 
-    points = materialize(profiles.groupBy(point.alias("point")).count())
-    features = array_to_vector(F.col("point")).alias("features")
-    attempts = []
+    points = materialize(profiles.groupBy(point.alias("point")).count()).select(
+        array_to_vector(F.col("point")).alias("features"), "count"
+    )
+    attempts = {}
     for seed in range(max_attempts):
-        kmeans = KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="segment")
-        attempts.append(kmeans.fit(points.select(features, "count")))
-        if attempts[-1].summary.trainingCost <= max_unexplained * variance:
+        model = KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="segment").fit(points)
+        sizes = model.summary.clusterSizes
+        unused, unexplained = min(k, sum(sizes)) - sum(map(bool, sizes)), model.summary.trainingCost / variance
+        attempts[unused, unexplained] = model
+        if not unused and unexplained <= max_unexplained:
             break
-    best = min(attempts, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", array_to_vector(point))).drop("features")
+    return attempts[min(attempts)].transform(profiles.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def _standardised(profiles: DataFrame) -> tuple[Column, float]:

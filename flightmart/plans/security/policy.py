@@ -18,12 +18,15 @@ CONTINENT_OF_ROLE = {"ROLE_JAPAN": "ASIA", "ROLE_USA": "NAM"}
 ADMIN_ROLES = ("ACCOUNTADMIN", "SYSADMIN")
 
 
+def is_admin(role: str) -> bool:
+    return role.upper() in ADMIN_ROLES
+
+
 def may_see(role: str, column: str = "continent_code") -> Column:
     """Whether ``role``, in any case, may see a row whose continent is in ``column``; never null."""
-    role = role.upper()
-    if role in CONTINENT_OF_ROLE:
-        return F.col(column).eqNullSafe(CONTINENT_OF_ROLE[role])
-    return F.lit(role in ADMIN_ROLES)
+    if continent := CONTINENT_OF_ROLE.get(role.upper()):
+        return F.col(column).eqNullSafe(continent)
+    return F.lit(is_admin(role))
 
 
 def row_policy(rows: DataFrame, role: str, column: str = "continent_code") -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.plans.audit.access import recent_queries
+from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.plans.marts.queries import stg_airports
 from flightmart.plans.reports.airports import tally_raw
-from flightmart.plans.security import coverage, policy, visibility
+from flightmart.plans.security import coverage, policy, views, visibility
 from flightmart.sources.datasets import DATABASE, EXPORTED_AT, read_dataset
+from flightmart.sources.warehouse import Warehouse
 
 _TEAMS_AND_ADMIN = (*policy.CONTINENT_OF_ROLE, "ACCOUNTADMIN")
 _EVERY_ROLE = (*policy.CONTINENT_OF_ROLE, *policy.ADMIN_ROLES, "PUBLIC")
@@ -40,6 +42,13 @@ def on_time_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = _
     return visibility.busiest_airports_by_role(tally_raw(read_dataset(spark, data_dir, "raw_flights")), roles)
 
 
+def visible_row_counts(spark: SparkSession, data_dir: str, roles: Sequence[str] = _EVERY_ROLE) -> DataFrame:
+    """Build the marts, and count the rows of each that every role gets through its views."""
+    warehouse = Warehouse.temporary(spark)
+    rebuild_marts(warehouse, read_dataset(spark, data_dir, "raw_flights"), EXPORTED_AT)
+    return views.visible_row_counts(warehouse, roles)
+
+
 def verify_rls(spark: SparkSession, data_dir: str, expected_total: int = visibility.EXPECTED_AIRPORTS) -> DataFrame:
     """Check that the row policy shows each role what it should, and give the verdict as a message."""
     return visibility.verify_policy(stg_airports(spark, data_dir), expected_total)

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flightmart.operators.joins import union_all
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import row_counts
 from flightmart.plans.quality.checks import mart_checks
 from flightmart.plans.reports.airports import busiest_airports, tally_marts
-from flightmart.plans.security.policy import ADMIN_ROLES, row_policy, secure_facts
-from flightmart.sources.warehouse import Warehouse
+from flightmart.plans.security.policy import is_admin, row_policy, secure_facts
+from flightmart.sources.warehouse import Release, Warehouse
 from flightmart.tables import ETL_LOG, MARTS, RAW_FLIGHTS
 
 
+def marts_for(release: Release, role: str) -> dict[str, DataFrame]:
+    """The marts under the row policy: a role's airports, their facts, and those facts' passengers."""
+    passengers, airports, facts = map(release.read, MARTS)
+    if not is_admin(role):
+        airports, facts = row_policy(airports, role), secure_facts(facts, airports, role)
+        passengers = passengers.join(facts.select("passenger_key").distinct(), "passenger_key", "left_semi")
+    return {"dim_passengers": passengers, "dim_airports": airports, "fact_flights": facts}
+
+
 def views_for(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """The tables and standard reports of the latest release, by name, under the row policy.
 
-    A role that is no administrator gets its airports, their facts and those facts' passengers.
-    The raw layer, staging and the load log are empty for it.
+    The raw layer, staging and the load log are empty for all but administrators.
     """
     release = warehouse.release()
-    passengers, airports, facts = map(release.read, MARTS)
-    raw, log = release.read(RAW_FLIGHTS), release.read(ETL_LOG)
-    if role.upper() not in ADMIN_ROLES:
-        airports, facts = row_policy(airports, role), secure_facts(facts, airports, role)
-        passengers = passengers.join(facts, "passenger_key", "left_semi")
-        raw, log = raw.where("false"), log.where("false")
-
-    marts = {"dim_passengers": passengers, "dim_airports": airports, "fact_flights": facts}
+    marts = marts_for(release, role)
+    airports, facts = marts["dim_airports"], marts["fact_flights"]
+    raw, log = (release.read(table).where(F.lit(is_admin(role))) for table in (RAW_FLIGHTS, ETL_LOG))
     return {
         "airline_flights": raw,
         "stg_passengers": staging.stg_passengers(raw),
@@ -42,6 +49,19 @@ def views_for(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
 
 
 def use_role(warehouse: Warehouse, role: str) -> None:
-    """Register ``views_for`` the role as the session's temporary views, replacing an earlier role's."""
+    """Register ``views_for`` the role as the session's temporary views, replacing an earlier role's.
+
+    In SQL, ``current_role()`` then gives the role's name in upper case.
+    """
+    literal = role.upper().replace("\\", "\\\\").replace("'", "\\'")
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION current_role() RETURNS STRING RETURN '{literal}'")
     for name, view in views_for(warehouse, role).items():
         view.createOrReplaceTempView(name)
+
+
+def visible_row_counts(warehouse: Warehouse, roles: Sequence[str]) -> DataFrame:
+    """(``role_name``, ``table_name``, ``row_count``): how much of each stored mart each role gets."""
+    release = warehouse.release()
+    return union_all(
+        row_counts(marts_for(release, role)).select(F.lit(role.upper()).alias("role_name"), "*") for role in roles
+    )

@@ -92,9 +92,9 @@ class Table:
         )
 
     def write(self, rows: DataFrame, path: str) -> Written:
-        """Write conformed ``rows`` to the new folder ``path``, and fail if they break a rule.
+        """Write conformed ``rows`` to the new folder ``path``, and fail on a null in a required column.
 
-        Counts are observed during the write; only the key column is read again.
+        Everything is counted during the write, without a second scan.
         """
         keys = [self.identity] if self.identity else []
         required = [*keys, *self.required]
@@ -105,12 +105,9 @@ class Table:
         rows.observe(observation, *metrics).write.parquet(path)
         seen = observation.get
 
-        stored = self.read(rows.sparkSession, path)
         if with_nulls := [name for name in required if seen[name]]:
             raise ConstraintViolation(f"{self.name}: null in required column {', '.join(with_nulls)}")
-        if seen["_rows"] > 1:
-            self.check_identity(stored)
-        return Written(stored, seen["_rows"], seen.get("_least"), seen.get("_greatest"))
+        return Written(self.read(rows.sparkSession, path), seen["_rows"], seen.get("_least"), seen.get("_greatest"))
 
     def check_identity(self, rows: DataFrame) -> None:
         """Fail if two of ``rows`` share a surrogate key."""

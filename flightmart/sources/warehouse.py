@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,6 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.times import utc_now
+from flightmart.session import concurrently
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import materialize, scratch_folder, scratch_path
 from flightmart.sources.table import Table, Written
@@ -64,6 +66,7 @@ class Load(Release):
         self.new_folders: list[str] = []
         self._root = root
         self._cleanup = cleanup
+        self._key_checks: list[Callable[[], None]] = []
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until this load ends, so that a long-running job leaves none behind."""
@@ -103,6 +106,10 @@ class Load(Release):
     def drop(self, table: Table) -> None:
         self.tables.pop(table.name, None)
 
+    def check_keys(self) -> None:
+        """Fail on a repeated surrogate key. Keys above all stored ones are compared only with each other."""
+        concurrently(self.spark, *self._key_checks)
+
     def _insert(self, table: Table, rows: DataFrame, onto: Stored) -> Written:
         written = self._write(table, rows, onto)
         self.rows_written[table.name] = self.rows_written.get(table.name, 0) + written.count
@@ -117,8 +124,10 @@ class Load(Release):
             self.tables[table.name] = onto
             return Written(table.read(self.spark), 0)
         folders = (*onto.folders, folder)
-        if onto.folders and table.identity and written.least_key <= onto.last_key:
-            table.check_identity(table.read(self.spark, *folders))
+        if table.identity and onto.folders and written.least_key <= onto.last_key:
+            self._key_checks.append(partial(table.check_identity, table.read(self.spark, *folders)))
+        elif table.identity and written.count > 1:
+            self._key_checks.append(partial(table.check_identity, written.rows))
         self.tables[table.name] = Stored(folders, max(onto.last_key, written.greatest_key or 0))
         return written
 
@@ -165,6 +174,7 @@ class Warehouse:
             load = Load(base, self._root, now or utc_now(), cleanup)
             try:
                 yield load
+                load.check_keys()
             except BaseException:
                 for folder in load.new_folders:
                     self._root.remove_if_own(folder)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.numbers import total
-from flightmart.functions.times import elapsed
+from flightmart.functions.times import elapsed, timestamp
 from flightmart.plans.audit.access import QUERY_FAILED
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_into_warehouse
@@ -62,15 +63,7 @@ def track_sessions(
         "bytes_scanned",
     )
     fresh = first_occurrences(queries).withColumns({"session_end": F.col("session_start"), "queries": F.lit(1)})
-
-    def merge_batch(load: Load, batch: DataFrame) -> None:
-        # Queries within one gap-long slot always share a session. Merging those first leaves even
-        # the busiest user with no more rows than the calendar has slots.
-        slot = F.try_divide(elapsed(F.col("session_start")), F.lit(gap.total_seconds())).cast("bigint")
-        pieces = load.materialize(batch.groupBy("user_name", slot.alias("slot")).agg(*_merged()).drop("slot"))
-        SESSIONS.upsert(load, _session_changes(SESSIONS.read(load, among=pieces.select("user_name")), pieces, gap))
-
-    return start_into_warehouse(fresh, warehouse, "access_sessions", merge_batch, "update", every)
+    return start_into_warehouse(fresh, warehouse, "access_sessions", partial(_merge_batch, gap=gap), "update", every)
 
 
 def alert_on_failure_bursts(
@@ -102,6 +95,18 @@ def alert_on_failure_bursts(
     return start_into_warehouse(bursts, warehouse, "failure_bursts", FAILURE_BURSTS.upsert, "update", every)
 
 
+def _merge_batch(load: Load, batch: DataFrame, gap: timedelta) -> None:
+    # Queries within one gap-long slot always share a session. Merging those first leaves even the
+    # busiest user with no more rows than the calendar has slots.
+    slot = (elapsed(F.col("session_start")) / gap.total_seconds()).cast("bigint")
+    pieces = load.materialize(batch.groupBy("user_name", slot.alias("slot")).agg(*_merged()).drop("slot"))
+    if earliest := pieces.agg(F.min("session_start")).first()[0]:
+        # A session's end never moves back, so this filter cannot hide its latest revision behind an older one.
+        in_reach = load.read(SESSIONS.revisions).where(F.col("session_end") >= timestamp(earliest) - F.lit(gap))
+        stored = SESSIONS.resolve(in_reach.join(pieces, "user_name", "left_semi"))
+        SESSIONS.upsert(load, _session_changes(stored, pieces, gap))
+
+
 def _merged() -> list[Column]:
     """Aggregates that merge pieces of one session."""
     bounds = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]

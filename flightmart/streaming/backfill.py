@@ -27,18 +27,24 @@ def instalments(rows: DataFrame, time: str, count: int = 3) -> list[DataFrame]:
 
 def backfill(deliveries: Sequence[DataFrame], start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a job on each delivery in turn. Every time it stops, and then resumes from its checkpoint."""
-    for stream in arriving(deliveries):
+    for stream in growing_feed(deliveries):
         start_job(stream).awaitTermination()
 
 
-def arriving(deliveries: Sequence[DataFrame]) -> Iterator[DataFrame]:
+def growing_feed(deliveries: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Yield the stream of one temporary feed, each time after a further delivery has arrived in it."""
-    spark, schema = deliveries[0].sparkSession, deliveries[0].schema.toDDL()
-    with scratch_folder(spark, "feed") as path:
-        feed = Folder(spark, path)
+    for feed in growing_folder(deliveries, lambda rows, folder: rows.write.parquet(folder)):
+        yield read_feed(deliveries[0].sparkSession, feed, deliveries[0].schema.toDDL())
+
+
+def growing_folder(deliveries: Sequence[DataFrame], write: Callable[[DataFrame, str], None]) -> Iterator[str]:
+    """Yield one temporary folder, each time after the files of a further delivery have arrived in it."""
+    spark = deliveries[0].sparkSession
+    with scratch_folder(spark, "inbox") as path:
+        inbox = Folder(spark, path)
         # Streams overlook names that start with an underscore, so all deliveries can be written at once.
-        drafts = [feed.new_child("_draft") for _ in deliveries]
-        concurrently(spark, *(partial(rows.write.parquet, draft) for rows, draft in zip(deliveries, drafts)))
+        drafts = [inbox.new_child("_draft") for _ in deliveries]
+        concurrently(spark, *(partial(write, rows, draft) for rows, draft in zip(deliveries, drafts)))
         for number, draft in enumerate(drafts, start=1):
-            feed.rename_own(draft, f"delivery-{number}")
-            yield read_feed(spark, path, schema)
+            inbox.rename_own(draft, f"delivery-{number}")
+            yield path

@@ -17,10 +17,10 @@ from flightmart.plans.marts.star import star_join
 from flightmart.sources.datasets import DATABASE, read_dataset
 from flightmart.sources.delimited import CSV
 from flightmart.sources.landing import restore_files
-from flightmart.sources.scratch import materialize, scratch_folder, scratch_path
+from flightmart.sources.scratch import materialize, scratch_path
 from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming import access, flights, raw
-from flightmart.streaming.backfill import arriving, backfill, instalments
+from flightmart.streaming.backfill import backfill, growing_feed, growing_folder, instalments
 from flightmart.tables import DATA_COLUMNS, FLIGHT_ATTRIBUTES, PASSENGER_COLUMNS, RAW_FLIGHTS
 
 _FLIGHT = ("passenger_id", "arrival_airport", "departure_date")
@@ -30,11 +30,10 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the comma files as they land, each exactly once, and return the raw table."""
     lines = read_dataset(spark, data_dir, "csv_lines")
     files = materialize(lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
+    deliveries = [lines.join(part, "source_file", "left_semi") for part in instalments(files, "landed_at")]
     feed = scratch_path(spark, "feed")
-    with scratch_folder(spark, "landing") as landing:
-        for new_files in instalments(files, "landed_at"):
-            restore_files(lines.join(new_files, "source_file", "left_semi"), landing)
-            raw.load_landed_files(spark, landing, feed).awaitTermination()
+    for landing in growing_folder(deliveries, restore_files):
+        raw.load_landed_files(spark, landing, feed).awaitTermination()
     return RAW_FLIGHTS.read(spark, feed).select(*CSV.fields, "_source_file")
 
 
@@ -44,7 +43,7 @@ def stream_raw_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_earlier = F.col("_loaded_at") < F.expr("TIMESTAMP_NTZ '2024-01-01'")
     warehouse = Warehouse.temporary(spark)
     nothing = RAW_FLIGHTS.read(spark)
-    for stream in arriving([rows.where(is_earlier), rows.where(~is_earlier), nothing]):
+    for stream in growing_feed([rows.where(is_earlier), rows.where(~is_earlier), nothing]):
         raw.consume_inserts(stream, warehouse)
     return warehouse.read(raw.RAW_INSERTS)
 

@@ -45,13 +45,14 @@ class UpsertTable:
         columns = {**self.columns, "_revision": "bigint", "_deleted": "boolean"}
         return Table(self.name, columns, defaults={"_deleted": False})
 
-    def read(self, source: Warehouse | Release, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, a frame of some key columns, only those that it names."""
-        rows = source.read(self.revisions)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+    def read(self, source: Warehouse | Release) -> DataFrame:
+        """The current rows."""
+        return self.resolve(source.read(self.revisions))
+
+    def resolve(self, revisions: DataFrame) -> DataFrame:
+        """Each key's latest row among ``revisions``, unless that one deleted it."""
         values = F.struct("_deleted", *(name for name in self.columns if name not in self.key))
-        latest = rows.groupBy(*self.key).agg(F.max_by(values, "_revision").alias("latest"))
+        latest = revisions.groupBy(*self.key).agg(F.max_by(values, "_revision").alias("latest"))
         return latest.select(*self.key, "latest.*").where("NOT _deleted").select(*self.columns)
 
     def upsert(self, load: Load, rows: DataFrame) -> None:

@@ -69,11 +69,15 @@ def test_reads_get_the_snapshot_in_force_and_stored_ones_never_change(spark, sna
 
 
 def test_expiry_removes_only_what_no_read_can_reach(snapshots):
+    root = Path(snapshots.warehouse.location.removeprefix("file:"))
     before = ages_seen(snapshots)
+    oldest, *others = sorted(root.glob("history/*/load-*"))
+    assert f"{days_ago(50):%Y%m%d}" in str(oldest) and others
+
     assert snapshots.expire(NOW) == [days_ago(50)]
     assert snapshots.expire(NOW) == []
     assert ages_seen(snapshots) == before
-    assert len(list(Path(snapshots.warehouse.location.removeprefix("file:")).glob("history/*/load-*"))) == 3
+    assert sorted(root.glob("history/*/load-*")) == others
 
 
 def test_expiry_in_a_later_run_leaves_the_files_to_an_operator(spark, snapshots):

@@ -19,10 +19,12 @@ from tests.compare import assert_rows
         ("ROLE_USA", (1, 1, 1, 0)),
         ("PUBLIC", (0, 0, 0, 0)),
         (" SYSADMIN", (0, 0, 0, 0)),
+        ("it's a \\ role", (0, 0, 0, 0)),
     ],
 )
 def test_sql_sees_only_the_roles_rows(spark, golden_warehouse, role, visible):
     use_role(golden_warehouse, role)
+    assert_rows(spark.sql("SELECT current_role()"), [(role.upper(),)])
     tables = ("dim_airports", "fact_flights", "dim_passengers", "airline_flights")
     assert_rows(spark.sql("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in tables)), [visible])
 
