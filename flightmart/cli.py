@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from flightmart.catalog import QUERIES
+from flightmart.functions.times import utc_now
 from flightmart.plans.ingest import inspection
 from flightmart.plans.ingest.jobs import add_to_raw, refresh_warehouse, replace_raw
 from flightmart.plans.marts.jobs import rebuild_marts
@@ -18,6 +19,7 @@ from flightmart.plans.security.visibility import EXPECTED_AIRPORTS, verify_polic
 from flightmart.session import build_session
 from flightmart.sources.delimited import LAYOUTS
 from flightmart.sources.landing import read_numbered_lines
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_AIRPORTS, ETL_LOG, MARTS, RAW_FLIGHTS
 
@@ -28,7 +30,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the folder of landed files"},
     "--layout": {"choices": list(LAYOUTS), "default": "csv", "help": "the files' layout"},
     "--file": {"help": "load only this file of the landing folder"},
-    "--now": {"type": datetime.fromisoformat, "help": "the load's time in UTC; default: the present"},
+    "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC; default: the present"},
     "--keep-passenger-status": {"action": "store_true", "help": "carry the loyalty tier into the facts"},
     "--expected-total": {"type": int, "default": EXPECTED_AIRPORTS, "help": "airports that admins must see"},
     "--role": {"required": True, "help": "the role whose view of the warehouse is queried"},
@@ -83,6 +85,14 @@ def sql(args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
+def expire(args: Namespace) -> None:
+    """Drop the snapshots of the marts that the 30-day retention no longer needs."""
+    warehouse = _warehouse(args)
+    for table in MARTS:
+        expired = Snapshots(warehouse, table).expire(args.now or utc_now())
+        print(f"{table.name}: {len(expired)} snapshots expired")
+
+
 def compact(args: Namespace) -> None:
     """Rewrite a table that many small appends have scattered."""
     with _warehouse(args).load() as load:
@@ -114,6 +124,7 @@ _COMMANDS: dict[Callable[[Namespace], int | None], tuple[str, ...]] = {
     check_landing: ("--warehouse", "--landing", "--layout", "--output"),
     verify_rls: ("--warehouse", "--expected-total"),
     sql: ("--warehouse", "--role", "--output", "statement"),
+    expire: ("--warehouse", "--now"),
     compact: ("--warehouse", "table"),
     unused: ("--warehouse",),
     queries: (),

@@ -13,16 +13,18 @@ _NO_SUCH_DAY = rf"(?:0?[2469]|11)/31|0?2/30|0?2/29/(?!{_LEAP_YEAR})"
 _REAL_DATE = rf"\A(?!{_NO_SUCH_DAY})(?:1[0-2]|0?[1-9])/(?:[12]\d|3[01]|0?[1-9])/(?!0000)\d{{4}}\z"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in the form that the warehouse stores: UTC, without a zone."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The wall clock in the form that the warehouse stores: UTC, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))
 
 
 def timestamp(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal; a moment that has a zone is converted to UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+    """A ``timestamp_ntz`` literal."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")
 
 
 def calendar_day(day: date) -> Column:

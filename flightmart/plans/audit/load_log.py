@@ -50,6 +50,7 @@ def logged_load(warehouse: Warehouse, job: Job, now: datetime | None = None) ->
     try:
         with warehouse.load(clock.start) as load:
             yield load
+            load.catch_up(ETL_LOG, warehouse.release())
             append_entries(load, job, clock, load.rows_written)
     except Exception as error:
         with warehouse.load(clock.start) as failure:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.intervals import aggregate_overlaps
 from flightmart.operators.joins import join_summary
+from flightmart.operators.ranking import top_per_group
+from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
 
 _AFTER_EVERY_DAY = (date.max - date(1970, 1, 1)).days + 1
@@ -17,10 +19,9 @@ _AFTER_EVERY_DAY = (date.max - date(1970, 1, 1)).days + 1
 def flights_with_versions(flights: DataFrame, versions: DataFrame, short_history: int = 32) -> DataFrame:
     """Exactly one row per flight, with the key, age and nationality of its version, else nulls.
 
-    Stored versions may overlap; the latest start wins, then the greatest key. A history of up to
-    ``short_history`` versions is joined as one array and searched in place, which costs the
-    flights a single shuffle. Longer ones go through an interval join that never pairs each of
-    an id's flights with each of its versions.
+    Stored versions may overlap; the latest start wins, then the greatest key. Each id's newest
+    ``short_history`` versions are joined as one array and searched in place, which costs the flights
+    a single shuffle. Ids that have more also go through an interval join over all their versions.
     """
     spans = versions.where("_valid_from IS NOT NULL").select(
         "passenger_id",
@@ -29,33 +30,38 @@ def flights_with_versions(flights: DataFrame, versions: DataFrame, short_history
         F.struct("_valid_from", "passenger_key", "age", "nationality").alias("version"),
     )
     flights = flights.select("passenger_id", "departure_date", "airport_code")
-    long_histories = materialize(spans.groupBy("passenger_id").count().where(F.col("count") > short_history))
 
-    histories = (
-        spans.join(long_histories, "passenger_id", "left_anti")
+    newest = (
+        top_per_group(spans, "passenger_id", [F.desc("version")], short_history)
         .groupBy("passenger_id")
         .agg(F.collect_list(F.struct("version", "start", "end")).alias("history"))
     )
     day = F.unix_date("departure_date")
     fitting = F.filter("history", lambda span: (span["start"] <= day) & (day < span["end"]))
-    matched = join_summary(flights, histories, ["passenger_id"], "left").select(
+    matched = join_summary(flights, newest, ["passenger_id"], "left").select(
         *flights.columns, F.array_max(fitting)["version"].alias("chosen")
     )
 
-    if not long_histories.isEmpty():
-        days = (
-            flights.join(long_histories, "passenger_id", "left_semi")
-            .select("passenger_id", "departure_date", day.alias("start"), day.alias("end"))
-            .distinct()
-        )
-        long_spans = spans.join(long_histories, "passenger_id", "left_semi")
-        per_day = aggregate_overlaps(materialize(days), long_spans, ["passenger_id"], {"version": F.max})
-        matched = join_summary(matched, per_day, ["passenger_id", "departure_date"], "left").withColumn(
-            "chosen", F.coalesce("chosen", "version")
-        )
+    long_ids = materialize(spans.groupBy("passenger_id").count().where(F.col("count") > short_history))
+    if not long_ids.isEmpty():
+        per_day = _version_per_day(flights, spans, long_ids)
+        matched = join_summary(matched, per_day, ["passenger_id", "departure_date"], "left")
+        matched = matched.withColumn("chosen", F.coalesce("version", "chosen"))
     return matched.select(*flights.columns, "chosen.passenger_key", "chosen.age", "chosen.nationality")
 
 
+def _version_per_day(flights: DataFrame, spans: DataFrame, ids: DataFrame) -> DataFrame:
+    """The winning ``version`` for each day on which one of ``ids`` flew and had any."""
+    day = F.unix_date("departure_date")
+    flown = flights.select("passenger_id", "departure_date", day.alias("start"), day.alias("end")).distinct()
+    days, their_spans = concurrently(
+        flights.sparkSession,
+        lambda: materialize(flown.join(ids, "passenger_id", "left_semi")),
+        lambda: materialize(spans.join(ids, "passenger_id", "left_semi")),
+    )
+    return aggregate_overlaps(days, their_spans, ["passenger_id"], {"version": F.max})
+
+
 def _first_day_from(moment: str) -> Column:
     """The number of the first day that begins at or after ``moment``."""
     return F.unix_date(F.to_date(F.col(moment) - F.lit(timedelta(microseconds=1)))) + 1

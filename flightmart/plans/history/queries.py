@@ -12,10 +12,11 @@ from flightmart.functions.times import timestamp
 from flightmart.operators.joins import union_all
 from flightmart.plans.history import versions
 from flightmart.plans.history.point_in_time import flights_with_versions
-from flightmart.plans.history.snapshots import Snapshots, backfill_passenger_snapshots
+from flightmart.plans.history.snapshots import backfill_passenger_snapshots
 from flightmart.plans.marts import staging
 from flightmart.session import concurrently
 from flightmart.sources.datasets import EXPORTED_AT, read_dataset
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_PASSENGERS
 

@@ -1,10 +1,9 @@
-"""Snapshots of a mart, so that it can be read as it stood at an earlier moment."""
+"""Snapshots of the passengers for moments before the marts were first built."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,61 +13,13 @@ from flightmart.functions.times import timestamp
 from flightmart.plans.marts import staging
 from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import PASSENGER_COLUMNS
 
 PASSENGER_SNAPSHOTS = Table("history.passengers", PASSENGER_COLUMNS, required=("passenger_id",))
 
-_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
-
-
-@dataclass(frozen=True)
-class Snapshots:
-    """The snapshots of one table. Each is stored on its own, so a read opens no other one."""
-
-    warehouse: Warehouse
-    table: Table
-    retention: timedelta = timedelta(days=30)
-
-    def times(self) -> list[datetime]:
-        """When the stored snapshots were taken, oldest first."""
-        names = (name.partition("@") for name in self.warehouse.release().tables)
-        return sorted(
-            datetime.strptime(time, _TIME_FORMAT) for table, _, time in names if time and table == self.table.name
-        )
-
-    def store(self, rows: DataFrame, taken_at: datetime) -> None:
-        """Add a snapshot. One that is stored already is never changed."""
-        if taken_at not in self.times():
-            with self.warehouse.load(taken_at) as load:
-                load.replace(self._snapshot(taken_at), rows)
-
-    def read(self, taken_at: datetime) -> DataFrame:
-        """The snapshot of exactly that time, with the time as ``snapshot_at``; empty if there is none."""
-        return self.warehouse.read(self._snapshot(taken_at)).select(timestamp(taken_at).alias("snapshot_at"), "*")
-
-    def as_of(self, moment: datetime, now: datetime) -> DataFrame:
-        """The latest snapshot at or before ``moment``; empty if ``moment`` is before the retention."""
-        in_force = max((time for time in self.times() if time <= moment), default=moment)
-        return self.read(in_force).where(F.lit(moment >= now - self.retention))
-
-    def expire(self, now: datetime) -> list[datetime]:
-        """Remove the snapshots that no read within the retention can reach, and return their times.
-
-        The one in force when the retention starts is kept, although it is older. Files that an
-        earlier run wrote are not deleted; ``Warehouse.unused_folders`` lists them.
-        """
-        expired = [time for time in self.times() if time <= now - self.retention][:-1]
-        with self.warehouse.load(now) as load:
-            for time in expired:
-                load.drop(self._snapshot(time))
-        self.warehouse.reclaim()
-        return expired
-
-    def _snapshot(self, taken_at: datetime) -> Table:
-        return replace(self.table, name=f"{self.table.name}@{taken_at:{_TIME_FORMAT}}")
-
 
 def backfill_passenger_snapshots(warehouse: Warehouse, raw: DataFrame, times: Sequence[datetime]) -> Snapshots:
     """Store, for each of ``times``, the passengers that had been loaded by then. ``raw`` is read once."""

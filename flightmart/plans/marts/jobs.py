@@ -1,4 +1,4 @@
-"""Loading the star schema."""
+"""Loading the star schema. Each load is also kept as a snapshot, until that expires."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from flightmart.plans.audit.load_log import Job, logged_load
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import key_lookup_join
 from flightmart.session import concurrently
+from flightmart.sources.snapshots import keep_snapshot
 from flightmart.sources.table import Table, Written
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, MARTS
@@ -57,3 +58,5 @@ def _fill_marts(
     )
     passengers, airports = load.read(DIM_PASSENGERS), load.read(DIM_AIRPORTS)
     insert(FACT_FLIGHTS, key_lookup_join(staging.stg_flights(raw), passengers, airports, keep_passenger_status))
+    for table in MARTS:
+        keep_snapshot(load, table)

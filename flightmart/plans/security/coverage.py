@@ -21,19 +21,17 @@ def active_policies(policies: DataFrame, bindings: DataFrame, database: str) ->
 
 def unprotected_table_reads(history: DataFrame, active: DataFrame, database: str) -> DataFrame:
     """Reads of tables that none of the ``active`` policies protects, summed per table and role."""
-    reads = table_reads(history, database).withColumns(
-        {"table_name": F.upper("table_name"), "role_name": F.upper("role_name")}
-    )
-    unprotected = reads.join(_protected_tables(active), F.expr("table_name = protected_table"), "left_anti")
+    reads = table_reads(history, database)
     return (
-        once_per_query(unprotected, "table_name", "role_name", "user_name", "rows_produced", "start_time")
-        .groupBy("table_name", "role_name")
+        once_per_query(reads, "table_name", "role_name", "user_name", "rows_produced", "start_time")
+        .groupBy(F.upper("table_name").alias("table_name"), F.upper("role_name").alias("role_name"))
         .agg(
             F.count("*").alias("queries"),
             F.count_distinct("user_name").alias("users"),
             total("rows_produced").alias("rows_produced"),
             F.max("start_time").alias("last_read_at"),
         )
+        .join(_protected_tables(active), F.expr("table_name = protected_table"), "left_anti")
     )
 
 

@@ -7,6 +7,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # A backlog is worked off in batches of at most this much input.
+    "maxBytesPerTrigger": str(64 * 1024**3),
+    # By default Spark silently skips a file whose modification time is a week behind the newest one.
+    "maxFileAge": "36500d",
+}
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers do not take it for a glob pattern."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.ordered import row_numbers
 from flightmart.session import shuffle_width
 from flightmart.sources.delimited import Layout, typed_records
-from flightmart.sources.files import literal_path
+from flightmart.sources.files import STREAM_OPTIONS, literal_path
 from flightmart.sources.scratch import materialize
 
 _PARTS_FOLDER = "source_file="
@@ -30,9 +30,9 @@ def read_lines(spark: SparkSession, folder: str, file_name: str | None = None) -
     return _without_headers(spark.read.options(**_TEXT_OPTIONS).text(literal_path(path)))
 
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream of the files that are new in ``folder``."""
-    reader = spark.readStream.schema("value string").options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.schema("value string").options(**(_TEXT_OPTIONS | STREAM_OPTIONS))
     return _without_headers(reader.text(literal_path(folder)))
 
 

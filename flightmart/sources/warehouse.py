@@ -61,6 +61,7 @@ class Load(Release):
 
     def __init__(self, base: Release, root: Folder, now: datetime, cleanup: ExitStack) -> None:
         super().__init__(base.spark, dict(base.tables), dict(base.positions))
+        self.base = Release(base.spark, dict(base.tables), base.positions)
         self.now = now
         self.rows_written: dict[str, int] = {}
         self.new_folders: list[str] = []
@@ -103,6 +104,15 @@ class Load(Release):
         """Rewrite a table that many small appends have scattered into one folder of full-sized files."""
         self._write(table, self.read(table), onto=self.stored(table)._replace(folders=()))
 
+    def clone(self, table: Table, target: Table) -> None:
+        """Let ``target`` hold the rows that ``table`` has now. Folders never change, so they are shared."""
+        self.tables[target.name] = self.stored(table)
+
+    def catch_up(self, table: Table, latest: Release) -> None:
+        """Before a first write to ``table``, take over what other loads have done to it meanwhile."""
+        if table.name in latest.tables:
+            self.tables[table.name] = self.base.tables[table.name] = latest.stored(table)
+
     def drop(self, table: Table) -> None:
         self.tables.pop(table.name, None)
 
@@ -169,9 +179,8 @@ class Warehouse:
     @contextmanager
     def load(self, now: datetime | None = None) -> Iterator[Load]:
         """Publish everything written in the block at once, or nothing if the block fails."""
-        base = self.release()
         with ExitStack() as cleanup:
-            load = Load(base, self._root, now or utc_now(), cleanup)
+            load = Load(self.release(), self._root, now or utc_now(), cleanup)
             try:
                 yield load
                 load.check_keys()
@@ -179,7 +188,7 @@ class Warehouse:
                 for folder in load.new_folders:
                     self._root.remove_if_own(folder)
                 raise
-        self._publish(base, load)
+        self._publish(load)
 
     def reclaim(self) -> None:
         """Free the superseded folders that this object wrote. Reads of earlier releases then fail."""
@@ -191,11 +200,11 @@ class Warehouse:
         used = _folders(self.release())
         return [folder for folder in self._root.glob("*/*/load-*") if folder not in used]
 
-    def _publish(self, base: Release, load: Load) -> None:
+    def _publish(self, load: Load) -> None:
         with _PUBLISHING:
             latest = self.release()
-            tables = _reapply(base.tables, load.tables, latest.tables)
-            positions = _reapply(base.positions, load.positions, latest.positions)
+            tables = _reapply(load.base.tables, load.tables, latest.tables)
+            positions = _reapply(load.base.positions, load.positions, latest.positions)
             if (tables, positions) != (latest.tables, latest.positions):
                 listed = {name: stored._asdict() for name, stored in tables.items()}
                 text = json.dumps({"tables": listed, "positions": positions}, indent=1)

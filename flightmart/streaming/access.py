@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.numbers import total
-from flightmart.functions.times import elapsed, timestamp
+from flightmart.functions.times import microseconds, timestamp
 from flightmart.plans.audit.access import QUERY_FAILED
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_into_warehouse
@@ -98,7 +98,8 @@ def alert_on_failure_bursts(
 def _merge_batch(load: Load, batch: DataFrame, gap: timedelta) -> None:
     # Queries within one gap-long slot always share a session. Merging those first leaves even the
     # busiest user with no more rows than the calendar has slots.
-    slot = (elapsed(F.col("session_start")) / gap.total_seconds()).cast("bigint")
+    start = microseconds(F.col("session_start"))
+    slot = start - start % (gap // timedelta(microseconds=1))
     pieces = load.materialize(batch.groupBy("user_name", slot.alias("slot")).agg(*_merged()).drop("slot"))
     if earliest := pieces.agg(F.min("session_start")).first()[0]:
         # A session's end never moves back, so this filter cannot hide its latest revision behind an older one.

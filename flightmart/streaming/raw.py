@@ -11,7 +11,7 @@ from flightmart.sources.delimited import CSV, Layout, parse_lines
 from flightmart.sources.landing import stream_lines
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
-from flightmart.streaming.runner import BATCH_BYTES, start_into_folder, start_into_warehouse
+from flightmart.streaming.runner import start_into_folder, start_into_warehouse
 from flightmart.tables import RAW_FLIGHTS
 
 RAW_INSERTS = Table(
@@ -23,7 +23,7 @@ def load_landed_files(
     spark: SparkSession, landing: str, feed: str, layout: Layout = CSV, every: str | None = None
 ) -> StreamingQuery:
     """Append each file that lands, once, to ``feed``: a raw table that the other jobs can stream from."""
-    records = RAW_FLIGHTS.conform(parse_lines(stream_lines(spark, landing, BATCH_BYTES), layout), utc_now())
+    records = RAW_FLIGHTS.conform(parse_lines(stream_lines(spark, landing), layout), utc_now())
     batch_time = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return start_into_folder(records.withColumn("_loaded_at", batch_time), feed, every)
 

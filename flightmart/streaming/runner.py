@@ -14,19 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightmart.session import shuffle_width
-from flightmart.sources.files import literal_path
+from flightmart.sources.files import STREAM_OPTIONS, literal_path
 from flightmart.sources.warehouse import Load, Warehouse
 
-# A backlog is worked off in batches of at most this much input.
-BATCH_BYTES = 64 * 1024**3
-
 _STARTING = threading.Lock()
 
 
-def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of the Parquet files that are added anywhere under ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-    return reader.parquet(literal_path(folder))
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(literal_path(folder))
 
 
 def start_into_folder(

@@ -26,6 +26,8 @@ def test_from_landed_files_to_a_roles_report(warehouse, tmp_path, capsys):
     assert "FAILED" in command("verify-rls", status=1)
     report = command("sql", "--role", "role_japan", "SELECT * FROM airport_on_time")
     assert "Narita" in report and "Kennedy" not in report
+    assert len(command("unused").splitlines()) == 2
+    assert command("expire", "--now", "2999-01-01").count("1 snapshots expired") == 3
     assert len(command("unused").splitlines()) == 5
 
     log = warehouse.read(ETL_LOG)

@@ -8,14 +8,15 @@ import pytest
 from flightmart import expected
 from flightmart.plans.history import queries, versions
 from flightmart.plans.history.point_in_time import flights_with_versions
-from flightmart.plans.history.snapshots import Snapshots
 from flightmart.plans.marts import staging
+from flightmart.plans.marts.jobs import append_to_marts, rebuild_marts
 from flightmart.sources.datasets import read_dataset
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.table import Table, literal_rows
 from flightmart.sources.warehouse import Warehouse
-from flightmart.tables import DIM_PASSENGERS
+from flightmart.tables import DIM_PASSENGERS, FACT_FLIGHTS
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import NOW
+from tests.samples import NOW, raw_rows
 
 AGES = Table("history.ages", {"days_old": "int"})
 
@@ -40,7 +41,7 @@ def test_old_versions_keep_their_keys_and_a_second_run_changes_nothing(spark, wa
     assert_rows(warehouse.read(DIM_PASSENGERS), after)
 
 
-@pytest.mark.parametrize("short_history", [0, 1000])
+@pytest.mark.parametrize("short_history", [0, 2, 1000])
 def test_short_and_long_histories_are_searched_alike(spark, awkward_data, short_history):
     flights = staging.flights(read_dataset(spark, awkward_data, "raw_flights"))
     matched = flights_with_versions(flights, read_dataset(spark, awkward_data, "passenger_versions"), short_history)
@@ -85,3 +86,14 @@ def test_expiry_in_a_later_run_leaves_the_files_to_an_operator(spark, snapshots)
     assert later_run.expire(NOW) == [days_ago(50)]
     assert later_run.read(days_ago(50)).isEmpty()
     assert len(later_run.warehouse.unused_folders()) == 1
+
+
+def test_every_mart_load_stays_readable_and_expiry_spares_shared_folders(spark, warehouse):
+    rebuild_marts(warehouse, raw_rows(spark, {"pilot_name": "first"}), days_ago(50))
+    other = {"passenger_id": "P2", "arrival_airport": "HND", "pilot_name": "second"}
+    append_to_marts(warehouse, raw_rows(spark, other), days_ago(40))
+    rebuild_marts(warehouse, raw_rows(spark, {"pilot_name": "third"}), days_ago(10))
+    facts = Snapshots(warehouse, FACT_FLIGHTS)
+    assert facts.expire(NOW) == [days_ago(50)]
+    assert_rows(facts.as_of(days_ago(20), NOW).select("pilot_name"), [("first",), ("second",)])
+    assert_rows(facts.as_of(NOW, NOW).drop("snapshot_at"), warehouse.read(FACT_FLIGHTS))

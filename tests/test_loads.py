@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flightmart.plans.audit.load_health import log_history
-from flightmart.plans.ingest.jobs import add_to_raw, refresh_warehouse, replace_raw
+from flightmart.plans.audit.load_log import logged_load
+from flightmart.plans.ingest.jobs import LOAD_RAW, add_to_raw, refresh_warehouse, replace_raw
 from flightmart.plans.marts.jobs import append_to_marts, rebuild_marts
 from flightmart.plans.marts.star import star_join
 from flightmart.plans.quality.checks import flight_checks
@@ -93,6 +94,14 @@ def test_a_broken_rebuild_keeps_the_old_marts_logs_its_error_and_can_be_run_agai
     assert all("disk full" in entry.error_message and entry.rows_affected == 0 for entry in log[3:6])
 
 
+def test_jobs_on_different_tables_may_overlap_although_both_write_the_log(spark, warehouse):
+    with logged_load(warehouse, LOAD_RAW, NOW) as slow:
+        slow.replace(RAW_FLIGHTS, raw_rows(spark, {}))
+        rebuild_marts(Warehouse(spark, warehouse.location), raw_rows(spark, {}), NOW)
+    layers = warehouse.read(ETL_LOG).select("log_id", "layer")
+    assert_rows(layers, [(1, "MARTS"), (2, "MARTS"), (3, "MARTS"), (4, "RAW")])
+
+
 def test_one_named_file_can_be_loaded_and_a_missing_one_is_logged(warehouse, tmp_path):
     landing = land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE, "one more.csv": "head\n11,P8"})
     assert replace_raw(warehouse, landing, NOW, file_name="one more.csv") == "Loaded 1 rows into raw.airline_flights"

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -23,8 +24,8 @@ from tests.samples import NOW, land, raw_rows
 class CrashingWarehouse(Warehouse):
     """A made-up crash at the worst moment: the load is published, but Spark does not learn of it."""
 
-    def _publish(self, base, load):
-        super()._publish(base, load)
+    def _publish(self, load):
+        super()._publish(load)
         raise OSError("made-up crash")
 
 
@@ -86,10 +87,13 @@ def test_a_late_query_joins_two_sessions_at_exactly_the_gap(spark, warehouse):
     assert_rows(access.SESSIONS.read(warehouse), sessions)
 
 
-def test_landed_files_flow_once_through_the_feed_to_a_consumer(spark, warehouse, tmp_path):
-    feed = str(tmp_path / "feed")
+def test_landed_files_of_any_age_flow_once_through_the_feed_to_a_consumer(spark, warehouse, tmp_path):
+    feed, long_ago = str(tmp_path / "feed"), datetime(2020, 1, 1).timestamp()
     for files in ({"day 1.csv": "h\n1,A\n1,A"}, {}, {"day 2.csv": 'h\n1,A\n2,"unclosed\n3,B'}):
-        raw.load_landed_files(spark, land(tmp_path / "landing", files), feed).awaitTermination()
+        landing = land(tmp_path / "landing", files)
+        if "day 2.csv" in files:
+            os.utime(f"{landing}/day 2.csv", (long_ago, long_ago))
+        raw.load_landed_files(spark, landing, feed).awaitTermination()
         raw.consume_inserts(read_feed(spark, feed, RAW_FLIGHTS.schema), Warehouse(spark, warehouse.location))
     inserts = warehouse.read(raw.RAW_INSERTS)
     assert_rows(
