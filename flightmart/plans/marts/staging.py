@@ -44,12 +44,12 @@ def flight_month() -> Column:
 
 def passenger_records(raw: DataFrame) -> DataFrame:
     """The cleaned rows that describe a passenger, repeats included."""
-    return clean(raw.where("passenger_id IS NOT NULL"))
+    return clean(raw).where("passenger_id IS NOT NULL")
 
 
 def airport_records(raw: DataFrame) -> DataFrame:
     """The cleaned rows that describe an airport, repeats included."""
-    return clean(raw.where("arrival_airport IS NOT NULL"))
+    return clean(raw).where("airport_code IS NOT NULL")
 
 
 def flights(raw: DataFrame) -> DataFrame:

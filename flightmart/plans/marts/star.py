@@ -57,10 +57,15 @@ def times_descriptions(rows: DataFrame, dimension: DataFrame, key: str) -> DataF
     return join_summary(rows, conflicts, [key], "left").withColumn(COPIES, weight).drop("_descriptions")
 
 
+def times_dimensions(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Cleaned ``rows`` of ``raw`` in counted form, multiplied by both of the dimensions that ``raw`` yields."""
+    by_passenger = times_descriptions(rows, staging.stg_passengers(raw), "passenger_id")
+    return times_descriptions(by_passenger, staging.stg_airports(raw), "airport_code")
+
+
 def counted_facts(raw: DataFrame) -> DataFrame:
     """The fact table in counted form: each arrival once, with the number of facts that it yields."""
-    by_passenger = times_descriptions(staging.arrivals(raw), staging.stg_passengers(raw), "passenger_id")
-    return times_descriptions(by_passenger, staging.stg_airports(raw), "airport_code")
+    return times_dimensions(staging.arrivals(raw), raw)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

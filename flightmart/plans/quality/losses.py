@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.numbers import percent
+from flightmart.functions.numbers import percent, sum_if
 from flightmart.functions.times import is_real_date
 from flightmart.operators.bags import COPIES
 from flightmart.plans.marts import staging
-from flightmart.plans.marts.star import counted_facts
+from flightmart.plans.marts.star import times_dimensions
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import FLIGHT_COLUMNS, RAW_FLIGHTS
@@ -67,8 +67,8 @@ def redeliveries(raw: DataFrame) -> DataFrame:
 def reconciliation(raw: DataFrame) -> DataFrame:
     """Per source file: its rows, those lost for each reason, and the facts that the others yield."""
     reason = F.col("reason")
-    classes = (
-        raw.withColumn("reason", drop_reason())
+    return (
+        times_dimensions(staging.clean(raw.withColumn("reason", drop_reason())), raw)
         .groupBy("_source_file")
         .agg(
             F.count("*").alias("raw_rows"),
@@ -76,11 +76,7 @@ def reconciliation(raw: DataFrame) -> DataFrame:
             F.count_if(reason.isin("no_date", "bad_date")).alias("bad_date"),
             F.count_if(reason == "no_airport").alias("no_airport"),
             F.count_if(reason.isNull()).alias("matched_rows"),
+            sum_if(reason.isNull(), F.col(COPIES)).alias("fact_rows"),
         )
-    )
-    facts = counted_facts(raw).groupBy("_source_file").agg(F.sum(COPIES).alias("fact_rows"))
-    return (
-        classes.join(facts, "_source_file", "left")
-        .fillna(0, "fact_rows")
         .withColumn("extra_facts", F.col("fact_rows") - F.col("matched_rows"))
     )

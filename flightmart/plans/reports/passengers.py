@@ -10,6 +10,7 @@ from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import times_descriptions
 from flightmart.plans.reports.measures import count_statuses
 from flightmart.plans.reports.trends import trailing_days
+from flightmart.sources.scratch import materialize
 from flightmart.sources.table import Table
 
 AGE_BANDS = ((0, 17), (18, 39), (40, 64), (65, 120))
@@ -37,7 +38,9 @@ def passenger_mix(raw: DataFrame) -> DataFrame:
     subtotals keeps a passenger's rows in one partition, where they are counted without a shuffle.
     """
     bits = {"gender": 4, "age_band": 2, "ticket_type": 1}
-    flights = times_descriptions(staging.arrivals(raw), staging.stg_airports(raw), "airport_code")
+    # Stored, so that the planner sees how few the airports are and does not shuffle the flights by code.
+    airports = materialize(staging.stg_airports(raw))
+    flights = times_descriptions(staging.arrivals(raw), airports, "airport_code")
     profiles = (
         staging.stg_passengers(raw)
         .groupBy("passenger_id", "gender", age_band(F.col("age")).alias("age_band"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,10 @@ class Folder:
         self._own: set[str] = set()
         self.path: str = self._fs.makeQualified(self._as_path(path)).toString()
 
+    def resolve(self, path: str) -> str:
+        """``path`` itself if it names a file system, else the path of that name inside this folder."""
+        return path if urlsplit(path).scheme else f"{self.path}/{path}"
+
     def new_child(self, prefix: str) -> str:
         """A path in this folder that nothing has used before."""
         child = f"{self.path}/{prefix}-{uuid4().hex}"

@@ -164,12 +164,7 @@ class Warehouse:
         with _PUBLISHING:
             if not self._number or self._releases.exists(_release_name(self._number + 1)):
                 if name := self._releases.last_name("*.json"):
-                    saved = json.loads(self._releases.read_text(name))
-                    tables = {
-                        table: Stored(tuple(stored["folders"]), stored["last_key"])
-                        for table, stored in saved["tables"].items()
-                    }
-                    self._release = Release(self.spark, tables, saved["positions"])
+                    self._release = self._from_json(self._releases.read_text(name))
                     self._number = int(name.removesuffix(".json"))
             return self._release
 
@@ -206,13 +201,27 @@ class Warehouse:
             tables = _reapply(load.base.tables, load.tables, latest.tables)
             positions = _reapply(load.base.positions, load.positions, latest.positions)
             if (tables, positions) != (latest.tables, latest.positions):
-                listed = {name: stored._asdict() for name, stored in tables.items()}
-                text = json.dumps({"tables": listed, "positions": positions}, indent=1)
-                self._releases.create_text(_release_name(self._number + 1), text)
+                self._releases.create_text(_release_name(self._number + 1), self._to_json(tables, positions))
                 self._number += 1
                 self._release = Release(self.spark, tables, positions)
             self._retired |= (_folders(latest) | set(load.new_folders)) - _folders(self._release)
 
+    def _to_json(self, tables: dict[str, Stored], positions: dict[str, int]) -> str:
+        """Folders inside the warehouse are saved relative to it, so that it can be moved or copied."""
+        listed = {
+            name: {"folders": [folder.removeprefix(f"{self.location}/") for folder in folders], "last_key": last_key}
+            for name, (folders, last_key) in tables.items()
+        }
+        return json.dumps({"tables": listed, "positions": positions}, indent=1)
+
+    def _from_json(self, text: str) -> Release:
+        saved = json.loads(text)
+        tables = {
+            name: Stored(tuple(map(self._root.resolve, stored["folders"])), stored["last_key"])
+            for name, stored in saved["tables"].items()
+        }
+        return Release(self.spark, tables, saved["positions"])
+
 
 def _release_name(number: int) -> str:
     return f"{number:012d}.json"

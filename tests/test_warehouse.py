@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from flightmart.operators.constraints import ConstraintViolation, check_not_null, check_unique, enforce
 from flightmart.sources.scratch import materialize, shared_root
@@ -138,6 +140,28 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, warehouse, tmp_pat
     assert_rows(warehouse.read(NAMES), [("latest",)])
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, warehouse, tmp_path):
+    append(warehouse, NAMES, names(spark, "a"))
+    copy = Warehouse(spark, str(shutil.copytree(warehouse.location.removeprefix("file:"), tmp_path / "copy [1]")))
+    assert copy.unused_folders() == []
+    assert all(folder.startswith(copy.location) for folder in copy.release().stored(NAMES).folders)
+    assert_rows(copy.read(NAMES), [("a",)])
+
+
+def test_tasks_that_die_while_writing_leave_exact_counts_and_unique_keys(spark, warehouse):
+    def die_half_way_on_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    rows = spark.range(0, 80_000, 1, 2).selectExpr("string(id) AS name")
+    with warehouse.load(NOW) as load:
+        written = load.replace(PEOPLE, rows.mapInArrow(die_half_way_on_the_first_attempt, rows.schema))
+    stored = warehouse.read(PEOPLE).selectExpr("count(*)", "count(DISTINCT key)", "count(DISTINCT name)").first()
+    assert (written.count, *stored) == (80_000,) * 4
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
