@@ -13,7 +13,7 @@ from flightmart.catalog import QUERIES
 from flightmart.functions.times import utc_now
 from flightmart.plans.ingest import inspection
 from flightmart.plans.ingest.jobs import add_to_raw, refresh_warehouse, replace_raw
-from flightmart.plans.marts.jobs import rebuild_marts
+from flightmart.plans.marts.jobs import FactOptions, rebuild_marts
 from flightmart.plans.security.views import use_role
 from flightmart.plans.security.visibility import EXPECTED_AIRPORTS, verify_policy
 from flightmart.session import build_session
@@ -21,10 +21,21 @@ from flightmart.sources.delimited import LAYOUTS
 from flightmart.sources.landing import read_numbered_lines
 from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.warehouse import Warehouse
+from flightmart.streaming import flights
+from flightmart.streaming.raw import load_landed_files
+from flightmart.streaming.runner import read_feed
 from flightmart.tables import DIM_AIRPORTS, ETL_LOG, MARTS, RAW_FLIGHTS
 
 _TABLES = {table.name: table for table in (RAW_FLIGHTS, *MARTS, ETL_LOG)}
 
+_STREAM_JOBS = {
+    "marts": flights.maintain_marts,
+    "on-time": flights.maintain_on_time,
+    "passengers": flights.maintain_passengers,
+    "distinct-flights": flights.deduplicate_flights,
+    "quality": flights.monitor_quality,
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--landing": {"required": True, "help": "the folder of landed files"},
@@ -32,10 +43,14 @@ _OPTIONS = {
     "--file": {"help": "load only this file of the landing folder"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC; default: the present"},
     "--keep-passenger-status": {"action": "store_true", "help": "carry the loyalty tier into the facts"},
+    "--cluster-by-date": {"action": "store_true", "help": "store each day's facts together"},
+    "--feed": {"required": True, "help": "the append-only Parquet folder that is streamed"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
     "--expected-total": {"type": int, "default": EXPECTED_AIRPORTS, "help": "airports that admins must see"},
     "--role": {"required": True, "help": "the role whose view of the warehouse is queried"},
     "--data": {"required": True, "help": "the folder of exported Parquet tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; default: print the first rows"},
+    "job": {"choices": list(_STREAM_JOBS)},
     "table": {"choices": list(_TABLES)},
     "statement": {"help": "a Spark SQL query"},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "a name that 'queries' lists"},
@@ -44,7 +59,8 @@ _OPTIONS = {
 
 def refresh(args: Namespace) -> None:
     """Replace the raw table from the landed files, then rebuild the marts."""
-    print(*refresh_warehouse(_warehouse(args), args.landing, args.now, LAYOUTS[args.layout]), sep="\n")
+    messages = refresh_warehouse(_warehouse(args), args.landing, args.now, LAYOUTS[args.layout], _fact_options(args))
+    print(*messages, sep="\n")
 
 
 def load_raw(args: Namespace) -> None:
@@ -60,7 +76,19 @@ def add_raw(args: Namespace) -> None:
 def load_marts(args: Namespace) -> None:
     """Rebuild the marts from the raw table."""
     warehouse = _warehouse(args)
-    print(rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), args.now, args.keep_passenger_status))
+    print(rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), args.now, _fact_options(args)))
+
+
+def stream_landing(args: Namespace) -> None:
+    """Append each newly landed file, once, to a feed of raw rows."""
+    load_landed_files(build_session(), args.landing, args.feed, LAYOUTS[args.layout], args.every).awaitTermination()
+
+
+def stream(args: Namespace) -> None:
+    """Keep warehouse tables up to date from a feed of raw rows."""
+    warehouse = _warehouse(args)
+    raw = read_feed(warehouse.spark, args.feed, RAW_FLIGHTS.schema)
+    _STREAM_JOBS[args.job](raw, warehouse, args.every).awaitTermination()
 
 
 def check_landing(args: Namespace) -> None:
@@ -117,10 +145,12 @@ def run(args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[Namespace], int | None], tuple[str, ...]] = {
-    refresh: ("--warehouse", "--landing", "--layout", "--now"),
+    refresh: ("--warehouse", "--landing", "--layout", "--now", "--keep-passenger-status", "--cluster-by-date"),
     load_raw: ("--warehouse", "--landing", "--layout", "--file", "--now"),
     add_raw: ("--warehouse", "--landing", "--layout", "--now"),
-    load_marts: ("--warehouse", "--now", "--keep-passenger-status"),
+    load_marts: ("--warehouse", "--now", "--keep-passenger-status", "--cluster-by-date"),
+    stream_landing: ("--landing", "--layout", "--feed", "--every"),
+    stream: ("job", "--warehouse", "--feed", "--every"),
     check_landing: ("--warehouse", "--landing", "--layout", "--output"),
     verify_rls: ("--warehouse", "--expected-total"),
     sql: ("--warehouse", "--role", "--output", "statement"),
@@ -148,6 +178,10 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _fact_options(args: Namespace) -> FactOptions:
+    return FactOptions(args.keep_passenger_status, args.cluster_by_date)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

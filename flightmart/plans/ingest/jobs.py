@@ -7,7 +7,7 @@ from datetime import datetime
 
 from flightmart.operators.joins import union_all
 from flightmart.plans.audit.load_log import Job, RunClock, logged_load
-from flightmart.plans.marts.jobs import rebuild_marts
+from flightmart.plans.marts.jobs import FactOptions, rebuild_marts
 from flightmart.sources.delimited import CSV, Layout, parse_lines
 from flightmart.sources.landing import delivery_names, read_lines
 from flightmart.sources.warehouse import Warehouse
@@ -51,7 +51,11 @@ def add_to_raw(warehouse: Warehouse, landings: Mapping[Layout, str], now: dateti
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, landing: str, now: datetime | None = None, layout: Layout = CSV
+    warehouse: Warehouse,
+    landing: str,
+    now: datetime | None = None,
+    layout: Layout = CSV,
+    options: FactOptions = FactOptions(),
 ) -> list[str]:
     """Replace the raw table from ``landing``, rebuild the marts from it, and return both status lines.
 
@@ -59,7 +63,7 @@ def refresh_warehouse(
     """
     clock = RunClock(now)
     loaded = replace_raw(warehouse, landing, clock.start, layout)
-    return [loaded, rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), clock.now())]
+    return [loaded, rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), clock.now(), options)]
 
 
 def _status_line(rows: int) -> str:

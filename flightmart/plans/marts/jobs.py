@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,23 +20,36 @@ from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, MARTS
 LOAD_MARTS = Job("sp_load_marts", "INSERT", MARTS)
 
 
+@dataclass(frozen=True)
+class FactOptions:
+    """How the fact table is written.
+
+    Attributes:
+        keep_passenger_status: Carry the loyalty tier into the facts; otherwise that column is null.
+        cluster_by_date: Spend one more shuffle on putting each day's facts together, so that a query
+            on a few days skips nearly all files by their statistics.
+    """
+
+    keep_passenger_status: bool = False
+    cluster_by_date: bool = False
+
+
 def rebuild_marts(
-    warehouse: Warehouse, raw: DataFrame, now: datetime | None = None, keep_passenger_status: bool = False
+    warehouse: Warehouse, raw: DataFrame, now: datetime | None = None, options: FactOptions = FactOptions()
 ) -> str:
     """Replace both dimensions and the fact table from ``raw``, log it, and return a status line.
 
     The three tables change together. After a failure the earlier marts are still in place, and
-    running the job again is all that is needed. Facts get no loyalty tier unless
-    ``keep_passenger_status`` is set.
+    running the job again is all that is needed.
     """
     with logged_load(warehouse, LOAD_MARTS, now) as load:
-        _fill_marts(load, load.replace, raw, keep_passenger_status)
+        _fill_marts(load, load.replace, raw, options)
     passengers, airports, flights = (load.rows_written[table.name] for table in MARTS)
     return f"Marts loaded: passengers={passengers}, airports={airports}, flights={flights}"
 
 
 def append_to_marts(
-    warehouse: Warehouse, raw: DataFrame, now: datetime | None = None, keep_passenger_status: bool = False
+    warehouse: Warehouse, raw: DataFrame, now: datetime | None = None, options: FactOptions = FactOptions()
 ) -> dict[str, int]:
     """Add ``raw`` to the marts without emptying them, and return the rows added per table.
 
@@ -44,12 +58,12 @@ def append_to_marts(
     ``flightmart.plans.marts.incremental``.
     """
     with warehouse.load(now) as load:
-        _fill_marts(load, load.append, raw, keep_passenger_status)
+        _fill_marts(load, load.append, raw, options)
     return load.rows_written
 
 
 def _fill_marts(
-    load: Load, insert: Callable[[Table, DataFrame], Written], raw: DataFrame, keep_passenger_status: bool
+    load: Load, insert: Callable[[Table, DataFrame], Written], raw: DataFrame, options: FactOptions
 ) -> None:
     concurrently(
         load.spark,
@@ -57,6 +71,10 @@ def _fill_marts(
         lambda: insert(DIM_AIRPORTS, staging.stg_airports(raw)),
     )
     passengers, airports = load.read(DIM_PASSENGERS), load.read(DIM_AIRPORTS)
-    insert(FACT_FLIGHTS, key_lookup_join(staging.stg_flights(raw), passengers, airports, keep_passenger_status))
+    facts = key_lookup_join(staging.stg_flights(raw), passengers, airports, options.keep_passenger_status)
+    if options.cluster_by_date:
+        # Unlike a plain repartition, a rebalance splits a very busy day over several tasks.
+        facts = facts.hint("rebalance", "departure_date").sortWithinPartitions("departure_date")
+    insert(FACT_FLIGHTS, facts)
     for table in MARTS:
         keep_snapshot(load, table)

@@ -3,7 +3,7 @@ from __future__ import annotations
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
 from flightmart.plans.ingest.inspection import REJECTED_LINES
-from flightmart.tables import ETL_LOG
+from flightmart.tables import ETL_LOG, FACT_FLIGHTS
 from tests.compare import assert_rows
 from tests.samples import GOLDEN_FILE, land
 
@@ -36,6 +36,13 @@ def test_from_landed_files_to_a_roles_report(warehouse, tmp_path, capsys):
     assert_rows(warehouse.read(ETL_LOG), log)
 
 
+def test_from_landed_files_to_the_marts_by_stream(warehouse, tmp_path):
+    landing, feed = land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE}), str(tmp_path / "feed")
+    main(["stream-landing", "--landing", landing, "--feed", feed])
+    main(["stream", "marts", "--warehouse", warehouse.location, "--feed", feed])
+    assert warehouse.read(FACT_FLIGHTS).count() == 9
+
+
 def test_ready_made_queries_are_listed_and_can_be_saved(spark, small_data, tmp_path, capsys):
     main(["queries"])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightmart.plans.audit.load_health import log_history
 from flightmart.plans.audit.load_log import logged_load
 from flightmart.plans.ingest.jobs import LOAD_RAW, add_to_raw, refresh_warehouse, replace_raw
-from flightmart.plans.marts.jobs import append_to_marts, rebuild_marts
+from flightmart.plans.marts.jobs import FactOptions, append_to_marts, rebuild_marts
 from flightmart.plans.marts.star import star_join
 from flightmart.plans.quality.checks import flight_checks
 from flightmart.plans.quality.losses import quarantine_dropped_flights
@@ -132,6 +132,14 @@ def test_files_that_are_sent_again_replace_their_rows(warehouse, tmp_path):
 def test_the_loyalty_tier_reaches_the_facts_only_on_request(spark, warehouse):
     raw = raw_rows(spark, {"passenger_status": " Gold "})
     append_to_marts(warehouse, raw, NOW)
-    appended = append_to_marts(warehouse, raw, NOW, keep_passenger_status=True)
+    appended = append_to_marts(warehouse, raw, NOW, FactOptions(keep_passenger_status=True))
     assert appended[FACT_FLIGHTS.name] == 4
     assert_rows(warehouse.read(FACT_FLIGHTS).select("passenger_status"), [(None,)] + [("Gold",)] * 4)
+
+
+def test_facts_can_be_clustered_by_date(spark, warehouse, many_partitions):
+    raw = raw_rows(spark, *[{"departure_date": f"6/{day}/2023"} for day in range(1, 21)] * 8)
+    rebuild_marts(warehouse, raw, NOW, FactOptions(cluster_by_date=True))
+    placed = warehouse.read(FACT_FLIGHTS).select("departure_date", "_metadata.file_name")
+    assert [row["count"] for row in placed.groupBy(*placed.columns).count().collect()] == [8] * 20
+    assert len(placed.inputFiles()) > 1
