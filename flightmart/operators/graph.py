@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.numbers import total
 from flightmart.operators.joins import join_summary
 from flightmart.sources.scratch import materialize
 
@@ -38,28 +39,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    broadcast_bytes: int = 32 * 1024**2,
+) -> DataFrame:
     """(``node``, ``score``): weighted PageRank after exactly ``iterations`` steps from an even start.
 
     ``nodes`` has one non-null ``node`` per row and ``edges`` a positive ``weight``. Both are read
-    more than once. A node without outgoing edges shares its score among all nodes.
-
-    Those dead ends are lumped into one extra node, the *pool*, whose id is null. It receives what
-    they receive and has an edge to every node, along which the random jump travels too. A step is
-    then one join and one sum, with no total to compute and send around in between.
+    more than once. A node without outgoing edges shares its score among all nodes. If the scores
+    measure at most ``broadcast_bytes`` they are sent to the edges, which are then never shuffled.
     """
-    count = max(nodes.count(), 1)
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = join_summary(edges, outgoing, ["src"]).selectExpr("src", "dst", "weight / outgoing AS share")
-    links = shares.union(nodes.select(F.lit(None), "node", F.lit(1 / count)))
-    # Keeping the pool's own edges, at no weight where they lead to a live node, keeps it in every step.
-    into_pool = (
-        join_summary(links, outgoing.withColumnRenamed("src", "dst"), ["dst"], "left")
-        .where("outgoing IS NULL OR src IS NULL")
-        .groupBy("src")
-        .agg(F.lit(None).alias("dst"), F.expr("sum(IF(outgoing IS NULL, share, 0))").alias("share"))
-    )
-    links = materialize(links.union(into_pool))
+    row_bytes = F.octet_length(F.col("node").cast("string")) + 32
+    count, size = nodes.agg(F.count("*"), total(row_bytes)).first()
+    links = materialize(_links_with_pool(nodes, edges, max(count, 1)))
 
     from_pool = F.isnull("src")
     passed_on = F.col("share") * (damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0))
@@ -68,13 +63,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         if step and step % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         scores = (
-            links.join(scores, F.expr("src <=> node"))
+            links.join(F.broadcast(scores) if size <= broadcast_bytes else scores, F.expr("src <=> node"), "left")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(passed_on).alias("score"))
         )
     return scores.where("node IS NOT NULL")
 
 
+def _links_with_pool(nodes: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """(``src``, ``dst``, ``share``) of the graph and one extra node, the *pool*, whose id is null.
+
+    The pool stands for all dead ends. It receives what they receive and has an edge to every node,
+    along which the random jump travels too. A step is then one join and one sum, with no total to
+    compute and send around in between.
+    """
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    shares = join_summary(edges, outgoing, ["src"]).selectExpr("src", "dst", "weight / outgoing AS share")
+    links = shares.union(nodes.select(F.lit(None), "node", F.lit(1 / count)))
+    # The pool always has an edge to itself, if only of no weight, so that it takes part in every step.
+    into_pool = (
+        join_summary(links, outgoing.withColumnRenamed("src", "dst"), ["dst"], "left")
+        .where("outgoing IS NULL OR src IS NULL")
+        .groupBy("src")
+        .agg(F.lit(None).alias("dst"), F.expr("sum(IF(outgoing IS NULL, share, 0))").alias("share"))
+    )
+    return links.union(into_pool)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Undirected edges, stored once each, without loops."""
     ends = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")

@@ -31,7 +31,9 @@ def visible_flights(raw: DataFrame, roles: Sequence[str]) -> DataFrame:
     return (
         staging.arrivals(raw)
         .select("passenger_id", "airport_code", *flight)
-        .join(staging.stg_passengers(raw).select("passenger_id"), "passenger_id")
+        # Every flight has a passenger. A left join keeps the planner from broadcasting the flights,
+        # whose few compressed columns it takes for the smaller side.
+        .join(staging.stg_passengers(raw).select("passenger_id"), "passenger_id", "left")
         .join(airports, "airport_code")
         .select("role_name", "passenger_id", "airport_code", "continent_code", *flight)
     )

@@ -108,7 +108,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     ],
     ids=["dead ends", "no dead end"],
 )
-def test_page_rank_equals_the_plain_iteration(spark, edges):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_page_rank_equals_the_plain_iteration(spark, edges, broadcast_bytes):
     scores = dict.fromkeys(["a", "b", "c", "d", ""], 1 / 5)
     outgoing = {node: sum(weight for src, _, weight in edges if src == node) for node in scores}
     for _ in range(20):
@@ -118,8 +119,8 @@ def test_page_rank_equals_the_plain_iteration(spark, edges):
         scores = {node: 0.15 / 5 + 0.85 * amount for node, amount in received.items()}
 
     nodes = literal_rows(spark, [(node,) for node in scores], "node string")
-    ranked = graph.page_rank(nodes, literal_rows(spark, edges, "src string, dst string, weight int"))
-    assert_rows(ranked, scores.items())
+    weighted = literal_rows(spark, edges, "src string, dst string, weight int")
+    assert_rows(graph.page_rank(nodes, weighted, broadcast_bytes=broadcast_bytes), scores.items())
 
 
 def test_a_large_group_of_copies_is_expanded_by_many_tasks(spark):

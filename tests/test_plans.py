@@ -77,6 +77,10 @@ def test_the_main_report_prunes_columns_and_never_sorts_all_airports(spark, smal
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_role_scoped_flights_broadcast_only_dimensions(spark, small_data):
+    assert "BuildLeft" not in final_plan(QUERIES["secure_flights"](spark, small_data))
+
+
 def test_the_row_policy_reaches_the_scan(golden_warehouse):
     airports = golden_warehouse.read(DIM_AIRPORTS)
     assert "PushedFilters: [EqualNullSafe(continent_code,ASIA)]" in final_plan(row_policy(airports, "role_japan"))
