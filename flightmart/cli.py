@@ -163,6 +163,7 @@ _COMMANDS: dict[Callable[[Namespace], int | None], tuple[str, ...]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = ArgumentParser(prog="flightmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for action, options in _COMMANDS.items():

@@ -18,6 +18,7 @@ _LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def successful_queries(history: DataFrame, database: str) -> DataFrame:
+    """The log rows of queries that succeeded on exactly ``database``."""
     return history.where((F.col("database_name") == database) & (F.col("execution_status") == QUERY_SUCCEEDED))
 
 

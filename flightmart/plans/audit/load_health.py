@@ -20,6 +20,7 @@ _RUN_ORDER = ("started_at", "log_id")
 
 
 def succeeded() -> Column:
+    """Whether a log entry is a success. Any other status counts as a failure."""
     return F.col("status") == SUCCESS
 
 

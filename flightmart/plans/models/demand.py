@@ -17,6 +17,7 @@ from flightmart.sources.scratch import materialize
 
 
 def daily_demand(arrivals: DataFrame) -> DataFrame:
+    """Flights per airport and day; a day without flights has no row."""
     return arrivals.groupBy("airport_code", "departure_date").agg(F.count("*").alias("flights"))
 
 

@@ -37,6 +37,7 @@ def on_time_by_name(tallies: DataFrame, *within: str) -> DataFrame:
 
 
 def busiest_first() -> list[Column]:
+    """The order of the main report. Ties go by name, so that the cut after ``k`` rows is repeatable."""
     return [F.desc("total_flights"), F.asc_nulls_last("airport_name"), F.asc_nulls_last("country_name")]
 
 

@@ -28,4 +28,5 @@ def summed_counts() -> list[Column]:
 
 
 def with_on_time_pct(counts: DataFrame) -> DataFrame:
+    """Add ``on_time_pct``: the share of all flights, whatever their status, that were on time."""
     return counts.withColumn("on_time_pct", percent(F.col("on_time"), F.col("total_flights")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Thread
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from flightmart.operators.constraints import ConstraintViolation, null_counts
 from flightmart.operators.keys import has_repeated_keys, new_keys
 from flightmart.sources.files import literal_path
 
+_METRICS_TIMEOUT_SECONDS = 60
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of rows as a local relation, which needs no Python worker to be read."""
@@ -69,6 +72,8 @@ class Table:
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read Parquet ``paths`` with the declared schema; no paths give an empty table."""
+        if not paths:
+            return literal_rows(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*map(literal_path, paths))
 
     def conform(self, rows: DataFrame, now: datetime, last_key: int = 0) -> DataFrame:
@@ -103,13 +108,23 @@ class Table:
             metrics += [F.min(key).alias("_least"), F.max(key).alias("_greatest")]
         observation = Observation()
         rows.observe(observation, *metrics).write.parquet(path)
-        seen = observation.get
+        stored = self.read(rows.sparkSession, path)
+        seen = _delivered(observation) or stored.agg(*metrics).first().asDict()
 
         if with_nulls := [name for name in required if seen[name]]:
             raise ConstraintViolation(f"{self.name}: null in required column {', '.join(with_nulls)}")
-        return Written(self.read(rows.sparkSession, path), seen["_rows"], seen.get("_least"), seen.get("_greatest"))
+        return Written(stored, seen["_rows"], seen.get("_least"), seen.get("_greatest"))
 
     def check_identity(self, rows: DataFrame) -> None:
         """Fail if two of ``rows`` share a surrogate key."""
         if self.identity and has_repeated_keys(rows, self.identity):
             raise ConstraintViolation(f"{self.name}: repeated {self.identity}")
+
+
+def _delivered(observation: Observation) -> dict:
+    """The observed metrics, or nothing: they travel on Spark's event bus, which drops events when overloaded."""
+    metrics: dict = {}
+    waiting = Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_METRICS_TIMEOUT_SECONDS)
+    return metrics

@@ -89,12 +89,13 @@ class Load(Release):
 
     def delete(self, table: Table, matching: DataFrame) -> None:
         """Delete the rows that join ``matching`` on its columns, rewriting only the loads that hold any."""
-        on = matching.columns
+        on, stored = matching.columns, self.stored(table)
+        if not stored.folders:
+            return
         located = self.read(table).select(*on, "_metadata.file_path")
         files = located.join(matching, on, "left_semi").select("file_path").distinct().collect()
         paths = [PurePosixPath(unquote(file.file_path)) for file in files]
         places = {place for path in paths for place in (path, *path.parents)}
-        stored = self.stored(table)
         if affected := [folder for folder in stored.folders if PurePosixPath(folder) in places]:
             others = tuple(folder for folder in stored.folders if folder not in affected)
             remaining = table.read(self.spark, *affected).join(matching, on, "left_anti")
@@ -114,6 +115,7 @@ class Load(Release):
             self.tables[table.name] = self.base.tables[table.name] = latest.stored(table)
 
     def drop(self, table: Table) -> None:
+        """Leave ``table`` out of the release. Its files are not touched."""
         self.tables.pop(table.name, None)
 
     def check_keys(self) -> None:
@@ -169,6 +171,7 @@ class Warehouse:
             return self._release
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows in the latest release. Later loads do not change the returned frame."""
         return self.release().read(table)
 
     @contextmanager

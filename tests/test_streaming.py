@@ -123,6 +123,7 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     finally:
         query.stop()
     assert_rows(flights.LIVE_ON_TIME.read(warehouse).drop("flight_month"), [("NRT", 2, 1, 1, 50.0)])
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.getAll == settings
 
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
 from flightmart.operators.constraints import ConstraintViolation, check_not_null, check_unique, enforce
 from flightmart.sources.scratch import materialize, shared_root
@@ -162,6 +164,15 @@ def test_tasks_that_die_while_writing_leave_exact_counts_and_unique_keys(spark,
     assert (written.count, *stored) == (80_000,) * 4
 
 
+def test_rules_are_still_checked_if_the_observed_counts_get_lost(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(5) or {}))
+    monkeypatch.setattr("flightmart.sources.table._METRICS_TIMEOUT_SECONDS", 0.01)
+    with warehouse.load() as load:
+        assert load.append(PEOPLE, names(spark, "a", "b")).count == 2
+    with pytest.raises(ConstraintViolation, match="null in required column name"):
+        append(warehouse, PEOPLE, names(spark, None))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
