@@ -49,11 +49,11 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
         load.replace(ETL_LOG, read_dataset(spark, data_dir, "etl_log"))
+        last_id = load.stored(ETL_LOG).last_key
     with _landed(spark, data_dir, CSV) as landing:
         refresh_warehouse(warehouse, landing, EXPORTED_AT)
-    return warehouse.read(ETL_LOG).where(F.col("log_id") > load.stored(ETL_LOG).last_key).select(
-        "log_id", "job_name", "layer", "table_name", "operation", "rows_affected", "status"
-    )
+    added = warehouse.read(ETL_LOG).where(F.col("log_id") > last_id)
+    return added.select("log_id", "job_name", "layer", "table_name", "operation", "rows_affected", "status")
 
 
 def files_to_on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:

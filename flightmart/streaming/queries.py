@@ -42,9 +42,10 @@ def stream_raw_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_dataset(spark, data_dir, "raw_flights")
     is_earlier = F.col("_loaded_at") < F.expr("TIMESTAMP_NTZ '2024-01-01'")
     warehouse = Warehouse.temporary(spark)
-    nothing = RAW_FLIGHTS.read(spark)
-    for stream in growing_feed([rows.where(is_earlier), rows.where(~is_earlier), nothing]):
-        raw.consume_inserts(stream, warehouse)
+    feed = growing_feed([rows.where(is_earlier), rows.where(~is_earlier)])
+    for stream, consumptions in zip(feed, (1, 2), strict=True):
+        for _ in range(consumptions):
+            raw.consume_inserts(stream, warehouse)
     return warehouse.read(raw.RAW_INSERTS)
 
 

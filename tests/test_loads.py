@@ -19,7 +19,7 @@ from flightmart.plans.reports.airports import busiest_airports, tally_raw
 from flightmart.plans.security.views import views_for
 from flightmart.sources.delimited import CSV, TSV
 from flightmart.sources.warehouse import Warehouse
-from flightmart.tables import ETL_LOG, FACT_FLIGHTS, RAW_FLIGHTS
+from flightmart.tables import ETL_LOG, FACT_FLIGHTS, MARTS, RAW_FLIGHTS
 from tests.compare import assert_rows
 from tests.samples import GOLDEN_FILE, NOW, land, raw_rows
 
@@ -42,6 +42,13 @@ def test_the_golden_file_gives_its_known_tables_and_report(golden_warehouse):
     assert busiest_airports(tally_raw(views["airline_flights"])).collect() == GOLDEN_REPORT
 
 
+def test_keys_are_positive_and_unique_and_every_fact_finds_its_dimensions(golden_warehouse):
+    for table in MARTS:
+        keys = [key for (key,) in golden_warehouse.read(table).select(table.identity).collect()]
+        assert len(set(keys)) == len(keys) and min(keys) > 0
+    assert star_join(golden_warehouse.release()).count() == golden_warehouse.read(FACT_FLIGHTS).count()
+
+
 def test_dropped_rows_are_quarantined_whole(golden_warehouse, warehouse):
     dropped = quarantine_dropped_flights(warehouse, golden_warehouse.read(RAW_FLIGHTS))
     assert dropped.columns == ["reason", *RAW_FLIGHTS.columns]
