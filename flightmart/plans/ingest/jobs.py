@@ -40,12 +40,11 @@ def add_to_raw(warehouse: Warehouse, landings: Mapping[Layout, str], now: dateti
     """
     spark = warehouse.spark
     with logged_load(warehouse, LOAD_RAW, now) as load:
-        landed = load.materialize(union_all(delivery_names(spark, folder) for folder in landings.values()))
-        load.delete(RAW_FLIGHTS, matching=landed.toDF("_source_file"))
         records = union_all(
             RAW_FLIGHTS.conform(parse_lines(read_lines(spark, folder), layout), load.now)
             for layout, folder in landings.items()
         )
+        load.delete(RAW_FLIGHTS, matching=delivery_names(records).toDF("_source_file"))
         written = load.append(RAW_FLIGHTS, records)
     return _status_line(written.count)
 

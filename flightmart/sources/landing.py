@@ -18,6 +18,7 @@ from flightmart.session import shuffle_width
 from flightmart.sources.delimited import Layout, typed_records
 from flightmart.sources.files import STREAM_OPTIONS, literal_path
 from flightmart.sources.scratch import materialize
+from flightmart.sources.table import literal_rows
 
 _PARTS_FOLDER = "source_file="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
@@ -50,10 +51,13 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("source_file", "line_no", "line_text")
 
 
-def delivery_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` of every file or part that is not empty. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(folder))
-    return files.select(_delivery_name().alias("source_file"))
+def delivery_names(landed: DataFrame) -> DataFrame:
+    """The ``source_file`` of every file or part that ``landed`` reads, also of those without a record.
+
+    The names come from the listing that ``landed`` already has, so a file that lands later is in neither.
+    """
+    files = literal_rows(landed.sparkSession, [(path,) for path in landed.inputFiles()], "path string")
+    return files.select(_delivery_name("path").alias("source_file"))
 
 
 def read_multiline_records(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -113,11 +117,10 @@ def _line_text() -> Column:
     return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
 
 
-def _delivery_name() -> Column:
+def _delivery_name(path: str = "_metadata.file_path") -> Column:
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # A folder of parts has its name escaped three times: as a URI, as a partition value, and by the sender.
     parts_name = decoded(decoded(decoded(F.substr(parent, F.lit(len(_PARTS_FOLDER) + 1)))))

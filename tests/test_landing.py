@@ -69,7 +69,14 @@ def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path):
         [("a b+100%.csv", text) for text in ("one", "head", "c\rr")]
         + [("blank.csv", text) for text in ("kept", "\t\t", "")],
     )
-    assert_rows(landing.delivery_names(spark, str(tmp_path)), [(name,) for name in files])
+
+
+def test_delivery_names_are_those_of_the_files_that_are_read(spark, tmp_path):
+    files = {"a b+100%.csv": "head\none", "only.csv": "head\n", "no bytes.csv": ""}
+    lines = landing.read_lines(spark, land(tmp_path, files))
+    land(tmp_path, {"too late.csv": "head\ntwo"})
+    assert_rows(landing.delivery_names(lines), [(name,) for name in files])
+    assert_rows(lines, [("a b+100%.csv", "one")])
 
 
 def test_a_named_file_is_not_a_pattern(spark, tmp_path):
