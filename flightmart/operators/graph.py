@@ -12,18 +12,21 @@ from flightmart.sources.scratch import materialize
 _ITERATIONS_PER_PLAN = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, passes_by_id: int = 0) -> DataFrame:
     """(``node``, ``component``) for every node that has an edge to another; the label is a member.
 
     Each pass merges every node into the neighbour, or itself, with the least hash. A new hash
     per pass shrinks any graph by a constant factor in expectation, so even one long chain needs
     only logarithmically many passes, each smaller than the last. This is the randomised
     contraction of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+
+    The first ``passes_by_id`` passes go by the least id instead. That is slow on chains, but
+    collapses a star around its least node at once.
     """
     edges = _simple(edges)
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_least_neighbours(edges, seed=len(merges)))
+        leaders = materialize(_least_neighbours(edges, seed=None if len(merges) < passes_by_id else len(merges)))
         merges.append(leaders)
         edges = _simple(
             edges.join(leaders.toDF("src", "new_src"), "src")
@@ -96,9 +99,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ends.distinct())
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), node)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("src", "dst")).alias("node"), F.least(ranked("src"), ranked("dst")).alias("leader")
