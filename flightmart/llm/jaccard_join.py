@@ -1,0 +1,270 @@
+"""An exact self-join on the Jaccard similarity of word shingles (Xiao et al., "Efficient similarity
+joins for near duplicate detection", 2008).
+
+With every set sorted rare shingles first, two similar sets must share a shingle near the start,
+in their *prefixes*. Boilerplate sorts last, and so joins nothing. The steps are:
+
+1. Set aside the documents whose prefix has only shingles that occur nowhere else.
+2. Collapse equal sets into one, however many copies there are.
+3. Count the shingles, and sort each set rare first.
+4. Deal the sets into *blocks* of bounded size, similar ones mostly together. Join prefixes with
+   blocks, which tells in which *tiles*, or pairs of blocks, a set has candidates.
+5. In each tile, apply the prefix, length, positional and suffix filters, and verify what is left.
+
+A pair of sets belongs to one tile, so it is verified once. A large group of near copies is
+spread over many tiles, and its pairs never become rows: a tile reports counts and components.
+
+Words are runs of characters other than ASCII white space, with A-Z in lower case. A text with
+fewer words than a shingle has its whole sequence as one; a text without words, or null, links
+with nothing. Repeated rows are copies of each other. Shingles are compared by 64-bit hashes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flightmart.llm import jaccard_tiles
+from flightmart.llm.steps import Store, free_name, listed, salted_join, store, temporary_store, text_hash, unlisted
+from flightmart.llm.words import filter_lists, map_texts, shingle_sets, split_words
+from flightmart.operators.graph import connected_components
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Links documents whose sets of ``width``-word shingles have a similarity of at least ``threshold``.
+
+    A block has about ``block_sets`` sets or ``block_shingles`` shingles, whichever comes first.
+    These bound the memory of a task and have no effect on the result.
+    """
+
+    threshold: float = 0.8
+    width: int = 5
+    block_sets: int = 512
+    block_shingles: int = 2**18
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+
+    def components(self, docs: DataFrame) -> DataFrame:
+        """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+
+        ``component_id`` is the smallest id that links lead to, the document's own included, and
+        null only if all are. ``n_links`` counts the other documents that it links with directly.
+        """
+        with temporary_store(docs.sparkSession) as keep:
+            loners, members = self._members(docs, keep)
+            return store(
+                members.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links").union(
+                    loners.select("doc_id", "size", "doc_id", F.lit(0))
+                )
+            )
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """One row of each component, with all its columns: that with the smallest id, or one of those that tie."""
+        with temporary_store(docs.sparkSession) as keep:
+            _, members = self._members(docs, keep)
+            linked = members.where("n_links > 0").groupBy("doc_id", "text_hash")
+            stays = F.bool_or(F.col("first") == _rank()).alias("stays")
+            surplus = store(linked.agg(stays, F.count("*").alias("rows")).where("rows > 1 OR NOT stays"))
+        kept = unlisted(docs, surplus.select("doc_id", "text_hash"))
+        repeated = surplus.where("stays").select("doc_id", "text_hash")
+        if repeated.isEmpty():
+            return kept
+        hashed = free_name(docs, "hash")
+        once = listed(docs, repeated).withColumn(hashed, text_hash()).dropDuplicates(["doc_id", hashed])
+        return kept.union(once.drop(hashed))
+
+    def pairs(self, docs: DataFrame) -> DataFrame:
+        """Every link between two different sets: ``doc_id``, ``other_id``, ``shared_shingles`` and ``similarity``.
+
+        The smallest id stands for all copies of a set. Unlike ``components``, this result grows
+        with the square of a group of near copies.
+        """
+        with temporary_store(docs.sparkSession) as keep:
+            _, sets, classes = self._sets(docs, keep)
+            return store(self._in_tiles(sets, classes, jaccard_tiles.pairs, jaccard_tiles.PAIRS, keep))
+
+    @property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    def _reaches(self, part: Column, whole: Column) -> Column:
+        return part * self._ratio.denominator >= whole * self._ratio.numerator
+
+    def _members(self, docs: DataFrame, keep: Store) -> tuple[DataFrame, DataFrame]:
+        """The loners, and all other documents with their ``n_links`` and the ``first`` of their component."""
+        loners, sets, classes = self._sets(docs, keep)
+        found = keep(self._in_tiles(sets, classes, jaccard_tiles.links, jaccard_tiles.LINKS, keep))
+        labels = connected_components(found.selectExpr("set_id AS src", "leader AS dst"), passes_by_id=3)
+        classes = keep(
+            classes.join(labels.toDF("set_id", "component"), "set_id", "left")
+            .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+            .selectExpr(
+                *("digest", "copies", "first"),
+                "coalesce(component, set_id) AS component",
+                "coalesce(links, 0) + copies - 1 AS n_links",
+            )
+        )
+        groups = keep(classes.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("sets")))
+        labelled = salted_join(classes, groups, "component", groups.select("component", "sets"))
+        members = salted_join(sets.where("size > 0"), labelled, "digest", classes.select("digest", "copies"))
+        return loners.union(sets.where("size = 0").select("doc_id", "size")), members
+
+    def _sets(self, docs: DataFrame, keep: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Steps 1 and 2: the loners, the set of each other document, and the classes of equal sets."""
+        width = self.width
+
+        def whole_sets(texts: pa.Array) -> pa.Array:
+            sets = _shingles(texts, width)
+            pieces = np.split(sets.values.to_numpy(), sets.offsets.to_numpy()[1:])[:-1]
+            digests = pa.array(map(xxhash.xxh3_128_digest, pieces), pa.binary())
+            return pa.StructArray.from_arrays([digests, _sizes(sets), sets], ["digest", "size", "shingles"])
+
+        docs = docs.select("doc_id", "text")
+        screened = keep(self._screen(docs))
+        parsed = map_texts(whole_sets, "digest binary, size bigint, shingles array<bigint>")
+        sets = keep(
+            listed(docs, screened.where("NOT alone").select("doc_id"))
+            .select("doc_id", text_hash().alias("text_hash"), parsed.alias("parsed"))
+            .select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "text_hash", "parsed.*")
+        )
+        classes = (
+            sets.where("size > 0")
+            .groupBy("digest")
+            .agg(F.min("set_id").alias("set_id"), F.min(_rank()).alias("first"), F.count("*").alias("copies"))
+        )
+        return screened.where("alone").select("doc_id", "size"), sets, keep(classes)
+
+    def _screen(self, docs: DataFrame) -> DataFrame:
+        """Per ``doc_id``, whether it is proven ``alone``: it has more private shingles than a partner may lack.
+
+        For most documents the shingles in one part of the hash range are enough for that proof,
+        so only these are shuffled. Wherever they are not, and wherever an id names several rows,
+        the document goes on to the full count.
+        """
+        width, ceiling = self.width, round(min(1.5 * (1 - self._ratio) + 0.01, 1) * (2**64 - 2**12)) - 2**63
+
+        def low_shingles(texts: pa.Array) -> pa.Array:
+            sets = _shingles(texts, width)
+            low = filter_lists(sets, sets.values.to_numpy() <= ceiling)
+            return pa.StructArray.from_arrays([_sizes(sets), low], ["size", "low"])
+
+        private = (
+            docs.select("doc_id", map_texts(low_shingles, "size bigint, low array<bigint>").alias("parsed"))
+            .select("doc_id", "parsed.size", F.explode("parsed.low").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("frequency"))
+            .where("frequency = 1")
+        )
+        may_link = self._reaches(F.max("size") - F.count("size"), F.max("size"))
+        has_one_row = F.count_if(F.isnull("size")) == 1
+        return (
+            private.select("doc_id", "size")
+            .unionByName(docs.select("doc_id"), allowMissingColumns=True)
+            .groupBy("doc_id")
+            .agg(F.max("size").alias("size"), F.coalesce(has_one_row & ~may_link, F.lit(False)).alias("alone"))
+        )
+
+    def _in_tiles(self, sets: DataFrame, classes: DataFrame, report: Callable, schema: str, keep: Store) -> DataFrame:
+        """Steps 3 to 5: what ``report`` makes of the verified pairs of each tile."""
+        ratio = self._ratio
+
+        def verify(tile: pa.Table) -> pa.Table:
+            return report(tile, ratio)
+
+        ranked = keep(self._rare_first(sets, classes, keep))
+        places = self._places(keep(self._prefixes(ranked, keep)), keep)
+        return ranked.join(places.hint("shuffle_hash"), "set_id").groupBy("low", "high").applyInArrow(verify, schema)
+
+    def _rare_first(self, sets: DataFrame, classes: DataFrame, keep: Store) -> DataFrame:
+        """The sets that share enough, with their shared ``shingles`` and these ones' ``frequencies``.
+
+        Private shingles would sort first and can match nothing, so ``size`` is all that they add to.
+        """
+        distinct = sets.join(classes.select("set_id").hint("shuffle_hash"), "set_id", "left_semi")
+        postings = distinct.select("set_id", F.explode("shingles").alias("shingle"))
+        shared = keep(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+        return (
+            salted_join(postings, shared.hint("shuffle_hash"), "shingle", shared)
+            .repartition("set_id")
+            .groupBy("set_id")
+            .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
+            .join(sets.select("set_id", "size").join(classes, "set_id").hint("shuffle_hash"), "set_id")
+            .where(self._reaches(F.size("ranked").cast("bigint"), F.col("size")))
+            .selectExpr(
+                *("set_id", "size", "copies"),
+                "bigint(first.doc_id) AS doc_id",
+                "ranked.shingle AS shingles",
+                "ranked.frequency AS frequencies",
+            )
+        )
+
+    def _prefixes(self, ranked: DataFrame, keep: Store) -> DataFrame:
+        """Each set's ``prefix`` and ``block``. Sets of like size with the same smallest hash share blocks."""
+        shared = F.size("shingles")
+        needed = F.expr(f"(size * {self._ratio.numerator} - 1) DIV {self._ratio.denominator} + 1")
+        prefixes = ranked.select(
+            *("set_id", "size"),
+            shared.cast("bigint").alias("shared"),
+            F.slice("shingles", 1, (shared - needed + 1).cast("int")).alias("prefix"),
+            F.xxhash64(F.array_min("shingles"), F.length(F.bin("size"))).alias("family"),
+        )
+        filling = F.greatest(F.col("shared") / self.block_shingles, F.lit(1 / self.block_sets))
+        families = keep(
+            prefixes.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.sum(filling)).alias("blocks"))
+        )
+        block = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+        return salted_join(prefixes, families, "family", families.select("family", "sets")).select(
+            "set_id", "size", "shared", "prefix", block.alias("block")
+        )
+
+    def _places(self, prefixes: DataFrame, keep: Store) -> DataFrame:
+        """The tiles (``low``, ``high``) in which each set may have a partner, by a join on prefix shingles.
+
+        A block takes part with the extremes of its sets, so the length and positional filters
+        already keep most sets from being sent. ``rest`` counts a set's shingles from this one on.
+        """
+        postings = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle")).selectExpr(
+            "shingle", "set_id", "block", "size", "shared - position AS rest"
+        )
+        offers = keep(
+            postings.groupBy("shingle", F.col("block").alias("other_block")).agg(
+                F.count("*").alias("sets"),
+                F.min("size").alias("least_size"),
+                F.max("size").alias("most_size"),
+                F.max("rest").alias("most_rest"),
+            )
+        )
+        loads = offers.groupBy("shingle").agg(F.sum("sets") * F.count("*"))
+        overlap = F.least("rest", "most_rest")
+        return (
+            salted_join(postings, offers, "shingle", loads)
+            .where("block != other_block OR sets > 1")
+            .where(self._reaches(F.col("most_size"), F.col("size")) & self._reaches(F.col("size"), F.col("least_size")))
+            .where(self._reaches(overlap, F.col("size") + F.col("least_size") - overlap))
+            .selectExpr("set_id", "block", "least(block, other_block) AS low", "greatest(block, other_block) AS high")
+            .distinct()
+        )
+
+
+def _shingles(texts: pa.Array, width: int) -> pa.ListArray:
+    return shingle_sets(split_words(pc.ascii_lower(texts)), [width])
+
+
+def _sizes(sets: pa.ListArray) -> pa.Array:
+    return pc.list_value_length(sets).cast(pa.int64())
+
+
+def _rank() -> Column:
+    """Orders documents by id, null last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")

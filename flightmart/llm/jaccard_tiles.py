@@ -1,0 +1,128 @@
+"""The last step of the Jaccard join: filtering and verifying the pairs of one tile.
+
+A tile has the sets of one or two blocks, each with its ``size`` and its shared ``shingles`` in
+rare-first order. With two blocks, only pairs across them belong to it.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from flightmart.llm.words import runs_of
+
+LINKS = "set_id bigint, leader bigint, links bigint"
+PAIRS = "doc_id bigint, other_id bigint, shared_shingles bigint, similarity double"
+
+_ELEMENTS_AT_ONCE = 2**19
+
+
+def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each linked set, the least set of its component in this tile, and the documents that it links with."""
+    tile = tile.sort_by("set_id")
+    x, y, _ = _Tile(tile, threshold).similar_pairs()
+    set_ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
+    counts = np.zeros(len(tile), np.int64)
+    np.add.at(counts, x, copies[y])
+    np.add.at(counts, y, copies[x])
+
+    leader = np.arange(len(tile))
+    while (leader[x] != leader[y]).any():
+        np.minimum.at(leader, np.maximum(leader[x], leader[y]), np.minimum(leader[x], leader[y]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    linked = counts > 0
+    return pa.table({"set_id": set_ids[linked], "leader": set_ids[leader[linked]], "links": counts[linked]})
+
+
+def pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each similar pair, the smaller id first."""
+    tile = tile.sort_by("doc_id")
+    x, y, overlap = _Tile(tile, threshold).similar_pairs()
+    size = tile["size"].to_numpy()
+    return pa.table(
+        {
+            "doc_id": tile["doc_id"].take(np.minimum(x, y)),
+            "other_id": tile["doc_id"].take(np.maximum(x, y)),
+            "shared_shingles": overlap,
+            "similarity": overlap / (size[x] + size[y] - overlap),
+        }
+    )
+
+
+class _Tile:
+    """All sets laid end to end. A *position* is an index into that row of shingles."""
+
+    def __init__(self, tile: pa.Table, threshold: Fraction) -> None:
+        self.threshold = threshold
+        self.size, self.block = tile["size"].to_numpy(), tile["block"].to_numpy()
+        lengths = pc.list_value_length(tile["shingles"]).to_numpy()
+        self.owner = np.repeat(np.arange(len(tile)), lengths)
+        self.rest = np.cumsum(lengths)[self.owner] - np.arange(len(self.owner))
+
+        shingles, frequencies = (pc.list_flatten(tile[name]).to_numpy() for name in ("shingles", "frequencies"))
+        _, first, code = np.unique(shingles, return_index=True, return_inverse=True)
+        self.rank = np.argsort(np.argsort(frequencies[first], kind="stable"))[code]
+        self.cells = len(first) // 64 + 1
+        # Ascending, so that one binary search finds a shingle in any set; also its place in the bitmaps.
+        self.place = self.owner * self.cells * 64 + self.rank
+        bitmaps = np.zeros(len(tile) * self.cells, np.uint64)
+        np.add.at(bitmaps, self.place >> 6, np.uint64(1) << (self.place & 63).astype(np.uint64))
+        self.bitmaps = bitmaps.reshape(len(tile), self.cells)
+
+    def similar_pairs(self) -> np.ndarray:
+        """Three rows: the larger set of each pair, the smaller, and their overlap."""
+        size = self.size[self.owner]
+        # The smaller set of a pair needs a shorter prefix, as its partner is at least its size.
+        probes = np.flatnonzero(self._reaches(self.rest, size))
+        index = np.flatnonzero(self._reaches(self.rest, 2 * size - self.rest))
+        index = index[np.argsort(self.rank[index])]
+        starts = np.searchsorted(self.rank[index], self.rank[probes])
+        counts = np.searchsorted(self.rank[index], self.rank[probes], "right") - starts
+
+        found = []
+        for sets in runs_of(np.bincount(self.owner[probes], counts).astype(np.int64), _ELEMENTS_AT_ONCE):
+            own = slice(*np.searchsorted(self.owner[probes], [sets.start, sets.stop]))
+            count = counts[own]
+            postings = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            i, j = self._candidates(np.repeat(probes[own], count), index[postings])
+            found.append(self._verified(*self._pass_suffix_filter(i, j)))
+        return np.concatenate(found, axis=1)
+
+    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return part * self.threshold.denominator >= whole * self.threshold.numerator
+
+    def _would_link(self, x: np.ndarray, y: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+        return self._reaches(overlap, self.size[x] + self.size[y] - overlap)
+
+    def _candidates(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of positions with equal shingles, the first of each pair of sets that passes the cheap filters."""
+        x, y = self.owner[i], self.owner[j]
+        ordered = (self.size[y] < self.size[x]) | ((self.size[y] == self.size[x]) & (y < x))
+        belongs_here = (self.block[x] != self.block[y]) | (self.block.min() == self.block.max())
+        length_fits = self._reaches(self.size[y], self.size[x])
+        position_fits = self._would_link(x, y, np.minimum(self.rest[i], self.rest[j]))
+        passed = np.flatnonzero(ordered & belongs_here & length_fits & position_fits)
+        first = passed[np.unique((x * len(self.size) + y)[passed], return_index=True)[1]]
+        return i[first], j[first]
+
+    def _pass_suffix_filter(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut both suffixes at the same three shingles; each part can share no more than its shorter side."""
+        x, y = self.owner[i], self.owner[j]
+        y_cuts = j + self.rest[j] * np.arange(5)[:, None] // 4
+        pivots = x * self.cells * 64 + self.rank[y_cuts[1:-1]]
+        x_cuts = np.vstack([i, np.searchsorted(self.place, pivots), i + self.rest[i]])
+        fits = self._would_link(x, y, np.minimum(np.diff(x_cuts, axis=0), np.diff(y_cuts, axis=0)).sum(axis=0))
+        return x[fits], y[fits]
+
+    def _verified(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        overlap = np.concatenate(
+            [
+                np.bitwise_count(self.bitmaps[x[run]] & self.bitmaps[y[run]]).sum(axis=1, dtype=np.int64)
+                for run in runs_of(np.full(len(x), self.cells), _ELEMENTS_AT_ONCE)
+            ]
+        )
+        return np.vstack([x, y, overlap])[:, self._would_link(x, y, overlap)]
