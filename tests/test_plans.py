@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.catalog import QUERIES
@@ -17,14 +16,10 @@ from flightmart.plans.security.policy import row_policy
 from flightmart.plans.security.visibility import visible_flights
 from flightmart.sources.warehouse import Release, Warehouse
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, RAW_FLIGHTS
+from tests.plans import final_plan
 from tests.samples import NOW, raw_rows
 
 
-def final_plan(result: DataFrame) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 @pytest.fixture(autouse=True)
 def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
