@@ -116,7 +116,7 @@ def _card(value: str, cipher: Feistel) -> str:
 
 def _phone(value: str, cipher: Feistel) -> str:
     digits = _digits(value)
-    if value.startswith("+") and not value.startswith("+1"):
+    if value.startswith("+") and (digits[0], len(digits)) != ("1", 11):
         return _with_digits(value, digits[:2] + cipher.permute_digits(digits[2:], f"phone {digits[:2]}"))
     return _with_digits(value, digits[:-10] + cipher.permute_digits(digits[-10:], "phone 1"))
 
@@ -140,10 +140,11 @@ def _date(value: str, cipher: Feistel) -> str:
 
 
 # Each kind's pattern, and the function that validates a match (else ValueError) and gives its pseudonym.
+# No pattern looks at the value of a digit, so a pseudonym is found exactly where its original was.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str]]] = {
     "email": (r"(?u:\w[\w.%+-]{0,63})@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ .-]?\d){7,14}", _phone),
+    "phone": (r"(?:\+\d[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}", _phone),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),

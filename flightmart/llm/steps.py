@@ -24,14 +24,18 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and free their shuffle files."""
+    """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
+
+    Their shuffle files are then freed at once, unless the session has its own choice on that.
+    """
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES, None) is not None:
+        return materialize(rows, path)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, path)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.unset(_FREE_SHUFFLES)
 
 
 @contextmanager

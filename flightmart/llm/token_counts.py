@@ -100,17 +100,21 @@ class _Tokenizers:
 
 
 class _SentencePiece:
+    """Here a word ends between any two characters that no piece has side by side, as no token can span them."""
+
     def __init__(self, context: SparkContext, path: str) -> None:
         processor = SentencePieceProcessor(model_file=path)
         self._shared = context.broadcast(processor)
-        self.margin = max(_LEAST_MARGIN, *map(len, processor.id_to_piece(list(range(len(processor))))))
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        self._neighbours = {pair for piece in pieces for pair in pairwise(piece)}
+        self.margin = max(_LEAST_MARGIN, *map(len, pieces))
 
     def count(self, texts: list[str]) -> list[int]:
         return list(map(len, self._shared.value.encode(texts, num_threads=1)))
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
         encoding = self._shared.value.encode(text, out_type="offset_mapping")
-        starts_word = [piece[0] == "▁" != before[-1] for before, piece in pairwise(encoding["pieces"])]
+        starts_word = [(left[-1], right[0]) not in self._neighbours for left, right in pairwise(encoding["pieces"])]
         return encoding["ids"], encoding["offsets"], np.flatnonzero(starts_word) + 1
 
 

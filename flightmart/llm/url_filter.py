@@ -113,10 +113,17 @@ def fails_content_check(spam_words: Sequence[str] = SPAM_WORDS, max_symbol_share
 
 
 def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with probability ``confidence``, by Wilson's approximation."""
-    spread = NormalDist().inv_cdf(confidence) ** 2 / (alpha + beta + 1)
-    mean = alpha / (alpha + beta)
-    return (mean + spread / 2 - F.sqrt(spread * (mean * (1 - mean) + spread / 4))) / (1 + spread)
+    """The value that a beta variable exceeds with probability ``confidence``, by Paulson's approximation.
+
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal. For an
+    ``alpha`` below 1 that fails, but the gamma's lower tail is then close to x^alpha / 0.9.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
+    a, b = 1 / (9 * alpha), 1 / (9 * beta)
+    margin = (1 - a) ** 2 - z**2 * a
+    root = margin / ((1 - a) * (1 - b) + z * F.sqrt(a * (1 - b) ** 2 + b * margin))
+    low = F.when((alpha >= 1) & (margin > 0), alpha * root**3).otherwise(F.pow(0.9 * (1 - confidence), 1 / alpha))
+    return 1 - beta / (beta + low)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
