@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,8 @@ def segment_passengers(
 
     Very many passengers share a profile, so the clustering runs on the distinct points, weighted.
     It starts anew, up to ``max_attempts`` times, while a segment is needlessly empty or over
-    ``max_unexplained`` of the variance remains within the segments.
+    ``max_unexplained`` of the variance remains within the segments. If no attempt succeeds, it
+    warns and returns the best.
     """
     profiles = materialize(profiles)
     point, variance = _standardised(profiles)
@@ -46,6 +49,10 @@ def segment_passengers(
         attempts[unused, unexplained] = model
         if not unused and unexplained <= max_unexplained:
             break
+    else:
+        unused, unexplained = min(attempts)
+        shortfall = f"{unused} segments empty and {unexplained:.0%} of the variance unexplained"
+        warnings.warn(f"the best of {max_attempts} clusterings leaves {shortfall}", stacklevel=2)
     return attempts[min(attempts)].transform(profiles.withColumn("features", array_to_vector(point))).drop("features")
 
 

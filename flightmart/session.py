@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,9 +32,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle that is not resized at run time: as configured, else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Partitions for a shuffle that is not resized at run time.
+
+    This is Spark's setting, because the cores that a cluster has now say nothing about those that
+    it will get. Only a single machine without a setting of its own takes one partition per core.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -5,7 +5,6 @@ What is written there outlives any executor. It is removed when the application
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.session import is_single_machine
 from flightmart.sources.files import Folder, literal_path
 
 _APPLICATION_FOLDERS: WeakKeyDictionary[SparkContext, Folder] = WeakKeyDictionary()
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_single_machine(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -129,6 +129,12 @@ def test_few_distinct_points_each_get_a_segment(spark, distinct_points):
     assert {row.segment for row in segments.segment_passengers(profiles).collect()} == set(range(distinct_points))
 
 
+def test_segments_that_miss_their_bound_are_reported(spark):
+    profiles = spark.range(1, 30).selectExpr("id AS passenger_id", "id AS flights", "1 AS airports", "0D AS premium_share")
+    with pytest.warns(UserWarning, match="best of 2 clusterings .* unexplained"):
+        assert segments.segment_passengers(profiles, max_unexplained=0.001, max_attempts=2).count() == 29
+
+
 def test_made_up_intrusions_are_the_days_that_get_flagged(spark):
     """Three users' days are altered; a user whose habit is to work at night must not stand out."""
     rng = random.Random(5)
