@@ -7,7 +7,7 @@ Reports that only count facts use that product as a weight instead of building t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import total
 from flightmart.operators.bags import COPIES, copies_of
 from flightmart.operators.joins import join_summary, union_all
+from flightmart.operators.key_filters import flag_by_bloom_filter
 from flightmart.plans.marts import staging
 from flightmart.sources.warehouse import Release
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FLIGHT_ATTRIBUTES
@@ -52,20 +53,36 @@ def times_descriptions(rows: DataFrame, dimension: DataFrame, key: str) -> DataF
     ``dimension`` must be staged from the same raw rows. Every key then has a description, and
     only the few keys that have several need to be joined.
     """
-    conflicts = dimension.groupBy(key).agg(F.count("*").alias("_descriptions")).where("_descriptions > 1")
     weight = copies_of(rows) * F.coalesce("_descriptions", F.lit(1))
-    return join_summary(rows, conflicts, [key], "left").withColumn(COPIES, weight).drop("_descriptions")
+    joined = join_summary(rows, _conflicts(dimension, key), [key], "left")
+    return joined.withColumn(COPIES, weight).drop("_descriptions")
 
 
-def times_dimensions(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Cleaned ``rows`` of ``raw`` in counted form, multiplied by both of the dimensions that ``raw`` yields."""
-    by_passenger = times_descriptions(rows, staging.stg_passengers(raw), "passenger_id")
-    return times_descriptions(by_passenger, staging.stg_airports(raw), "airport_code")
+def weighed_groups(rows: DataFrame, groups: Sequence[str], **dimensions: DataFrame) -> DataFrame:
+    """The columns ``groups`` in counted form, ``times_descriptions`` of each of the ``dimensions`` by key.
 
+    No single row is shuffled. A key that surely has one description is blanked, and rows are then
+    combined, so that a hot key shrinks and most others vanish. ``_rows`` counts them unweighed.
+    """
+    for key, dimension in dimensions.items():
+        flagged = flag_by_bloom_filter(rows, _conflicts(dimension, key), key, "_may_conflict")
+        rows = flagged.withColumn(key, F.when(F.col("_may_conflict"), F.col(key)))
+    rows, keys = rows.withColumn("_rows", F.lit(1)), list(dimensions)
+    for place, key in enumerate(keys):
+        sums = F.sum(copies_of(rows)).alias(COPIES), F.sum("_rows").alias("_rows")
+        rows = times_descriptions(rows.groupBy(*groups, *keys[place:]).agg(*sums), dimensions[key], key)
+    return rows.select(*groups, "_rows", COPIES)
+
+
+def times_dimensions(rows: DataFrame, raw: DataFrame, *groups: str) -> DataFrame:
+    """The ``weighed_groups`` of cleaned ``rows`` of ``raw``, by both of the dimensions that ``raw`` yields."""
+    passengers, airports = staging.stg_passengers(raw), staging.stg_airports(raw)
+    return weighed_groups(rows, groups, passenger_id=passengers, airport_code=airports)
 
-def counted_facts(raw: DataFrame) -> DataFrame:
-    """The fact table in counted form: each arrival once, with the number of facts that it yields."""
-    return times_dimensions(staging.arrivals(raw), raw)
+
+def counted_facts(raw: DataFrame, *columns: str) -> DataFrame:
+    """These ``columns`` of the fact table, in counted form."""
+    return times_dimensions(staging.arrivals(raw), raw, *columns)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,3 +91,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(F.lit(name).alias("table_name"), total(copies_of(rows)).alias("row_count"))
         for name, rows in tables.items()
     )
+
+
+def _conflicts(dimension: DataFrame, key: str) -> DataFrame:
+    return dimension.groupBy(key).agg(F.count("*").alias("_descriptions")).where("_descriptions > 1")

@@ -66,16 +66,16 @@ def redeliveries(raw: DataFrame) -> DataFrame:
 
 def reconciliation(raw: DataFrame) -> DataFrame:
     """Per source file: its rows, those lost for each reason, and the facts that the others yield."""
-    reason = F.col("reason")
+    reason, rows = F.col("reason"), F.col("_rows")
     return (
-        times_dimensions(staging.clean(raw.withColumn("reason", drop_reason())), raw)
+        times_dimensions(staging.clean(raw.withColumn("reason", drop_reason())), raw, "_source_file", "reason")
         .groupBy("_source_file")
         .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(reason == "no_passenger").alias("no_passenger"),
-            F.count_if(reason.isin("no_date", "bad_date")).alias("bad_date"),
-            F.count_if(reason == "no_airport").alias("no_airport"),
-            F.count_if(reason.isNull()).alias("matched_rows"),
+            F.sum(rows).alias("raw_rows"),
+            sum_if(reason == "no_passenger", rows).alias("no_passenger"),
+            sum_if(reason.isin("no_date", "bad_date"), rows).alias("bad_date"),
+            sum_if(reason == "no_airport", rows).alias("no_airport"),
+            sum_if(reason.isNull(), rows).alias("matched_rows"),
             sum_if(reason.isNull(), F.col(COPIES)).alias("fact_rows"),
         )
         .withColumn("extra_facts", F.col("fact_rows") - F.col("matched_rows"))

@@ -19,13 +19,13 @@ def dq_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's size, missing dates and negative passenger counts."""
-    return checks.flight_checks(counted_facts(read_dataset(spark, data_dir, "raw_flights")))
+    return checks.flight_checks(counted_facts(read_dataset(spark, data_dir, "raw_flights"), "departure_date"))
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on the airport dimension and the fact table, stacked in one shape."""
     raw = read_dataset(spark, data_dir, "raw_flights")
-    return checks.mart_checks(staging.stg_airports(raw), counted_facts(raw))
+    return checks.mart_checks(staging.stg_airports(raw), counted_facts(raw, "departure_date"))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators import bags, graph, keys, ordered
+from flightmart.operators import bags, graph, key_filters, keys, ordered
 from flightmart.operators.intervals import aggregate_overlaps
 from flightmart.operators.skew import hot_keys
+from flightmart.plans.marts import staging
+from flightmart.plans.reports import routes
+from flightmart.sources.datasets import read_dataset
 from flightmart.sources.table import literal_rows
-from tests.compare import assert_rows
+from tests.compare import assert_rows, select
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -92,10 +95,11 @@ def test_overlaps_are_aggregated_as_over_all_pairs(spark, spread):
     assert_rows(overlaps, expected)
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("passes_by_id", [0, 3])
+def test_components_follow_long_chains_and_large_stars(spark, passes_by_id):
     chain, star, ring = range(300), range(1000, 1200), [2000, 2001, 2002]
     edges = [*pairwise(chain), *((leaf, star[7]) for leaf in star), *pairwise(ring * 2), (3000, 3000), (3001, None)]
-    labels = graph.connected_components(literal_rows(spark, edges, "src int, dst int"))
+    labels = graph.connected_components(literal_rows(spark, edges, "src int, dst int"), passes_by_id)
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(members, [(list(chain),), (list(star),), (ring,)])
 
@@ -167,3 +171,20 @@ def test_only_keys_that_crowd_a_partition_are_hot(spark):
     rows = spark.range(9000).selectExpr("CASE WHEN id < 3000 THEN 'hot' WHEN id < 6000 THEN string(id) END AS key")
     assert hot_keys(rows, "key") == ["hot"]
     assert hot_keys(rows.where("false"), "key") == []
+
+
+@pytest.mark.parametrize("count", [0, 5, 5000])
+def test_key_filters_pass_every_match_and_little_else(spark, count):
+    wanted = literal_rows(spark, [(f"k{number}",) for number in range(count)] + [(None,)], "key string")
+    rows = spark.range(-1, 20_000).selectExpr("IF(id < 0, NULL, 'k' || id) AS key")
+    passed = {row.key for row in key_filters.likely_matches(rows, wanted, "key").collect()}
+    assert passed >= {f"k{number}" for number in range(count)}
+    assert len(passed) <= count + 2 and None not in passed
+
+
+@pytest.mark.parametrize("share_of_hot_ids", [0, 0.5, 1])
+def test_hot_and_other_passengers_make_the_same_moves(spark, awkward_data, monkeypatch, share_of_hot_ids):
+    arrivals = staging.arrivals(read_dataset(spark, awkward_data, "raw_flights"))
+    ids = sorted({row.passenger_id for row in arrivals.collect()})
+    monkeypatch.setattr(routes, "hot_keys", lambda rows, key: ids[: round(share_of_hot_ids * len(ids))])
+    assert_rows(routes.moves(arrivals), select(awkward_data, "FROM moves"))
