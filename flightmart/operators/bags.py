@@ -15,23 +15,17 @@ from flightmart.session import shuffle_width
 
 COPIES = "_copies"
 
+_CHUNK_SIZE = 10_000
+
 
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row stands for: ``_copies`` in counted form, else 1."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
-def expand(counted: DataFrame, chunk_size: int = 10_000) -> DataFrame:
-    """Repeat each row ``_copies`` times. Large counts are cut into chunks and dealt out to all tasks."""
-    columns = [name for name in counted.columns if name != COPIES]
-    copies, first = F.col(COPIES), F.col("_first")
-    return (
-        counted.where(copies > 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size))))
-        .repartition(shuffle_width(counted.sparkSession), "_first", *columns)
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + (chunk_size - 1)))))
-        .select(*columns)
-    )
+def expand(counted: DataFrame, chunk_size: int = _CHUNK_SIZE) -> DataFrame:
+    """Repeat each row ``_copies`` times, if that is positive. ``counted`` is read twice."""
+    return _repeat(counted.where(F.col(COPIES) > 0), chunk_size)
 
 
 def net_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,9 +38,9 @@ def net_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) ->
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
-    """Spell ``net_changes`` out as one row per copy, with ``_action`` INSERT or DELETE."""
+    """Spell ``net_changes`` out as one row per copy, with ``_action`` INSERT or DELETE. They are read twice."""
     action = F.when(F.col(COPIES) > 0, "INSERT").otherwise("DELETE")
-    return expand(changes.select(action.alias("_action"), "*").withColumn(COPIES, F.abs(COPIES)))
+    return _repeat(changes.select(action.alias("_action"), "*"), _CHUNK_SIZE)
 
 
 def remove_copies(rows: DataFrame, removals: DataFrame, generation: str) -> DataFrame:
@@ -68,3 +62,18 @@ def remove_copies(rows: DataFrame, removals: DataFrame, generation: str) -> Data
     counted = signed.groupBy(*rows.columns).agg(F.sum(COPIES).alias(COPIES))
     survivors = expand(counted.withColumn(COPIES, F.least(COPIES, balance)))
     return rows.join(hashes, is_caught, "left_anti").unionByName(survivors)
+
+
+def _repeat(counted: DataFrame, chunk_size: int) -> DataFrame:
+    """Small counts, of either sign, are spelled out where they are. Large ones are dealt to all tasks in chunks."""
+    columns = [name for name in counted.columns if name != COPIES]
+    is_small, copies = F.col(COPIES).between(-chunk_size, chunk_size), F.abs(COPIES)
+    chunks = (
+        counted.where(~is_small)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk_size))))
+        .repartition(shuffle_width(counted.sparkSession), "_done", *columns)
+        .withColumn(COPIES, F.least(copies - F.col("_done"), F.lit(chunk_size)))
+        .drop("_done")
+    )
+    each_copy = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return counted.where(is_small).union(chunks).withColumn("_copy", each_copy).select(*columns)

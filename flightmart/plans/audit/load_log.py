@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.times import seconds_between, timestamp, utc_now
 from flightmart.sources.table import Table, literal_rows
-from flightmart.sources.warehouse import Load, Warehouse
+from flightmart.sources.warehouse import ConcurrentLoad, Load, Warehouse
 from flightmart.tables import ETL_LOG
 
 SUCCESS = "SUCCESS"
@@ -50,21 +50,36 @@ def logged_load(warehouse: Warehouse, job: Job, now: datetime | None = None) ->
     try:
         with warehouse.load(clock.start) as load:
             yield load
-            load.catch_up(ETL_LOG, warehouse.release())
-            append_entries(load, job, clock, load.rows_written)
+            publish_with_entries(warehouse, load, job, clock)
     except Exception as error:
         with warehouse.load(clock.start) as failure:
-            append_entries(failure, job, clock, {}, error=f"{type(error).__name__}: {error}")
+            publish_with_entries(warehouse, failure, job, clock, error=f"{type(error).__name__}: {error}")
         raise
 
 
-def append_entries(
-    load: Load, job: Job, clock: RunClock, rows_written: Mapping[str, int], error: str | None = None
-) -> None:
+def publish_with_entries(warehouse: Warehouse, load: Load, job: Job, clock: RunClock, error: str | None = None) -> None:
+    """Publish ``load`` together with its log entries.
+
+    All jobs share the log, so it is extended last, after the slow checks. If another job still
+    gets in between, only the entries are written again.
+    """
+    load.check_keys()
+    while True:
+        load.catch_up(ETL_LOG, warehouse.release())
+        _append_entries(load, job, clock, error)
+        try:
+            warehouse.publish(load)
+            return warehouse.reclaim(set(load.new_folders))
+        except ConcurrentLoad as clash:
+            if clash.names != [ETL_LOG.name]:
+                raise
+
+
+def _append_entries(load: Load, job: Job, clock: RunClock, error: str | None) -> None:
     """Append one entry per target of ``job``. They share their start, end and duration."""
     targets = literal_rows(
         load.spark,
-        [(table.layer.upper(), table.short_name, rows_written.get(table.name, 0)) for table in job.targets],
+        [(table.layer.upper(), table.short_name, load.rows_written.get(table.name, 0)) for table in job.targets],
         "layer string, table_name string, rows_affected bigint",
     )
     started_at, finished_at = timestamp(clock.start), timestamp(clock.now())

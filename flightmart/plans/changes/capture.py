@@ -9,18 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.times import try_to_date
 from flightmart.operators.bags import COPIES, expand, net_changes, remove_copies
 from flightmart.plans.marts import staging
 from flightmart.plans.reports.measures import STATUS_COUNTS
 from flightmart.plans.reports.trends import monthly_counts
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Load, Warehouse
-from flightmart.tables import DATA_COLUMNS
+from flightmart.tables import DATA_COLUMNS, month_partition
 
 _MOVEMENTS = {"flights_change": "total_flights", "on_time_change": "on_time"}
 
 CHANGE_SETS = Table("raw.change_sets", {"change_set": "int", **DATA_COLUMNS, COPIES: "bigint"})
-REPLICA = Table("raw.airline_flights_replica", {**DATA_COLUMNS, "sync_no": "int"})
+REPLICA = Table(
+    "raw.airline_flights_replica",
+    {**DATA_COLUMNS, "sync_no": "int"},
+    partition=lambda: month_partition(try_to_date(F.col("departure_date"))),
+)
 MONTHLY_SUMMARY = Table(
     "marts.monthly_on_time",
     {"airport_code": "string", "flight_month": "date"} | dict.fromkeys((*STATUS_COUNTS, *_MOVEMENTS), "bigint"),
@@ -32,10 +37,19 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return net_changes(before, after, list(DATA_COLUMNS))
 
 
+def advance(load: Load, table: Table, number: int) -> bool:
+    """Move ``table`` on to change set ``number`` if that is the next one. Skipping one is an error."""
+    applied = load.positions.get(table.name, 0)
+    if number > applied + 1:
+        raise ValueError(f"{table.name} needs change set {applied + 1} before {number}")
+    load.positions[table.name] = max(applied, number)
+    return number > applied
+
+
 def store_change_set(warehouse: Warehouse, changes: DataFrame, number: int) -> DataFrame:
     """Keep ``changes`` as set ``number`` for all consumers, unless it is stored already; return it."""
     with warehouse.load() as load:
-        if _advance(load, CHANGE_SETS, number):
+        if advance(load, CHANGE_SETS, number):
             load.append(CHANGE_SETS, changes.withColumn("change_set", F.lit(number)))
     return warehouse.read(CHANGE_SETS).where(F.col("change_set") == number).drop("change_set")
 
@@ -51,16 +65,15 @@ def sync_replica(warehouse: Warehouse, changes: DataFrame, number: int) -> bool:
     """Apply change set ``number`` to the replica, and return False if it had been applied already.
 
     A delete removes one copy of its row. An inserted row has ``number`` as its ``sync_no``.
+    Only the months of departure that have a delete are rewritten.
     """
     with warehouse.load() as load:
-        if not _advance(load, REPLICA, number):
+        if not advance(load, REPLICA, number):
             return False
-        inserts = expand(changes).withColumn("sync_no", F.lit(number))
         deletes = changes.where(F.col(COPIES) < 0).withColumn(COPIES, F.abs(COPIES))
-        if deletes.isEmpty():
-            load.append(REPLICA, inserts)
-        else:
-            load.replace(REPLICA, remove_copies(load.read(REPLICA), deletes, "sync_no").unionByName(inserts))
+        days = load.materialize(deletes.select("departure_date").distinct())
+        load.rewrite(REPLICA, days, lambda rows: remove_copies(rows, deletes, "sync_no"))
+        load.append(REPLICA, expand(changes).withColumn("sync_no", F.lit(number)))
     return True
 
 
@@ -77,7 +90,7 @@ def sync_summary(warehouse: Warehouse, changes: DataFrame, number: int) -> bool:
     Groups without flights are removed. The ``*_change`` columns say what this set did.
     """
     with warehouse.load() as load:
-        if not _advance(load, MONTHLY_SUMMARY, number):
+        if not advance(load, MONTHLY_SUMMARY, number):
             return False
         movements = monthly_counts(staging.arrivals(changes)).withColumns(
             {change: F.col(count) for change, count in _MOVEMENTS.items()}
@@ -94,12 +107,3 @@ def sync_summary(warehouse: Warehouse, changes: DataFrame, number: int) -> bool:
 
 def _at_rest(summary: DataFrame) -> DataFrame:
     return summary.withColumns(dict.fromkeys(_MOVEMENTS, F.lit(0)))
-
-
-def _advance(load: Load, table: Table, number: int) -> bool:
-    """Move ``table`` on to change set ``number`` if that is the next one. Skipping one is an error."""
-    applied = load.positions.get(table.name, 0)
-    if number > applied + 1:
-        raise ValueError(f"{table.name} needs change set {applied + 1} before {number}")
-    load.positions[table.name] = max(applied, number)
-    return number > applied

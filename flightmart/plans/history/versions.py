@@ -12,6 +12,7 @@ from flightmart.functions.times import timestamp
 from flightmart.operators.joins import join_summary, null_safe_join, union_all
 from flightmart.operators.ordered import greatest_before
 from flightmart.plans.marts import staging
+from flightmart.sources.snapshots import keep_snapshots
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_PASSENGERS, PASSENGER_ATTRIBUTES, PASSENGER_COLUMNS
 
@@ -32,7 +33,9 @@ def append_new_descriptions(warehouse: Warehouse, raw: DataFrame, now: datetime
     with warehouse.load(now) as load:
         current = load.read(DIM_PASSENGERS).where("_is_current").select(*PASSENGER_COLUMNS).distinct()
         unseen = null_safe_join(staging.stg_passengers(raw), current, list(PASSENGER_COLUMNS), "left_anti")
-        return load.append(DIM_PASSENGERS, unseen).rows
+        added = load.append(DIM_PASSENGERS, unseen)
+        keep_snapshots(load, DIM_PASSENGERS)
+    return added.rows
 
 
 def merge_versions(warehouse: Warehouse, raw: DataFrame, now: datetime | None = None) -> None:
@@ -45,9 +48,7 @@ def merge_versions(warehouse: Warehouse, raw: DataFrame, now: datetime | None =
     with warehouse.load(now) as load:
         versions = load.read(DIM_PASSENGERS)
         current = versions.where("_is_current").groupBy(*description).agg(F.max("passenger_key").alias("stays"))
-        updates = load.materialize(
-            null_safe_join(latest_passengers(raw).select(*description), current, description, "left")
-        )
+        updates = load.materialize(null_safe_join(_latest_descriptions(raw), current, description, "left"))
 
         closes = F.expr("_is_current AND updated AND passenger_key IS DISTINCT FROM stays")
         earlier = (
@@ -64,6 +65,7 @@ def merge_versions(warehouse: Warehouse, raw: DataFrame, now: datetime | None =
             updates.where("stays IS NULL").drop("stays"), load.now, load.stored(DIM_PASSENGERS).last_key
         )
         load.replace(DIM_PASSENGERS, earlier.union(opened))
+        keep_snapshots(load, DIM_PASSENGERS)
 
 
 def backfill_versions(raw: DataFrame) -> DataFrame:
@@ -115,6 +117,13 @@ def validity_issues(versions: DataFrame) -> DataFrame:
     )
 
 
+def _latest_descriptions(raw: DataFrame) -> DataFrame:
+    """As in ``latest_passengers``. Choosing a row needs a sort, so repeats are first merged by hashing."""
+    seen = staging.passenger_records(raw).groupBy(*PASSENGER_COLUMNS).agg(F.max("_loaded_at").alias("_loaded_at"))
+    latest = seen.groupBy("passenger_id").agg(latest_row(PASSENGER_ATTRIBUTES).alias("latest"))
+    return latest.select("passenger_id", *fields_of("latest", PASSENGER_ATTRIBUTES))
+
+
 def _gaps_and_overlaps(versions: DataFrame) -> DataFrame:
     """Compare each proper interval's start with the latest end of those that start before it."""
     intervals = versions.where("_valid_from IS NOT NULL AND (_valid_to IS NULL OR _valid_to > _valid_from)").select(

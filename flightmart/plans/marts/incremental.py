@@ -1,7 +1,6 @@
 """Extending the marts by new raw rows, with the result that a full rebuild would have.
 
-Each stored table is scanned at most once. What it is joined to is written down first, so Spark
-knows its size and, for a batch that is small beside the marts, shuffles none of them.
+Each stored table is scanned at most once, and cut down to the batch's keys before any shuffle.
 """
 
 from __future__ import annotations
@@ -12,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import null_safe_join
+from flightmart.operators.key_filters import flag_by_stored_keys, likely_matches
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import key_lookup_join
 from flightmart.session import concurrently
+from flightmart.sources.snapshots import keep_snapshots
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Load
-from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, MARTS
 
 
 class _Extension(NamedTuple):
@@ -39,13 +40,22 @@ def extend_marts(load: Load, raw: DataFrame) -> None:
         lambda: _extend_dimension(load, DIM_AIRPORTS, staging.stg_airports(raw), "airport_code"),
     )
     facts = key_lookup_join(staging.stg_flights(raw), passengers.rows, airports.rows)
+    twins = {"passenger_key": passengers.twins, "airport_key": airports.twins}
+    if twins := {key: pairs for key, pairs in twins.items() if pairs is not None}:
+        facts = facts.union(_copies(load.read(FACT_FLIGHTS), twins).select(*facts.columns))
+    load.append(FACT_FLIGHTS, facts.sortWithinPartitions("passenger_key"))
+    keep_snapshots(load, *MARTS)
 
-    earlier = load.read(FACT_FLIGHTS).withColumn("is_copy", F.lit(False))
-    for key, twins in (("passenger_key", passengers.twins), ("airport_key", airports.twins)):
-        if twins is not None:
-            swapped = {key: F.coalesce("new_key", key), "is_copy": F.col("is_copy") | F.isnotnull("new_key")}
-            earlier = earlier.join(twins, key, "left").withColumns(swapped).drop("new_key")
-    load.append(FACT_FLIGHTS, facts.union(earlier.where("is_copy").select(*facts.columns)))
+
+def _copies(facts: DataFrame, twins: dict[str, DataFrame]) -> DataFrame:
+    """The facts that stored flights yield with the new descriptions in each key's ``twins``."""
+    for key, pairs in twins.items():
+        facts = flag_by_stored_keys(facts, pairs, key, f"{key}_gained")
+    facts = facts.where(" OR ".join(f"{key}_gained" for key in twins)).withColumn("is_copy", F.lit(False))
+    for key, pairs in twins.items():
+        swapped = {key: F.coalesce("new_key", key), "is_copy": F.col("is_copy") | F.isnotnull("new_key")}
+        facts = facts.join(pairs, key, "left").withColumns(swapped).drop("new_key")
+    return facts.where("is_copy")
 
 
 def _extend_dimension(load: Load, table: Table, staged: DataFrame, natural_key: str) -> _Extension:
@@ -53,7 +63,8 @@ def _extend_dimension(load: Load, table: Table, staged: DataFrame, natural_key:
         return _Extension(load.append(table, staged).rows)
 
     staged = load.materialize(staged)
-    known = load.materialize(load.read(table).join(staged, natural_key, "left_semi"))
+    likely = likely_matches(load.read(table), staged, natural_key)
+    known = load.materialize(likely.join(staged, natural_key, "left_semi"))
     added = load.append(table, null_safe_join(staged, known, staged.columns, "left_anti")).rows
     twins = load.materialize(_twins(known, added, natural_key, table.identity))
     return _Extension(known.unionByName(added), None if twins.isEmpty() else twins)

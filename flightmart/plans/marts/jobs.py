@@ -12,10 +12,10 @@ from flightmart.plans.audit.load_log import Job, logged_load
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import key_lookup_join
 from flightmart.session import concurrently
-from flightmart.sources.snapshots import keep_snapshot
+from flightmart.sources.snapshots import keep_snapshots
 from flightmart.sources.table import Table, Written
 from flightmart.sources.warehouse import Load, Warehouse
-from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, MARTS
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FACTS_BY_MONTH, MARTS
 
 LOAD_MARTS = Job("sp_load_marts", "INSERT", MARTS)
 
@@ -28,10 +28,13 @@ class FactOptions:
         keep_passenger_status: Carry the loyalty tier into the facts; otherwise that column is null.
         cluster_by_date: Spend one more shuffle on putting each day's facts together, so that a query
             on a few days skips nearly all files by their statistics.
+        partition_by_month: Spend that shuffle on a folder per month of departure, so that deleting
+            facts rewrites only their months.
     """
 
     keep_passenger_status: bool = False
     cluster_by_date: bool = False
+    partition_by_month: bool = False
 
 
 def rebuild_marts(
@@ -43,7 +46,7 @@ def rebuild_marts(
     running the job again is all that is needed.
     """
     with logged_load(warehouse, LOAD_MARTS, now) as load:
-        _fill_marts(load, load.replace, raw, options)
+        fill_marts(load, load.replace, raw, options)
     passengers, airports, flights = (load.rows_written[table.name] for table in MARTS)
     return f"Marts loaded: passengers={passengers}, airports={airports}, flights={flights}"
 
@@ -58,13 +61,12 @@ def append_to_marts(
     ``flightmart.plans.marts.incremental``.
     """
     with warehouse.load(now) as load:
-        _fill_marts(load, load.append, raw, options)
+        fill_marts(load, load.append, raw, options)
     return load.rows_written
 
 
-def _fill_marts(
-    load: Load, insert: Callable[[Table, DataFrame], Written], raw: DataFrame, options: FactOptions
-) -> None:
+def fill_marts(load: Load, insert: Callable[[Table, DataFrame], Written], raw: DataFrame, options: FactOptions) -> None:
+    """Write the dimensions and then the facts of ``raw`` with ``insert``, the load's ``replace`` or ``append``."""
     concurrently(
         load.spark,
         lambda: insert(DIM_PASSENGERS, staging.stg_passengers(raw)),
@@ -72,9 +74,8 @@ def _fill_marts(
     )
     passengers, airports = load.read(DIM_PASSENGERS), load.read(DIM_AIRPORTS)
     facts = key_lookup_join(staging.stg_flights(raw), passengers, airports, options.keep_passenger_status)
-    if options.cluster_by_date:
+    if options.cluster_by_date or options.partition_by_month:
         # Unlike a plain repartition, a rebalance splits a very busy day over several tasks.
         facts = facts.hint("rebalance", "departure_date").sortWithinPartitions("departure_date")
-    insert(FACT_FLIGHTS, facts)
-    for table in MARTS:
-        keep_snapshot(load, table)
+    insert(FACTS_BY_MONTH if options.partition_by_month else FACT_FLIGHTS, facts)
+    keep_snapshots(load, *MARTS)

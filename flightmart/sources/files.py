@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark's readers overlook names that start with an underscore, and so a folder that is still being written.
+DRAFT = "_draft"
+
 STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
     # A backlog is worked off in batches of at most this much input.
@@ -17,6 +21,10 @@ STREAM_OPTIONS = {
 }
 
 
+def parent_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
@@ -25,7 +33,7 @@ def literal_path(path: str) -> str:
 class Folder:
     """A folder on any file system that Spark can reach.
 
-    It can remove only the children whose names it made up itself, in ``new_child``.
+    It can remove only the children whose names it made up itself, in ``new_child``, and their parts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,8 +60,8 @@ class Folder:
         return child
 
     def remove_if_own(self, child: str) -> None:
-        """Remove ``child`` if it came from ``new_child``; leave any other path alone."""
-        if child in self._own:
+        """Remove ``child`` if it, or the folder that holds it, came from ``new_child``; leave any other path alone."""
+        if child in self._own or parent_of(child) in self._own:
             self._fs.delete(self._as_path(child), True)
             self._own.discard(child)
 
@@ -63,6 +71,23 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._as_path(child), self._as_path(f"{self.path}/{name}")):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def create_once(self, name: str, write: Callable[[str], object]) -> str:
+        """The path of the child ``name``. Unless it exists, ``write`` fills a draft that then appears whole."""
+        if not self.exists(name):
+            draft = self.new_child(DRAFT)
+            try:
+                write(draft)
+                self.rename_own(draft, name)
+            finally:
+                self.remove_if_own(draft)
+        return f"{self.path}/{name}"
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._as_path(self.path))
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._as_path(self.path))
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._as_path(f"{self.path}/{name}"))
 
@@ -70,6 +95,14 @@ class Folder:
         """The full paths that match ``pattern``, in ascending order."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def glob_at_any_depth(self, pattern: str) -> list[str]:
+        """The full paths of the files and folders below this one whose own name matches ``pattern``."""
+        found, above = [], ""
+        while self._matches(f"{above}*"):
+            found += self.glob(above + pattern)
+            above += "*/"
+        return found
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches ``pattern``."""
         matches = self._matches(pattern)

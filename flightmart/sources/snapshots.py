@@ -15,9 +15,10 @@ from flightmart.sources.warehouse import Load, Warehouse
 _TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def keep_snapshot(load: Load, table: Table) -> None:
-    """Keep ``table``, as ``load`` has it now, as the snapshot of the load's time. Nothing is copied."""
-    load.clone(table, _snapshot(table, load.now))
+def keep_snapshots(load: Load, *tables: Table) -> None:
+    """Keep ``tables``, as ``load`` has them now, as the snapshots of the load's time. Nothing is copied."""
+    for table in tables:
+        load.clone(table, _snapshot(table, load.now))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Thread
@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from flightmart.functions.times import timestamp
 from flightmart.operators.constraints import ConstraintViolation, null_counts
 from flightmart.operators.keys import has_repeated_keys, new_keys
-from flightmart.sources.files import literal_path
+from flightmart.sources.files import Folder, literal_path
+
+PART_FOLDERS = "part=*"
 
 _METRICS_TIMEOUT_SECONDS = 60
 
@@ -36,6 +38,7 @@ class Written:
     count: int
     least_key: int | None = None
     greatest_key: int | None = None
+    folders: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,8 @@ class Table:
         identity: The surrogate key. It is required and unique, and generated when an insert omits it.
         stamped: Columns that take the load's time when an insert omits them.
         defaults: Values for other omitted columns. The rest become null.
+        partition: An expression with few values. A write makes a folder for each, so that a later
+            change can leave the others alone.
     """
 
     name: str
@@ -57,6 +62,7 @@ class Table:
     identity: str | None = None
     stamped: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
+    partition: Callable[[], Column] | None = None
 
     @property
     def layer(self) -> str:
@@ -107,19 +113,26 @@ class Table:
         for key in keys:
             metrics += [F.min(key).alias("_least"), F.max(key).alias("_greatest")]
         observation = Observation()
-        rows.observe(observation, *metrics).write.parquet(path)
-        stored = self.read(rows.sparkSession, path)
+        folders = self._write_folders(rows.observe(observation, *metrics), path)
+        stored = self.read(rows.sparkSession, *folders)
         seen = _delivered(observation) or stored.agg(*metrics).first().asDict()
 
         if with_nulls := [name for name in required if seen[name]]:
             raise ConstraintViolation(f"{self.name}: null in required column {', '.join(with_nulls)}")
-        return Written(stored, seen["_rows"], seen.get("_least"), seen.get("_greatest"))
+        return Written(stored, seen["_rows"], seen.get("_least"), seen.get("_greatest"), folders)
 
     def check_identity(self, rows: DataFrame) -> None:
         """Fail if two of ``rows`` share a surrogate key."""
         if self.identity and has_repeated_keys(rows, self.identity):
             raise ConstraintViolation(f"{self.name}: repeated {self.identity}")
 
+    def _write_folders(self, rows: DataFrame, path: str) -> tuple[str, ...]:
+        if not self.partition:
+            rows.write.parquet(path)
+            return (path,)
+        rows.withColumn("part", self.partition()).write.partitionBy("part").parquet(path)
+        return tuple(Folder(rows.sparkSession, path).glob(PART_FOLDERS))
+
 
 def _delivered(observation: Observation) -> dict:
     """The observed metrics, or nothing: they travel on Spark's event bus, which drops events when overloaded."""

@@ -14,17 +14,20 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
+from os.path import commonprefix
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.functions.times import utc_now
+from flightmart.operators.joins import null_safe_join
 from flightmart.session import concurrently
-from flightmart.sources.files import Folder
+from flightmart.sources.files import Folder, parent_of
 from flightmart.sources.scratch import materialize, scratch_folder, scratch_path
-from flightmart.sources.table import Table, Written
+from flightmart.sources.table import PART_FOLDERS, Table, Written
 
 _PUBLISHING = threading.RLock()
 
@@ -32,6 +35,10 @@ _PUBLISHING = threading.RLock()
 class ConcurrentLoad(RuntimeError):
     """Another load changed the same table first. Running this one again is safe."""
 
+    def __init__(self, names: list[str]) -> None:
+        super().__init__(f"changed by another load: {', '.join(names)}")
+        self.names = names
+
 
 class Stored(NamedTuple):
     """Where a table's rows are, and the greatest surrogate key among them."""
@@ -65,6 +72,7 @@ class Load(Release):
         self.now = now
         self.rows_written: dict[str, int] = {}
         self.new_folders: list[str] = []
+        self.superseded: set[str] = set()
         self._root = root
         self._cleanup = cleanup
         self._key_checks: list[Callable[[], None]] = []
@@ -88,18 +96,24 @@ class Load(Release):
         self.tables[table.name] = Stored((*self.stored(table).folders, Folder(self.spark, path).path))
 
     def delete(self, table: Table, matching: DataFrame) -> None:
-        """Delete the rows that join ``matching`` on its columns, rewriting only the loads that hold any."""
-        on, stored = matching.columns, self.stored(table)
+        """Delete the rows that equal one of ``matching`` in its columns."""
+        self.rewrite(table, matching, lambda rows: null_safe_join(rows, matching, matching.columns, "left_anti"))
+
+    def rewrite(self, table: Table, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass through ``change`` only those folders that have a row equal to one of ``touching`` in its columns."""
+        stored = self.stored(table)
         if not stored.folders:
             return
-        located = self.read(table).select(*on, "_metadata.file_path")
-        files = located.join(matching, on, "left_semi").select("file_path").distinct().collect()
-        paths = [PurePosixPath(unquote(file.file_path)) for file in files]
-        places = {place for path in paths for place in (path, *path.parents)}
-        if affected := [folder for folder in stored.folders if PurePosixPath(folder) in places]:
-            others = tuple(folder for folder in stored.folders if folder not in affected)
-            remaining = table.read(self.spark, *affected).join(matching, on, "left_anti")
-            self._write(table, remaining, onto=stored._replace(folders=others))
+        folder = F.regexp_replace("_file", "/[^/]*$", "")
+        located = self.read(table).select(*touching.columns, F.col("_metadata.file_path").alias("_file"))
+        files = null_safe_join(located, touching, touching.columns, "left_semi").select("_file").distinct()
+        hit = {PurePosixPath(unquote(path)) for (path,) in files.select(folder).distinct().collect()}
+        # Attached data may be a single file, or have folders of its own.
+        above = hit.union(*(path.parents for path in hit))
+        affected = [own for own in stored.folders if PurePosixPath(own) in above or PurePosixPath(own).parent in hit]
+        if affected:
+            others = tuple(own for own in stored.folders if own not in affected)
+            self._write(table, change(table.read(self.spark, *affected)), onto=stored._replace(folders=others))
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered into one folder of full-sized files."""
@@ -110,7 +124,7 @@ class Load(Release):
         self.tables[target.name] = self.stored(table)
 
     def catch_up(self, table: Table, latest: Release) -> None:
-        """Before a first write to ``table``, take over what other loads have done to it meanwhile."""
+        """Take ``table`` as other loads have left it meanwhile, in place of this load's own writes to it."""
         if table.name in latest.tables:
             self.tables[table.name] = self.base.tables[table.name] = latest.stored(table)
 
@@ -121,6 +135,7 @@ class Load(Release):
     def check_keys(self) -> None:
         """Fail on a repeated surrogate key. Keys above all stored ones are compared only with each other."""
         concurrently(self.spark, *self._key_checks)
+        self._key_checks.clear()
 
     def _insert(self, table: Table, rows: DataFrame, onto: Stored) -> Written:
         written = self._write(table, rows, onto)
@@ -135,7 +150,7 @@ class Load(Release):
             self._root.remove_if_own(folder)
             self.tables[table.name] = onto
             return Written(table.read(self.spark), 0)
-        folders = (*onto.folders, folder)
+        folders = (*onto.folders, *written.folders)
         if table.identity and onto.folders and written.least_key <= onto.last_key:
             self._key_checks.append(partial(table.check_identity, table.read(self.spark, *folders)))
         elif table.identity and written.count > 1:
@@ -181,22 +196,31 @@ class Warehouse:
             load = Load(self.release(), self._root, now or utc_now(), cleanup)
             try:
                 yield load
-                load.check_keys()
+                self.publish(load)
             except BaseException:
-                for folder in load.new_folders:
+                for folder in set(load.new_folders) - _folders(self.release()):
                     self._root.remove_if_own(folder)
                 raise
+
+    def publish(self, load: Load) -> None:
+        """Check and publish what ``load`` has written so far. The end of its block does this by itself."""
+        load.check_keys()
         self._publish(load)
+        load.base = Release(self.spark, dict(load.tables), dict(load.positions))
 
-    def reclaim(self) -> None:
-        """Free the superseded folders that this object wrote. Reads of earlier releases then fail."""
-        while self._retired:
-            self._root.remove_if_own(self._retired.pop())
+    def reclaim(self, folders: set[str] | None = None) -> None:
+        """Free these superseded ``folders``, or all, if this object wrote them. Reads of earlier releases then fail."""
+        with _PUBLISHING:
+            freed = self._retired & (self._retired if folders is None else folders)
+            self._retired -= freed
+        for folder in freed:
+            self._root.remove_if_own(folder)
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest release, for an operator to remove while no load runs."""
         used = _folders(self.release())
-        return [folder for folder in self._root.glob("*/*/load-*") if folder not in used]
+        parts = [part for part in self._root.glob(f"*/*/load-*/{PART_FOLDERS}") if parent_of(part) in used]
+        return [folder for folder in self._root.glob("*/*/load-*") + parts if folder not in used]
 
     def _publish(self, load: Load) -> None:
         with _PUBLISHING:
@@ -207,22 +231,26 @@ class Warehouse:
                 self._releases.create_text(_release_name(self._number + 1), self._to_json(tables, positions))
                 self._number += 1
                 self._release = Release(self.spark, tables, positions)
-            self._retired |= (_folders(latest) | set(load.new_folders)) - _folders(self._release)
+            load.superseded |= (_folders(latest) | set(load.new_folders)) - _folders(self._release)
+            self._retired |= load.superseded
 
     def _to_json(self, tables: dict[str, Stored], positions: dict[str, int]) -> str:
-        """Folders inside the warehouse are saved relative to it, so that it can be moved or copied."""
-        listed = {
-            name: {"folders": [folder.removeprefix(f"{self.location}/") for folder in folders], "last_key": last_key}
-            for name, (folders, last_key) in tables.items()
-        }
+        """Folders inside the warehouse are saved relative to it, so that it can be moved or copied.
+
+        Snapshots of a growing table start alike, so folders ``shared`` with the table before are only counted.
+        """
+        listed, before = {}, ()
+        for name, (folders, last_key) in sorted(tables.items()):
+            shared, before = len(commonprefix([before, folders])), folders
+            further = [folder.removeprefix(f"{self.location}/") for folder in folders[shared:]]
+            listed[name] = {"shared": shared, "folders": further, "last_key": last_key}
         return json.dumps({"tables": listed, "positions": positions}, indent=1)
 
     def _from_json(self, text: str) -> Release:
-        saved = json.loads(text)
-        tables = {
-            name: Stored(tuple(map(self._root.resolve, stored["folders"])), stored["last_key"])
-            for name, stored in saved["tables"].items()
-        }
+        saved, tables, folders = json.loads(text), {}, ()
+        for name, stored in saved["tables"].items():
+            folders = (*folders[: stored.get("shared", 0)], *map(self._root.resolve, stored["folders"]))
+            tables[name] = Stored(folders, stored["last_key"])
         return Release(self.spark, tables, saved["positions"])
 
 
@@ -231,13 +259,15 @@ def _release_name(number: int) -> str:
 
 
 def _folders(release: Release) -> set[str]:
-    return {folder for stored in release.tables.values() for folder in stored.folders}
+    """The folders that tables use, and those that hold them as partitions."""
+    used = set().union(*(stored.folders for stored in release.tables.values()))
+    return used | set(map(parent_of, used))
 
 
 def _reapply(before: dict, after: dict, latest: dict) -> dict:
     """Repeat a load's changes on the latest release, unless another load touched the same entries."""
     changed = {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
     if clashes := sorted(name for name in changed if latest.get(name) != before.get(name)):
-        raise ConcurrentLoad(f"changed by another load: {', '.join(clashes)}")
+        raise ConcurrentLoad(clashes)
     kept = {name: value for name, value in latest.items() if name not in changed}
     return kept | {name: value for name, value in after.items() if name in changed}

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from flightmart.sources.table import Table
 
+# The most folders that one write to a partitioned table makes.
+PARTITIONS = 32
+
 # The flight statuses that reports tell apart, and the valid continent codes.
 ON_TIME = "On Time"
 DELAYED = "Delayed"
@@ -52,10 +60,17 @@ DATA_COLUMNS = {
     "passenger_status": "string",
 }
 
+
+def month_partition(day: Column) -> Column:
+    """A partition for each month. They are reused in turn, so that wildly wrong dates cannot multiply folders."""
+    return F.coalesce((12 * F.year(day) + F.month(day)) % PARTITIONS, F.lit(0))
+
+
 RAW_FLIGHTS = Table(
     "raw.airline_flights",
     {**DATA_COLUMNS, "_loaded_at": "timestamp_ntz", "_source_file": "string"},
     stamped=("_loaded_at",),
+    partition=lambda: F.pmod(F.hash("_source_file"), F.lit(PARTITIONS)),
 )
 
 DIM_PASSENGERS = Table(
@@ -98,6 +113,9 @@ FACT_FLIGHTS = Table(
     stamped=("_loaded_at",),
 )
 
+# The same table, for writes after which single facts are to be deleted.
+FACTS_BY_MONTH = replace(FACT_FLIGHTS, partition=lambda: month_partition(F.col("departure_date")))
+
 MARTS = (DIM_PASSENGERS, DIM_AIRPORTS, FACT_FLIGHTS)
 
 ETL_LOG = Table(

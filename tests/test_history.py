@@ -37,6 +37,7 @@ def test_old_versions_keep_their_keys_and_a_second_run_changes_nothing(spark, wa
     with_old_keys = after.where(after.passenger_key <= before.greatest_key)
     assert_rows(with_old_keys.drop(*may_change), before.rows.drop(*may_change))
     assert after.select("passenger_key").distinct().count() == after.count() > before.count
+    assert_rows(Snapshots(warehouse, DIM_PASSENGERS).as_of(NOW, NOW + timedelta(days=2)).drop("snapshot_at"), after)
     job(warehouse, raw, NOW + timedelta(days=1))
     assert_rows(warehouse.read(DIM_PASSENGERS), after)
 

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.catalog import QUERIES
+from flightmart.operators import key_filters
+from flightmart.operators.bags import expand
 from flightmart.plans.history.point_in_time import flights_with_versions
 from flightmart.plans.marts import staging, star
+from flightmart.plans.marts.incremental import extend_marts
 from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.plans.reports.airports import tally_raw
 from flightmart.plans.security.policy import row_policy
 from flightmart.plans.security.visibility import visible_flights
-from flightmart.sources.warehouse import Release, Warehouse
-from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, RAW_FLIGHTS
-from tests.plans import final_plan
+from flightmart.sources.warehouse import Load, Release, Warehouse
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, RAW_FLIGHTS
+from tests.plans import final_plan, nodes_from, shuffled_rows, shuffles
 from tests.samples import NOW, raw_rows
 
 
@@ -58,6 +61,7 @@ def test_a_hot_passenger_is_split_when_nothing_can_be_broadcast(skewed, configur
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.shuffle.partitions": "32",
         }
     )
@@ -65,6 +69,44 @@ def test_a_hot_passenger_is_split_when_nothing_can_be_broadcast(skewed, configur
     assert "SortMergeJoin(skew=true) [passenger_id" in final_plan(joined)
 
 
+COUNTS_OF_FACTS = (
+    "airport_on_time on_time_rollup on_time_by_role entitlement_filter table_row_counts dq_flights "
+    "data_quality_checks load_reconciliation"
+).split()
+
+
+@pytest.mark.parametrize("name", COUNTS_OF_FACTS)
+def test_counting_facts_combines_flights_before_any_shuffle(spark, small_data, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for shuffle in shuffles(QUERIES[name](spark, small_data)):
+        below = (node.nodeName() for node in nodes_from(shuffle))
+        assert "Aggregate" in next(name for name in below if "Aggregate" in name or name.startswith("Scan"))
+
+
+@pytest.mark.parametrize("listed_keys", [0, 64], ids=["bloom filter", "listed keys"])
+def test_a_new_description_shuffles_little_more_than_its_own_facts(spark, warehouse, configure, monkeypatch, listed_keys):
+    numbered = raw_rows(spark, {}, {}, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    rebuild_marts(warehouse, numbered.withColumn("passenger_id", F.expr("'P' || n")).drop("n"), NOW)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(key_filters, "_MOST_LISTED_KEYS", listed_keys)
+    shuffled = []
+
+    def measured(method):
+        return lambda *arguments: shuffled.append(shuffled_rows(arguments[-1])) or method(*arguments)
+
+    monkeypatch.setattr(Load, "append", measured(Load.append))
+    monkeypatch.setattr(Load, "materialize", measured(Load.materialize))
+    with warehouse.load(NOW) as load:
+        extend_marts(load, raw_rows(spark, {"age": 31, "departure_date": None}))
+    assert load.rows_written[FACT_FLIGHTS.name] == 3
+    assert sum(shuffled) < 40
+
+
+def test_only_rows_with_very_many_copies_are_shuffled_to_be_spelled_out(spark):
+    expanded = expand(spark.range(1000).selectExpr("id", "IF(id = 0, 250L, 1L) AS _copies"), chunk_size=100)
+    assert (expanded.count(), shuffled_rows(expanded)) == (1249, 3)
+
+
 def test_the_main_report_prunes_columns_and_never_sorts_all_airports(spark, small_data):
     plan = final_plan(QUERIES["airport_on_time"](spark, small_data))
     assert sorted(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [4, 6, 6]
