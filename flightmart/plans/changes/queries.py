@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.operators.bags import change_rows, net_changes
-from flightmart.plans.changes import capture, corrections
+from flightmart.plans.changes import capture, corrections, marts
+from flightmart.plans.marts.star import star_join
 from flightmart.session import concurrently
 from flightmart.sources.datasets import read_dataset
+from flightmart.sources.scratch import materialize
 from flightmart.sources.warehouse import Warehouse
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FLIGHT_ATTRIBUTES
 
 
 def raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts and deletes that lead from the earlier raw table to the present one."""
-    return change_rows(capture.table_changes(*_both_loads(spark, data_dir)))
+    return change_rows(materialize(capture.table_changes(*_both_loads(spark, data_dir))))
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +34,25 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(capture.REPLICA)
 
 
+def marts_delta_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the changes, offered twice, into the marts of the earlier load, and return each fact."""
+    before, after = _both_loads(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    changes, _ = concurrently(
+        spark,
+        lambda: capture.store_change_set(warehouse, capture.table_changes(before, after), number=1),
+        lambda: marts.start_marts(warehouse, before),
+    )
+    earlier = warehouse.release()
+    marts.sync_marts(warehouse, changes, number=1)
+    marts.sync_marts(warehouse, changes, number=1)
+    return star_join(warehouse.release()).select(
+        *("passenger_id", "age", "airport_code", "airport_name", "departure_date", *FLIGHT_ATTRIBUTES),
+        (F.col("passenger_key") > earlier.stored(DIM_PASSENGERS).last_key).alias("new_passenger"),
+        (F.col("airport_key") > earlier.stored(DIM_AIRPORTS).last_key).alias("new_airport"),
+    )
+
+
 def on_time_delta_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the monthly on-time summary of the earlier load from the captured changes alone."""
     before, after = _both_loads(spark, data_dir)

@@ -4,8 +4,12 @@ from datetime import date
 
 import pytest
 
-from flightmart.plans.changes import capture, corrections
+from flightmart.plans.changes import capture, corrections, marts
+from flightmart.plans.marts.jobs import rebuild_marts
+from flightmart.plans.marts.star import star_join
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.warehouse import Warehouse
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, ETL_LOG, FACT_FLIGHTS, MARTS
 from tests.compare import assert_rows
 from tests.samples import NOW, raw_rows
 
@@ -32,6 +36,50 @@ def test_replica_and_summary_follow_each_change_set_once(spark, warehouse):
     assert_rows(warehouse.read(capture.MONTHLY_SUMMARY), [("NRT", date(2023, 6, 1), 3, 1, 2, -1, -2)])
 
 
+@pytest.mark.parametrize(
+    ("start", "sync", "table"),
+    [(capture.start_replica, capture.sync_replica, capture.REPLICA), (marts.start_marts, marts.sync_marts, FACT_FLIGHTS)],
+    ids=["replica", "facts"],
+)
+def test_one_delete_leaves_the_files_of_other_months_untouched(spark, warehouse, start, sync, table):
+    flights = [{"departure_date": f"{month}/{day}/2023", "pilot_name": str(month)} for month in (5, 6, 7) for day in (1, 2)]
+    start(warehouse, raw_rows(spark, *flights))
+    before = warehouse.read(table).select("*", "_metadata.file_path").collect()
+    changes = capture.table_changes(raw_rows(spark, *flights), raw_rows(spark, *flights[1:]))
+    sync(warehouse, capture.store_change_set(warehouse, changes, 1), 1)
+    after = warehouse.read(table).select("*", "_metadata.file_path")
+    assert_rows(after.where("pilot_name != '5'"), [row for row in before if row.pilot_name != "5"])
+    assert after.count() == 5
+
+
+def test_synced_marts_equal_a_rebuild_and_never_change_or_reuse_a_key(spark, warehouse):
+    older, no_flight = {"age": 31}, {"passenger_id": "P2", "arrival_airport": "KIX", "departure_date": None}
+    states = [
+        raw_rows(spark, {}, {}, {}, older, no_flight),
+        raw_rows(spark, {}, {}, LATE, {"airport_name": "Tokyo"}),
+        raw_rows(spark, older, no_flight, no_flight),
+    ]
+    marts.start_marts(warehouse, states[0])
+    rebuilt, keys_and_times = Warehouse.temporary(spark), [table.identity for table in MARTS] + ["_loaded_at", "_valid_from"]
+    for number in (1, 2):
+        before = warehouse.release()
+        changes = capture.store_change_set(warehouse, capture.table_changes(*states[number - 1 : number + 1]), number)
+        assert marts.sync_marts(warehouse, changes, number, NOW)
+        assert not marts.sync_marts(Warehouse(spark, warehouse.location), changes, number)
+
+        rebuild_marts(rebuilt, states[number])
+        assert_rows(*(star_join(own.release()).drop(*keys_and_times) for own in (warehouse, rebuilt)))
+        for table in (DIM_PASSENGERS, DIM_AIRPORTS):
+            assert_rows(*(own.read(table).drop(*keys_and_times) for own in (warehouse, rebuilt)))
+            old_keys = {row[1:7]: row[0] for row in before.read(table).collect()}
+            for row in warehouse.read(table).collect():
+                assert row[0] == old_keys[row[1:7]] if row[1:7] in old_keys else row[0] > before.stored(table).last_key
+        assert_rows(Snapshots(warehouse, FACT_FLIGHTS).read(NOW).drop("snapshot_at"), warehouse.read(FACT_FLIGHTS))
+    entries = warehouse.read(ETL_LOG).where("operation = 'MERGE' AND table_name = 'dim_passengers'")
+    assert warehouse.read(ETL_LOG).count() == 9
+    assert_rows(entries.select("rows_affected"), [(2,), (3,)])
+
+
 def test_a_change_set_may_not_be_skipped(spark, warehouse):
     capture.start_replica(warehouse, raw_rows(spark, {}))
     with pytest.raises(ValueError, match="needs change set 1"):
