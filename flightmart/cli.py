@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 
 from flightmart.catalog import QUERIES
 from flightmart.functions.times import utc_now
+from flightmart.operators.joins import union_all
 from flightmart.plans.ingest import inspection
 from flightmart.plans.ingest.jobs import add_to_raw, refresh_warehouse, replace_raw
 from flightmart.plans.marts.jobs import FactOptions, rebuild_marts
-from flightmart.plans.security.views import use_role
+from flightmart.plans.security.copies import RoleCopies
+from flightmart.plans.security.views import AuditExport, RoleSession
 from flightmart.plans.security.visibility import EXPECTED_AIRPORTS, verify_policy
 from flightmart.session import build_session
+from flightmart.sources.datasets import read_dataset
 from flightmart.sources.delimited import LAYOUTS
 from flightmart.sources.landing import read_numbered_lines
 from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming import flights
-from flightmart.streaming.raw import load_landed_files
-from flightmart.streaming.runner import read_feed
+from flightmart.streaming.raw import RAW_CHANGES, consume_changes, load_landed_files, read_arrivals
 from flightmart.tables import DIM_AIRPORTS, ETL_LOG, MARTS, RAW_FLIGHTS
 
 _TABLES = {table.name: table for table in (RAW_FLIGHTS, *MARTS, ETL_LOG)}
@@ -39,12 +41,13 @@ _STREAM_JOBS = {
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--landing": {"required": True, "help": "the folder of landed files"},
-    "--layout": {"choices": list(LAYOUTS), "default": "csv", "help": "the files' layout"},
+    "--layout": {"choices": list(LAYOUTS), "help": "the layout of all files; default: what each one's name says"},
     "--file": {"help": "load only this file of the landing folder"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock, in UTC; default: the present"},
     "--keep-passenger-status": {"action": "store_true", "help": "carry the loyalty tier into the facts"},
     "--cluster-by-date": {"action": "store_true", "help": "store each day's facts together"},
-    "--feed": {"required": True, "help": "the append-only Parquet folder that is streamed"},
+    "--audit": {"help": "the folder of exported tables behind the views access_log and active_policies"},
+    "--copies": {"required": True, "help": "the folder that holds a warehouse for each role"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: stop when caught up"},
     "--expected-total": {"type": int, "default": EXPECTED_AIRPORTS, "help": "airports that admins must see"},
     "--role": {"required": True, "help": "the role whose view of the warehouse is queried"},
@@ -59,18 +62,19 @@ _OPTIONS = {
 
 def refresh(args: Namespace) -> None:
     """Replace the raw table from the landed files, then rebuild the marts."""
-    messages = refresh_warehouse(_warehouse(args), args.landing, args.now, LAYOUTS[args.layout], _fact_options(args))
+    layout = LAYOUTS.get(args.layout)
+    messages = refresh_warehouse(_warehouse(args), args.landing, args.now, layout, _fact_options(args))
     print(*messages, sep="\n")
 
 
 def load_raw(args: Namespace) -> None:
     """Replace the raw table from the landed files."""
-    print(replace_raw(_warehouse(args), args.landing, args.now, LAYOUTS[args.layout], args.file))
+    print(replace_raw(_warehouse(args), args.landing, args.now, LAYOUTS.get(args.layout), args.file))
 
 
 def add_raw(args: Namespace) -> None:
     """Add the landed files to the raw table, replacing those that were sent before."""
-    print(add_to_raw(_warehouse(args), {LAYOUTS[args.layout]: args.landing}, args.now))
+    print(add_to_raw(_warehouse(args), args.landing, args.now, LAYOUTS.get(args.layout)))
 
 
 def load_marts(args: Namespace) -> None:
@@ -80,23 +84,30 @@ def load_marts(args: Namespace) -> None:
 
 
 def stream_landing(args: Namespace) -> None:
-    """Append each newly landed file, once, to a feed of raw rows."""
-    load_landed_files(build_session(), args.landing, args.feed, LAYOUTS[args.layout], args.every).awaitTermination()
+    """Append each newly landed file, once, to the raw table."""
+    load_landed_files(_warehouse(args), args.landing, LAYOUTS.get(args.layout), args.every).awaitTermination()
 
 
 def stream(args: Namespace) -> None:
-    """Keep warehouse tables up to date from a feed of raw rows."""
+    """Keep warehouse tables up to date from the rows that stream-landing appends."""
     warehouse = _warehouse(args)
-    raw = read_feed(warehouse.spark, args.feed, RAW_FLIGHTS.schema)
-    _STREAM_JOBS[args.job](raw, warehouse, args.every).awaitTermination()
+    _STREAM_JOBS[args.job](read_arrivals(warehouse), warehouse, args.every).awaitTermination()
+
+
+def stream_changes(args: Namespace) -> None:
+    """Deliver the raw table's inserts and deletes since the last call to its change table."""
+    print(f"Delivered consumption {consume_changes(_warehouse(args))} to {RAW_CHANGES.name}")
 
 
 def check_landing(args: Namespace) -> None:
     """Report on each landed file, and quarantine the lines that a load would skip."""
-    warehouse, layout = _warehouse(args), LAYOUTS[args.layout]
-    lines = read_numbered_lines(warehouse.spark, args.landing)
-    inspection.quarantine_rejected_lines(warehouse, lines, layout)
-    _deliver(inspection.file_report(lines, layout), args.output)
+    warehouse = _warehouse(args)
+    if args.layout:
+        lines = {LAYOUTS[args.layout]: read_numbered_lines(warehouse.spark, args.landing)}
+    else:
+        lines = {layout: read_numbered_lines(warehouse.spark, args.landing, layout) for layout in LAYOUTS.values()}
+    inspection.quarantine_rejected_lines(warehouse, lines)
+    _deliver(union_all(inspection.file_report(own, layout) for layout, own in lines.items()), args.output)
 
 
 def verify_rls(args: Namespace) -> int:
@@ -108,9 +119,15 @@ def verify_rls(args: Namespace) -> int:
 
 def sql(args: Namespace) -> None:
     """Run a SQL query on the warehouse as one role sees it."""
+    audit = AuditExport(args.audit, now=args.now) if args.audit else None
+    _deliver(RoleSession(_warehouse(args), args.role, audit).sql(args.statement), args.output)
+
+
+def copy_for_roles(args: Namespace) -> None:
+    """Give each role of the exported entitlements a warehouse with only its part of the marts."""
     warehouse = _warehouse(args)
-    use_role(warehouse, args.role)
-    _deliver(warehouse.spark.sql(args.statement), args.output)
+    entitlements = read_dataset(warehouse.spark, args.data, "entitlements")
+    RoleCopies(warehouse.spark, args.copies).publish(warehouse.release(), entitlements)
 
 
 def expire(args: Namespace) -> None:
@@ -149,11 +166,13 @@ _COMMANDS: dict[Callable[[Namespace], int | None], tuple[str, ...]] = {
     load_raw: ("--warehouse", "--landing", "--layout", "--file", "--now"),
     add_raw: ("--warehouse", "--landing", "--layout", "--now"),
     load_marts: ("--warehouse", "--now", "--keep-passenger-status", "--cluster-by-date"),
-    stream_landing: ("--landing", "--layout", "--feed", "--every"),
-    stream: ("job", "--warehouse", "--feed", "--every"),
+    stream_landing: ("--warehouse", "--landing", "--layout", "--every"),
+    stream: ("job", "--warehouse", "--every"),
+    stream_changes: ("--warehouse",),
     check_landing: ("--warehouse", "--landing", "--layout", "--output"),
     verify_rls: ("--warehouse", "--expected-total"),
-    sql: ("--warehouse", "--role", "--output", "statement"),
+    sql: ("--warehouse", "--role", "--audit", "--now", "--output", "statement"),
+    copy_for_roles: ("--warehouse", "--data", "--copies"),
     expire: ("--warehouse", "--now"),
     compact: ("--warehouse", "table"),
     unused: ("--warehouse",),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import try_whole_number
+from flightmart.operators.joins import union_all
 from flightmart.sources.delimited import NULL_TOKENS, Layout, reject_reason, split_fields, unquote
 from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
@@ -21,10 +24,11 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return _judged(lines, layout).where("reason IS NOT NULL").select(*REJECTED_LINES.columns)
 
 
-def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the quarantine table by the ``rejected_lines``, and return it."""
+def quarantine_rejected_lines(warehouse: Warehouse, lines: Mapping[Layout, DataFrame]) -> DataFrame:
+    """Replace the quarantine table by the ``rejected_lines`` of each layout, and return it."""
+    rejected = union_all(rejected_lines(own, layout) for layout, own in lines.items())
     with warehouse.load() as load:
-        return load.replace(REJECTED_LINES, rejected_lines(lines, layout)).rows
+        return load.replace(REJECTED_LINES, rejected).rows
 
 
 def ragged_lines(lines: DataFrame, layout: Layout) -> DataFrame:

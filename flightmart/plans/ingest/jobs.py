@@ -1,15 +1,17 @@
-"""Loading landed files into the raw table, and the refresh that carries them on into the marts."""
+"""Loading landed files into the raw table, and the refresh that carries them on into the marts.
+
+Unless a ``layout`` is given, each file's name tells its own. A file whose name tells none, or is
+one that Spark would overlook, fails the load and leaves the raw table as it was.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
-from flightmart.operators.joins import union_all
 from flightmart.plans.audit.load_log import Job, RunClock, logged_load
 from flightmart.plans.marts.jobs import FactOptions, rebuild_marts
-from flightmart.sources.delimited import CSV, Layout, parse_lines
-from flightmart.sources.landing import delivery_names, read_lines
+from flightmart.sources.delimited import Layout
+from flightmart.sources.landing import delivery_names, read_records
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import RAW_FLIGHTS
 
@@ -20,7 +22,7 @@ def replace_raw(
     warehouse: Warehouse,
     landing: str,
     now: datetime | None = None,
-    layout: Layout = CSV,
+    layout: Layout | None = None,
     file_name: str | None = None,
 ) -> str:
     """Replace the raw table by a landing folder, or one file in it; log it and return a status line.
@@ -28,22 +30,18 @@ def replace_raw(
     Files are loaded whether or not they were loaded before. Lines that cannot be read are skipped.
     """
     with logged_load(warehouse, LOAD_RAW, now) as load:
-        written = load.replace(RAW_FLIGHTS, parse_lines(read_lines(load.spark, landing, file_name), layout))
+        written = load.replace(RAW_FLIGHTS, read_records(load.spark, landing, layout, file_name))
     return _status_line(written.count)
 
 
-def add_to_raw(warehouse: Warehouse, landings: Mapping[Layout, str], now: datetime | None = None) -> str:
-    """Add the files of each layout's landing folder to the raw table; log it and return a status line.
+def add_to_raw(warehouse: Warehouse, landing: str, now: datetime | None = None, layout: Layout | None = None) -> str:
+    """Add the files of a landing folder to the raw table; log it and return a status line.
 
     A file that was loaded before loses its old rows, even if it has no records now. Only the
-    earlier loads that hold such a file are rewritten. Running this again changes nothing.
+    partitions that hold such a file are rewritten. Running this again changes nothing.
     """
-    spark = warehouse.spark
     with logged_load(warehouse, LOAD_RAW, now) as load:
-        records = union_all(
-            RAW_FLIGHTS.conform(parse_lines(read_lines(spark, folder), layout), load.now)
-            for layout, folder in landings.items()
-        )
+        records = read_records(load.spark, landing, layout)
         load.delete(RAW_FLIGHTS, matching=delivery_names(records).toDF("_source_file"))
         written = load.append(RAW_FLIGHTS, records)
     return _status_line(written.count)
@@ -53,7 +51,7 @@ def refresh_warehouse(
     warehouse: Warehouse,
     landing: str,
     now: datetime | None = None,
-    layout: Layout = CSV,
+    layout: Layout | None = None,
     options: FactOptions = FactOptions(),
 ) -> list[str]:
     """Replace the raw table from ``landing``, rebuild the marts from it, and return both status lines.

@@ -18,7 +18,7 @@ from flightmart.plans.ingest.jobs import add_to_raw, refresh_warehouse, replace_
 from flightmart.plans.reports import airports
 from flightmart.sources.datasets import EXPORTED_AT, dataset_path, read_dataset
 from flightmart.sources.delimited import CSV, TSV, Layout
-from flightmart.sources.landing import restore_files
+from flightmart.sources.landing import layout_folder, restore_files
 from flightmart.sources.scratch import scratch_folder
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tables import DIM_AIRPORTS, ETL_LOG, FACT_FLIGHTS, RAW_FLIGHTS
@@ -39,8 +39,8 @@ def reload_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
         load.attach(RAW_FLIGHTS, dataset_path(data_dir, "raw_flights"))
-    with _landed(spark, data_dir, CSV) as comma_files, _landed(spark, data_dir, TSV) as tab_files:
-        add_to_raw(warehouse, {CSV: comma_files, TSV: tab_files}, EXPORTED_AT)
+    with _landed(spark, data_dir, CSV, TSV) as landing:
+        add_to_raw(warehouse, landing, EXPORTED_AT)
     return warehouse.read(RAW_FLIGHTS)
 
 
@@ -51,7 +51,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         load.replace(ETL_LOG, read_dataset(spark, data_dir, "etl_log"))
         last_id = load.stored(ETL_LOG).last_key
     with _landed(spark, data_dir, CSV) as landing:
-        refresh_warehouse(warehouse, landing, EXPORTED_AT)
+        refresh_warehouse(warehouse, landing, EXPORTED_AT, CSV)
     added = warehouse.read(ETL_LOG).where(F.col("log_id") > last_id)
     return added.select("log_id", "job_name", "layer", "table_name", "operation", "rows_affected", "status")
 
@@ -60,14 +60,14 @@ def files_to_on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the comma files through raw layer and marts to the report on the ten busiest airports."""
     warehouse = Warehouse.temporary(spark)
     with _landed(spark, data_dir, CSV) as landing:
-        refresh_warehouse(warehouse, landing, EXPORTED_AT)
+        refresh_warehouse(warehouse, landing, EXPORTED_AT, CSV)
     marts = warehouse.release()
     return airports.busiest_airports(airports.tally_marts(marts.read(FACT_FLIGHTS), marts.read(DIM_AIRPORTS)))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines of the comma files that a load skips, with their place and the reason."""
-    return inspection.quarantine_rejected_lines(Warehouse.temporary(spark), _lines(spark, data_dir, CSV), CSV)
+    return inspection.quarantine_rejected_lines(Warehouse.temporary(spark), {CSV: _lines(spark, data_dir, CSV)})
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,10 @@ def _lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 
 @contextmanager
-def _landed(spark: SparkSession, data_dir: str, layout: Layout) -> Iterator[str]:
+def _landed(spark: SparkSession, data_dir: str, *layouts: Layout) -> Iterator[str]:
     with scratch_folder(spark, "landing") as landing:
-        restore_files(_lines(spark, data_dir, layout), landing)
+        for layout in layouts:
+            restore_files(_lines(spark, data_dir, layout), layout_folder(landing, layout))
         yield landing
 
 

@@ -5,18 +5,67 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightmart.operators.joins import union_all
 from flightmart.plans.audit.access import recent_queries
 from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.plans.marts.queries import stg_airports
 from flightmart.plans.reports.airports import tally_raw
 from flightmart.plans.security import coverage, policy, views, visibility
+from flightmart.plans.security.copies import RoleCopies
 from flightmart.sources.datasets import DATABASE, EXPORTED_AT, read_dataset
+from flightmart.sources.scratch import scratch_path
 from flightmart.sources.warehouse import Warehouse
 
 _TEAMS_AND_ADMIN = (*policy.CONTINENT_OF_ROLE, "ACCOUNTADMIN")
 _EVERY_ROLE = (*policy.CONTINENT_OF_ROLE, *policy.ADMIN_ROLES, "PUBLIC")
 
+# What every role runs in ``role_scoped_sql``. The statements filter nothing themselves.
+MART_TOTALS = {
+    "airports": "SELECT continent_name, count(*) FROM dim_airports GROUP BY continent_name",
+    "flights": "SELECT flight_status, count(*) FROM fact_flights GROUP BY flight_status",
+    "passengers": (
+        "SELECT nationality, count(DISTINCT passenger_id) FROM dim_passengers "
+        "JOIN (SELECT DISTINCT passenger_key FROM fact_flights) USING (passenger_key) GROUP BY nationality"
+    ),
+}
+
+# Both views are summed per table first, so a much-read table is one row in the join.
+POLICY_READS = """
+WITH bound AS (
+    SELECT policy_name, upper(table_name) AS table_name, count(*) AS bindings FROM active_policies GROUP BY 1, 2
+), used AS (
+    SELECT
+        table_name,
+        sum(queries) AS queries,
+        count(DISTINCT user_name) AS users,
+        count(DISTINCT role_name) AS roles,
+        max(last_read_at) AS last_read_at
+    FROM (
+        -- Rows with one query_id are copies, so no query falls into two of these groups.
+        SELECT
+            upper(table_name) AS table_name,
+            user_name,
+            upper(role_name) AS role_name,
+            count(DISTINCT query_id) AS queries,
+            max(start_time) AS last_read_at
+        FROM access_log
+        GROUP BY 1, 2, 3
+    )
+    GROUP BY table_name
+)
+SELECT
+    policy_name,
+    table_name,
+    bindings,
+    coalesce(queries, 0) AS queries,
+    coalesce(users, 0) AS users,
+    coalesce(roles, 0) AS roles,
+    last_read_at
+FROM bound LEFT JOIN used USING (table_name)
+"""
+
 
 def row_policy_airports(spark: SparkSession, data_dir: str, roles: Sequence[str] = _EVERY_ROLE) -> DataFrame:
     """The airports that each role sees under the row policy."""
@@ -49,6 +98,37 @@ def visible_row_counts(spark: SparkSession, data_dir: str, roles: Sequence[str]
     return views.visible_row_counts(warehouse, roles)
 
 
+def role_scoped_sql(spark: SparkSession, data_dir: str, roles: Sequence[str] = _EVERY_ROLE) -> DataFrame:
+    """Run the same SQL as every role, on the marts of the earlier load and again after a rebuild."""
+    warehouse = Warehouse.temporary(spark)
+    sessions = [views.RoleSession(warehouse, role) for role in roles]
+    results = []
+    for load_no, dataset in enumerate(("raw_flights_prior", "raw_flights"), start=1):
+        rebuild_marts(warehouse, read_dataset(spark, data_dir, dataset), EXPORTED_AT)
+        results += [
+            session.sql(statement)
+            .select(F.lit(load_no), F.lit(session.role.upper()), F.lit(name), "*")
+            .toDF("load_no", "role_name", "statement_name", "group_value", "total")
+            for session in sessions
+            for name, statement in MART_TOTALS.items()
+        ]
+    return union_all(results)
+
+
+def audit_views_sql(spark: SparkSession, data_dir: str, role: str = "ACCOUNTADMIN") -> DataFrame:
+    """How much the tables of each row access policy are read, by one SQL statement on the audit views."""
+    audit = views.AuditExport(data_dir, DATABASE, EXPORTED_AT)
+    return views.RoleSession(Warehouse.temporary(spark), role, audit).sql(POLICY_READS)
+
+
+def publish_role_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each entitled role its own copy of the marts, and report on the passengers in every copy."""
+    warehouse, copies = Warehouse.temporary(spark), RoleCopies(spark, scratch_path(spark, "role-copies"))
+    rebuild_marts(warehouse, read_dataset(spark, data_dir, "raw_flights"), EXPORTED_AT)
+    copies.publish(warehouse.release(), read_dataset(spark, data_dir, "entitlements"))
+    return copies.passenger_exposure()
+
+
 def verify_rls(spark: SparkSession, data_dir: str, expected_total: int = visibility.EXPECTED_AIRPORTS) -> DataFrame:
     """Check that the row policy shows each role what it should, and give the verdict as a message."""
     return visibility.verify_policy(stg_airports(spark, data_dir), expected_total)

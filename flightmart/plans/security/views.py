@@ -2,61 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.functions.times import utc_now
 from flightmart.operators.joins import union_all
+from flightmart.plans.audit.access import recent_queries
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.star import row_counts
 from flightmart.plans.quality.checks import mart_checks
 from flightmart.plans.reports.airports import busiest_airports, tally_marts
+from flightmart.plans.security.coverage import active_policies
 from flightmart.plans.security.policy import is_admin, row_policy, secure_facts
+from flightmart.sources.datasets import DATABASE, SCHEMAS, read_dataset
+from flightmart.sources.table import literal_rows
 from flightmart.sources.warehouse import Release, Warehouse
 from flightmart.tables import ETL_LOG, MARTS, RAW_FLIGHTS
 
+# Temporary views belong to the whole Spark session, so one statement at a time may bind them.
+_BINDING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class AuditExport:
+    """A data folder with the query log and the policies, the ``database`` of interest, and the clock."""
+
+    folder: str
+    database: str = DATABASE
+    now: datetime | None = None
+
+
+@dataclass
+class RoleSession:
+    """Runs SQL on a warehouse as ``role``, which may be changed between statements."""
+
+    warehouse: Warehouse
+    role: str
+    audit: AuditExport | None = None
+
+    def sql(self, statement: str) -> DataFrame:
+        """The result of a reading ``statement`` on the ``views_for`` the role; any other kind is a parse error.
+
+        The views are bound for this statement alone. It sees the latest release, and leaves
+        nothing behind that a later role could use. ``current_role()`` gives the role in upper case.
+        """
+        spark, views = self.warehouse.spark, _view_builders(self.warehouse.release(), self.role, self.audit)
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
+        with _BINDING:
+            try:
+                _define_current_role(spark, self.role)
+                for name in views.keys() & set(re.findall(r"\w+", statement.lower())):
+                    views[name]().createOrReplaceTempView(name)
+                return spark.sql(statement)
+            finally:
+                for name in views:
+                    spark.catalog.dropTempView(name)
+
 
 def marts_for(release: Release, role: str) -> dict[str, DataFrame]:
     """The marts under the row policy: a role's airports, their facts, and those facts' passengers."""
     passengers, airports, facts = map(release.read, MARTS)
     if not is_admin(role):
         airports, facts = row_policy(airports, role), secure_facts(facts, airports, role)
-        passengers = passengers.join(facts.select("passenger_key").distinct(), "passenger_key", "left_semi")
+        passengers = passengers_of(facts, passengers)
     return {"dim_passengers": passengers, "dim_airports": airports, "fact_flights": facts}
 
 
-def views_for(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
-    """The tables and standard reports of the latest release, by name, under the row policy.
-
-    The raw layer, staging and the load log are empty for all but administrators.
-    """
-    release = warehouse.release()
-    marts = marts_for(release, role)
-    airports, facts = marts["dim_airports"], marts["fact_flights"]
-    raw, log = (release.read(table).where(F.lit(is_admin(role))) for table in (RAW_FLIGHTS, ETL_LOG))
-    return {
-        "airline_flights": raw,
-        "stg_passengers": staging.stg_passengers(raw),
-        "stg_airports": staging.stg_airports(raw),
-        "stg_flights": staging.stg_flights(raw),
-        **marts,
-        "etl_log": log,
-        "table_row_counts": row_counts({**marts, "raw_airline_flights": raw}),
-        "airport_on_time": busiest_airports(tally_marts(facts, airports)),
-        "data_quality_checks": mart_checks(airports, facts),
-    }
+def passengers_of(facts: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The rows of the passenger dimension that ``facts`` point to."""
+    return passengers.join(facts.select("passenger_key").distinct(), "passenger_key", "left_semi")
 
 
-def use_role(warehouse: Warehouse, role: str) -> None:
-    """Register ``views_for`` the role as the session's temporary views, replacing an earlier role's.
+def views_for(warehouse: Warehouse, role: str, audit: AuditExport | None = None) -> dict[str, DataFrame]:
+    """The tables and standard reports of the latest release, by name, under the row policy.
 
-    In SQL, ``current_role()`` then gives the role's name in upper case.
+    The raw layer, staging, the load log and the two views of the ``audit`` export are empty for
+    all but administrators.
     """
-    literal = role.upper().replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION current_role() RETURNS STRING RETURN '{literal}'")
-    for name, view in views_for(warehouse, role).items():
-        view.createOrReplaceTempView(name)
+    return {name: build() for name, build in _view_builders(warehouse.release(), role, audit).items()}
 
 
 def visible_row_counts(warehouse: Warehouse, roles: Sequence[str]) -> DataFrame:
@@ -65,3 +95,41 @@ def visible_row_counts(warehouse: Warehouse, roles: Sequence[str]) -> DataFrame:
     return union_all(
         row_counts(marts_for(release, role)).select(F.lit(role.upper()).alias("role_name"), "*") for role in roles
     )
+
+
+def _view_builders(release: Release, role: str, audit: AuditExport | None) -> dict[str, Callable[[], DataFrame]]:
+    spark, admitted = release.spark, F.lit(is_admin(role))
+    database, now = (audit.database, audit.now) if audit else (DATABASE, None)
+    marts = cache(lambda: marts_for(release, role))
+
+    def raw() -> DataFrame:
+        return release.read(RAW_FLIGHTS).where(admitted)
+
+    def exported(name: str) -> DataFrame:
+        rows = read_dataset(spark, audit.folder, name) if audit else literal_rows(spark, [], SCHEMAS[name])
+        return rows.where(admitted)
+
+    def access_log() -> DataFrame:
+        recent = recent_queries(exported("query_history"), database, now or utc_now(), days=30)
+        return recent.drop("execution_status").orderBy(F.desc("start_time"), "query_id")
+
+    return {
+        "airline_flights": raw,
+        "stg_passengers": lambda: staging.stg_passengers(raw()),
+        "stg_airports": lambda: staging.stg_airports(raw()),
+        "stg_flights": lambda: staging.stg_flights(raw()),
+        "dim_passengers": lambda: marts()["dim_passengers"],
+        "dim_airports": lambda: marts()["dim_airports"],
+        "fact_flights": lambda: marts()["fact_flights"],
+        "etl_log": lambda: release.read(ETL_LOG).where(admitted),
+        "table_row_counts": lambda: row_counts({**marts(), "raw_airline_flights": raw()}),
+        "airport_on_time": lambda: busiest_airports(tally_marts(marts()["fact_flights"], marts()["dim_airports"])),
+        "data_quality_checks": lambda: mart_checks(marts()["dim_airports"], marts()["fact_flights"]),
+        "access_log": access_log,
+        "active_policies": lambda: active_policies(exported("access_policies"), exported("policy_bindings"), database),
+    }
+
+
+def _define_current_role(spark: SparkSession, role: str) -> None:
+    literal = role.upper().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION current_role() RETURNS STRING RETURN '{literal}'")

@@ -83,9 +83,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Fields bind by position: missing ones are null and extra ones are dropped.
     """
     line = F.col("line_text")
+    is_dressed = line.contains('"') | line.contains(f" {layout.delimiter}") | line.contains(f"{layout.delimiter} ")
     # Unquoting the array, not each column, keeps the generated code small enough for the JIT compiler.
-    split = lines.where(reject_reason(line, layout).isNull()).select(
-        F.transform(split_fields(line, layout), unquote).alias("fields"), "source_file"
+    # It is interpreted, though, so lines whose fields have neither quotes nor spaces around them skip it.
+    fields = F.when(is_dressed, F.transform(split_fields(line, layout), unquote)).otherwise(
+        F.split(F.trim(line), layout.separator_pattern)
     )
+    split = lines.where(reject_reason(line, layout).isNull()).select(fields.alias("fields"), "source_file")
     texts = [f"get(fields, {position}) AS {name}" for position, name in enumerate(layout.fields)]
     return typed_records(split.selectExpr(*texts, "source_file AS _source_file"), layout, "_source_file")

@@ -2,10 +2,12 @@
 
 A delivery is either a plain file or, if it was written in parallel, a folder
 ``source_file=<URL-encoded name>`` of parts. Every file and part starts with one header line.
+A delivery's layout is that of a folder ``layout=<name>`` above it, or else its extension.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,31 +17,71 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.ordered import row_numbers
 from flightmart.session import shuffle_width
-from flightmart.sources.delimited import Layout, typed_records
-from flightmart.sources.files import STREAM_OPTIONS, literal_path
+from flightmart.sources.delimited import CSV, LAYOUTS, TSV, Layout, parse_lines, typed_records
+from flightmart.sources.files import DRAFT, STREAM_OPTIONS, Folder, literal_path
 from flightmart.sources.scratch import materialize
 from flightmart.sources.table import literal_rows
 
 _PARTS_FOLDER = "source_file="
+_LAYOUT_FOLDER = "layout="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# The names that Spark's readers pass over, and those among them that only mark a write or hold an unfinished one.
+_OVERLOOKED = re.compile(r"/(?:\.[^/]*|_[^/=]*)\Z")
+_NO_DELIVERY = re.compile(
+    rf"/(?:_SUCCESS|_temporary|\.[^/]*\.crc|\.spark-staging-[0-9a-f-]+|{DRAFT}-[0-9a-f]{{32}})(?:/|\Z)"
+)
 
-def read_lines(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
-    """(``source_file``, ``line_text``) of all lines but headers, of a folder or one file in it."""
-    path = f"{folder}/{file_name}" if file_name else folder
-    return _without_headers(spark.read.options(**_TEXT_OPTIONS).text(literal_path(path)))
+
+class HiddenDeliveries(ValueError):
+    """Spark would skip these deliveries without a word. They load once they are renamed."""
+
+
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Fail if a delivery under ``path``, or the file ``path`` itself, has a name that Spark overlooks."""
+    folder = Folder(spark, path)
+    hidden = [
+        found
+        for found in folder.glob_at_any_depth("[_.]*") + [folder.path] * folder.is_file()
+        if _OVERLOOKED.search(found) and not _NO_DELIVERY.search(found.removeprefix(folder.path))
+    ]
+    if hidden:
+        raise HiddenDeliveries(f"cannot read names that start with '_' or '.': {', '.join(hidden)}")
+
+
+def layout_folder(landing: str, layout: Layout) -> str:
+    """Where files of ``layout`` land whose names do not tell it."""
+    return f"{landing}/{_LAYOUT_FOLDER}{layout.name}"
+
+
+def read_records(
+    spark: SparkSession, folder: str, layout: Layout | None = None, file_name: str | None = None
+) -> DataFrame:
+    """The records, with their ``_source_file``, of a folder or of one file in it.
+
+    Unless ``layout`` is given for all, each file is read in its own, and one without any is an error.
+    """
+    return _records(_read_text(spark, folder, file_name), layout)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_lines`` as a stream of the files that are new in ``folder``."""
+def stream_records(spark: SparkSession, folder: str, layout: Layout | None = None) -> DataFrame:
+    """``read_records`` as a stream of the files that are new in ``folder``."""
+    require_visible(spark, folder)
     reader = spark.readStream.schema("value string").options(**(_TEXT_OPTIONS | STREAM_OPTIONS))
-    return _without_headers(reader.text(literal_path(folder)))
+    return _records(reader.text(literal_path(folder)), layout)
+
+
+def read_lines(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """(``source_file``, ``line_text``) of all lines but headers, of a folder or one file in it."""
+    return _without_headers(_read_text(spark, folder, file_name))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(``source_file``, ``line_no``, ``line_text``) of all lines; each file or part counts from 1."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(literal_path(folder))
+def read_numbered_lines(spark: SparkSession, folder: str, only: Layout | None = None) -> DataFrame:
+    """(``source_file``, ``line_no``, ``line_text``) of all files, or ``only`` one layout's; each counts from 1."""
+    text = _read_text(spark, folder)
+    if only:
+        text = text.where(_layout_name() == only.name)
     scanned = text.select(
         _delivery_name().alias("source_file"),
         _line_text().alias("line_text"),
@@ -66,6 +108,7 @@ def read_multiline_records(spark: SparkSession, folder: str, layout: Layout) ->
     A record's start cannot be found from the middle of such a file, so each file is read by one
     task. Prefer ``read_lines``, which splits large files, where records are single lines.
     """
+    require_visible(spark, folder)
     texts = spark.read.schema(", ".join(f"{name} string" for name in layout.fields)).csv(
         literal_path(folder),
         sep=layout.delimiter,
@@ -111,6 +154,33 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000)
     )
 
 
+def _read_text(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    path = f"{folder}/{file_name}" if file_name else folder
+    text = spark.read.options(**_TEXT_OPTIONS).text(literal_path(path))
+    require_visible(spark, path)
+    return text
+
+
+def _records(text: DataFrame, layout: Layout | None) -> DataFrame:
+    if layout:
+        return parse_lines(_without_headers(text), layout)
+    # Spark applies a condition on the path to its list of files, so each file is still read once.
+    commas, tabs = (_records(text.where(_layout_name() == own.name), own) for own in (CSV, TSV))
+    return commas.unionByName(tabs, allowMissingColumns=True)
+
+
+def _layout_name() -> Column:
+    path, name = F.col("_metadata.file_path"), _delivery_name()
+    extension = F.regexp_extract(F.lower(name), r"\.([a-z]+?)(?:\.(?:gz|bz2|zst))?\z", 1)
+    return F.coalesce(
+        *(F.when(path.contains(f"/{_LAYOUT_FOLDER}{known}/"), known) for known in LAYOUTS),
+        # The usual case, which needs no decoding.
+        *(F.when(path.endswith(f".{known}"), known) for known in LAYOUTS),
+        F.when(extension.isin(*LAYOUTS), extension),
+        F.raise_error(F.concat(F.lit("cannot tell the layout of "), name)),
+    )
+
+
 def _line_text() -> Column:
     """A line without the carriage return of a CRLF line break; any other one is data."""
     value = F.col("value")
@@ -118,16 +188,20 @@ def _line_text() -> Column:
 
 
 def _delivery_name(path: str = "_metadata.file_path") -> Column:
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def decoded(text: Column, times: int) -> Column:
+        # This runs for every line, and most names have no escape but that of a space.
+        spaced = F.replace(text, F.lit("%20"), F.lit(" "))
+        for _ in range(times):
+            text = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(spaced.contains("%"), text).otherwise(spaced)
 
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # A folder of parts has its name escaped three times: as a URI, as a partition value, and by the sender.
-    parts_name = decoded(decoded(decoded(F.substr(parent, F.lit(len(_PARTS_FOLDER) + 1)))))
+    parts_name = decoded(F.substr(parent, F.lit(len(_PARTS_FOLDER) + 1)), times=3)
     return (
         F.when(parent == _PARTS_FOLDER + _UNNAMED, "")
         .when(parent.startswith(_PARTS_FOLDER), parts_name)
-        .otherwise(decoded(F.substring_index(path, "/", -1)))
+        .otherwise(decoded(F.substring_index(path, "/", -1), times=1))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.times import timestamp
 from flightmart.session import concurrently
-from flightmart.sources.files import Folder
+from flightmart.sources.files import DRAFT, Folder
 from flightmart.sources.scratch import scratch_folder
 from flightmart.streaming.runner import read_feed
 
@@ -42,8 +42,8 @@ def growing_folder(deliveries: Sequence[DataFrame], write: Callable[[DataFrame,
     spark = deliveries[0].sparkSession
     with scratch_folder(spark, "inbox") as path:
         inbox = Folder(spark, path)
-        # Streams overlook names that start with an underscore, so all deliveries can be written at once.
-        drafts = [inbox.new_child("_draft") for _ in deliveries]
+        # Streams overlook drafts, so all deliveries can be written at once.
+        drafts = [inbox.new_child(DRAFT) for _ in deliveries]
         concurrently(spark, *(partial(write, rows, draft) for rows, draft in zip(deliveries, drafts)))
         for number, draft in enumerate(drafts, start=1):
             inbox.rename_own(draft, f"delivery-{number}")

@@ -18,7 +18,7 @@ from flightmart.sources.datasets import DATABASE, read_dataset
 from flightmart.sources.delimited import CSV
 from flightmart.sources.landing import restore_files
 from flightmart.sources.scratch import materialize, scratch_path
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming import access, flights, raw
 from flightmart.streaming.backfill import backfill, growing_feed, growing_folder, instalments
 from flightmart.tables import DATA_COLUMNS, FLIGHT_ATTRIBUTES, PASSENGER_COLUMNS, RAW_FLIGHTS
@@ -31,24 +31,34 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_dataset(spark, data_dir, "csv_lines")
     files = materialize(lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
     deliveries = [lines.join(part, "source_file", "left_semi") for part in instalments(files, "landed_at")]
-    feed = scratch_path(spark, "feed")
+    warehouse = Warehouse.temporary(spark)
     for landing in growing_folder(deliveries, restore_files):
-        raw.load_landed_files(spark, landing, feed).awaitTermination()
-    return RAW_FLIGHTS.read(spark, feed).select(*CSV.fields, "_source_file")
+        raw.load_landed_files(warehouse, landing, CSV).awaitTermination()
+    return warehouse.read(RAW_FLIGHTS).select(*CSV.fields, "_source_file")
 
 
 def stream_raw_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the raw table's inserts after the loads of 2023, after the later ones, and once more."""
-    rows = read_dataset(spark, data_dir, "raw_flights")
-    is_earlier = F.col("_loaded_at") < F.expr("TIMESTAMP_NTZ '2024-01-01'")
     warehouse = Warehouse.temporary(spark)
-    feed = growing_feed([rows.where(is_earlier), rows.where(~is_earlier)])
+    feed = growing_feed(_split_at_new_year(read_dataset(spark, data_dir, "raw_flights")))
     for stream, consumptions in zip(feed, (1, 2), strict=True):
         for _ in range(consumptions):
             raw.consume_inserts(stream, warehouse)
     return warehouse.read(raw.RAW_INSERTS)
 
 
+def stream_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the raw table's inserts and deletes after each of two reloads, an append and a last reload."""
+    prior, present = read_dataset(spark, data_dir, "raw_flights_prior"), read_dataset(spark, data_dir, "raw_flights")
+    earlier, later = _split_at_new_year(present)
+    warehouse = Warehouse.temporary(spark)
+    for write, rows in ((Load.replace, prior), (Load.replace, earlier), (Load.append, later), (Load.replace, present)):
+        with warehouse.load() as load:
+            write(load, RAW_FLIGHTS, rows)
+        raw.consume_changes(warehouse)
+    return warehouse.read(raw.RAW_CHANGES)
+
+
 def stream_incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow empty marts from arriving raw rows, and return each fact with its dimension rows."""
     warehouse = _run(flights.maintain_marts, _raw_instalments(spark, data_dir, list(DATA_COLUMNS)))
@@ -100,6 +110,11 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.FAILURE_BURSTS.read(_run(access.alert_on_failure_bursts, _log_instalments(spark, data_dir, [])))
 
 
+def _split_at_new_year(rows: DataFrame) -> list[DataFrame]:
+    is_earlier = F.col("_loaded_at") < F.expr("TIMESTAMP_NTZ '2024-01-01'")
+    return [rows.where(is_earlier), rows.where(~is_earlier)]
+
+
 def _raw_instalments(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> list[DataFrame]:
     parts = instalments(read_dataset(spark, data_dir, "raw_flights"), "_loaded_at")
     return [part.select(*columns) for part in parts]

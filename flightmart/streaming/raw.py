@@ -1,31 +1,60 @@
-"""The raw layer as a stream: files flow into an append-only feed, and consumers take what is new."""
+"""The raw table as a stream: landed files flow into it, and consumers take its arrivals or its changes.
+
+Both are *feeds*: folders inside the warehouse in which one numbered Parquet folder after another
+appears whole. The arrivals are the raw table's own files, so nothing is stored twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightmart.functions.times import utc_now
-from flightmart.sources.delimited import CSV, Layout, parse_lines
-from flightmart.sources.landing import stream_lines
+from flightmart.operators.bags import change_rows
+from flightmart.plans.audit.load_log import Job, RunClock, publish_with_entries
+from flightmart.plans.changes.capture import CHANGE_SETS, table_changes
+from flightmart.sources.delimited import Layout
+from flightmart.sources.files import Folder
+from flightmart.sources.landing import require_visible, stream_records
 from flightmart.sources.table import Table
-from flightmart.sources.warehouse import Warehouse
-from flightmart.streaming.runner import start_into_folder, start_into_warehouse
-from flightmart.tables import RAW_FLIGHTS
+from flightmart.sources.warehouse import Load, Warehouse
+from flightmart.streaming.runner import read_feed, start_into_warehouse
+from flightmart.tables import DATA_COLUMNS, RAW_FLIGHTS
+
+STREAM_RAW = Job("stream_raw", "COPY_INTO", (RAW_FLIGHTS,))
+
+_DELIVERY = {"consumption_no": "int", "_action": "string"}
+RAW_INSERTS = Table("raw.airline_flights_inserts", {**_DELIVERY, **RAW_FLIGHTS.columns})
+RAW_CHANGES = Table("raw.airline_flights_changes", {**_DELIVERY, **DATA_COLUMNS})
 
-RAW_INSERTS = Table(
-    "raw.airline_flights_inserts", {"consumption_no": "int", "_action": "string", **RAW_FLIGHTS.columns}
-)
+# The raw table at the latest capture and, until that one's change set is written, at the capture before.
+_CAPTURED = replace(RAW_FLIGHTS, name="raw.airline_flights_captured")
+_CAPTURED_BEFORE = replace(RAW_FLIGHTS, name="raw.airline_flights_captured_before")
 
 
 def load_landed_files(
-    spark: SparkSession, landing: str, feed: str, layout: Layout = CSV, every: str | None = None
+    warehouse: Warehouse, landing: str, layout: Layout | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append each file that lands, once, to ``feed``: a raw table that the other jobs can stream from."""
-    records = RAW_FLIGHTS.conform(parse_lines(stream_lines(spark, landing), layout), utc_now())
-    batch_time = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return start_into_folder(records.withColumn("_loaded_at", batch_time), feed, every)
+    """Append each file that lands, once, to the raw table, and log every batch."""
+    name = "landed_files"
+
+    def append(load: Load, records: DataFrame) -> None:
+        clock = RunClock(load.now)
+        require_visible(load.spark, landing)
+        rows = RAW_FLIGHTS.conform(records, load.now)
+        folder = _feed(warehouse, "arrivals").create_once(str(load.positions[name]), rows.write.parquet)
+        load.attach(RAW_FLIGHTS, folder)
+        load.rows_written[RAW_FLIGHTS.name] = RAW_FLIGHTS.read(load.spark, folder).count()
+        publish_with_entries(warehouse, load, STREAM_RAW, clock)
+
+    return start_into_warehouse(stream_records(warehouse.spark, landing, layout), warehouse, name, append, every=every)
+
+
+def read_arrivals(warehouse: Warehouse) -> DataFrame:
+    """The rows that ``load_landed_files`` adds to the raw table, as a stream."""
+    return read_feed(warehouse.spark, _feed(warehouse, "arrivals").path, RAW_FLIGHTS.schema)
 
 
 def consume_inserts(raw: DataFrame, warehouse: Warehouse) -> int:
@@ -43,3 +72,57 @@ def consume_inserts(raw: DataFrame, warehouse: Warehouse) -> int:
     with warehouse.load() as load:
         load.positions[RAW_INSERTS.name] = number
     return number
+
+
+def capture_changes(warehouse: Warehouse) -> int:
+    """Write the raw table's net changes since the last capture as the next change set, and return its number.
+
+    It does not matter which jobs made them. Only the folders that came or went are compared, so
+    after an append the work is that of the new rows.
+    """
+    _write_pending_change_set(warehouse)
+    with warehouse.load() as load:
+        load.clone(_CAPTURED, _CAPTURED_BEFORE)
+        load.clone(RAW_FLIGHTS, _CAPTURED)
+        load.positions[_CAPTURED.name] = number = load.positions.get(_CAPTURED.name, 0) + 1
+    _write_pending_change_set(warehouse)
+    return number
+
+
+def read_changes(warehouse: Warehouse) -> DataFrame:
+    """The captured change sets as a stream, in counted form and with their number as ``change_set``."""
+    return read_feed(warehouse.spark, _feed(warehouse, "changes").path, CHANGE_SETS.schema)
+
+
+def consume_changes(warehouse: Warehouse) -> int:
+    """Deliver the raw table's inserts and deletes since the last consumption to ``RAW_CHANGES``, and stop.
+
+    Returns this consumption's number, which its rows carry. One that breaks off is completed by
+    the next call.
+    """
+    number = capture_changes(warehouse)
+    changes = read_changes(warehouse).withColumnRenamed("change_set", "consumption_no")
+    consumer = start_into_warehouse(
+        change_rows(changes), warehouse, "raw_changes", lambda load, batch: load.append(RAW_CHANGES, batch)
+    )
+    consumer.awaitTermination()
+    return number
+
+
+def _write_pending_change_set(warehouse: Warehouse) -> None:
+    """Both states are published first, so that a second attempt writes the same set whatever was loaded since."""
+    with warehouse.load() as load:
+        if _CAPTURED_BEFORE.name not in load.tables:
+            return
+        number = load.positions[_CAPTURED.name]
+        before, after = (set(load.stored(table).folders) for table in (_CAPTURED_BEFORE, _CAPTURED))
+        gone, added = (RAW_FLIGHTS.read(load.spark, *folders) for folders in (before - after, after - before))
+        changes = CHANGE_SETS.conform(table_changes(gone, added).withColumn("change_set", F.lit(number)), load.now)
+        _feed(warehouse, "changes").create_once(str(number), changes.write.parquet)
+        load.drop(_CAPTURED_BEFORE)
+
+
+def _feed(warehouse: Warehouse, name: str) -> Folder:
+    feed = Folder(warehouse.spark, f"{warehouse.location}/{RAW_FLIGHTS.layer}/{RAW_FLIGHTS.short_name}/{name}")
+    feed.create()
+    return feed

@@ -46,20 +46,25 @@ def start_into_warehouse(
     """Run ``write_batch`` on each batch of ``stream``, in a load of its own.
 
     The batch's number is published with the load, as the position of ``name``, so a batch that
-    Spark delivers again after a stop changes nothing.
+    Spark delivers again after a stop changes nothing. Folders that the stream wrote and then
+    superseded are freed a batch later, which gives their readers that long to finish.
     """
+    superseded: set[str] = set()
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        nonlocal superseded
         with warehouse.load() as load:
             published = load.positions.get(name, -1)
             if number == published:
                 # The rows must still be computed, for the stream's own state to move on.
                 batch.write.format("noop").mode("append").save()
             elif number == published + 1:
-                write_batch(load, batch)
                 load.positions[name] = number
+                write_batch(load, batch)
             else:
                 raise RuntimeError(f"{name}: the checkpoint is at batch {number}, the warehouse at {published}")
+        warehouse.reclaim(superseded)
+        superseded = load.superseded
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _start(stream.sparkSession, writer, f"{warehouse.location}/_checkpoints/{name}", every)

@@ -3,7 +3,9 @@ from __future__ import annotations
 from flightmart.catalog import QUERIES
 from flightmart.cli import main
 from flightmart.plans.ingest.inspection import REJECTED_LINES
-from flightmart.tables import ETL_LOG, FACT_FLIGHTS
+from flightmart.plans.marts.star import star_join
+from flightmart.streaming.raw import RAW_CHANGES
+from flightmart.tables import ETL_LOG, FACT_FLIGHTS, RAW_FLIGHTS
 from tests.compare import assert_rows
 from tests.samples import GOLDEN_FILE, land
 
@@ -37,10 +39,26 @@ def test_from_landed_files_to_a_roles_report(warehouse, tmp_path, capsys):
 
 
 def test_from_landed_files_to_the_marts_by_stream(warehouse, tmp_path):
-    landing, feed = land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE}), str(tmp_path / "feed")
-    main(["stream-landing", "--landing", landing, "--feed", feed])
-    main(["stream", "marts", "--warehouse", warehouse.location, "--feed", feed])
-    assert warehouse.read(FACT_FLIGHTS).count() == 9
+    place = ["--warehouse", warehouse.location]
+    main(["stream-landing", *place, "--landing", land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE})])
+    main(["stream", "marts", *place])
+    main(["stream-changes", *place])
+    assert [warehouse.read(table).count() for table in (RAW_FLIGHTS, RAW_CHANGES, FACT_FLIGHTS)] == [10, 10, 9]
+    assert_rows(warehouse.read(ETL_LOG).select("table_name", "rows_affected"), [("airline_flights", 10)])
+
+    streamed = warehouse.release()
+    main(["load-marts", *place])
+    keys_and_times = ["flight_key", "passenger_key", "airport_key", "_loaded_at", "_valid_from"]
+    assert_rows(star_join(warehouse.release()).drop(*keys_and_times), star_join(streamed).drop(*keys_and_times))
+
+
+def test_role_copies_and_audit_views_come_from_exported_tables(golden_warehouse, small_data, tmp_path, capsys):
+    main(["copy-for-roles", "--warehouse", golden_warehouse.location, "--data", small_data, "--copies", str(tmp_path)])
+    as_admin = ["sql", "--warehouse", str(tmp_path / "role=ROLE_JAPAN"), "--role", "sysadmin"]
+    main([*as_admin, "SELECT * FROM airport_on_time"])
+    main([*as_admin, "--audit", small_data, "--now", "2024-02-15", "SELECT DISTINCT database_name FROM access_log"])
+    printed = capsys.readouterr().out
+    assert "Narita" in printed and "Kennedy" not in printed and "FLIGHT_DB" in printed
 
 
 def test_ready_made_queries_are_listed_and_can_be_saved(spark, small_data, tmp_path, capsys):

@@ -13,12 +13,14 @@ from flightmart.plans.audit.load_log import logged_load
 from flightmart.plans.ingest.jobs import LOAD_RAW, add_to_raw, refresh_warehouse, replace_raw
 from flightmart.plans.marts.jobs import FactOptions, append_to_marts, rebuild_marts
 from flightmart.plans.marts.star import star_join
-from flightmart.plans.quality.checks import flight_checks
+from flightmart.plans.quality.checks import flight_checks, mart_checks
 from flightmart.plans.quality.losses import quarantine_dropped_flights
 from flightmart.plans.reports.airports import busiest_airports, tally_raw
 from flightmart.plans.security.views import views_for
-from flightmart.sources.delimited import CSV, TSV
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.delimited import TSV
+from flightmart.sources.landing import HiddenDeliveries
+from flightmart.sources.table import Table, literal_rows
+from flightmart.sources.warehouse import ConcurrentLoad, Warehouse
 from flightmart.tables import ETL_LOG, FACT_FLIGHTS, MARTS, RAW_FLIGHTS
 from tests.compare import assert_rows
 from tests.samples import GOLDEN_FILE, NOW, land, raw_rows
@@ -60,6 +62,12 @@ def test_negative_passenger_counts_are_found_where_facts_have_them(golden_wareho
     assert_rows(flight_checks(facts, passenger_count="seats"), [(9, 0, 3)])
 
 
+def test_missing_codes_and_dates_are_counted(spark):
+    airports = literal_rows(spark, [(None, "EU"), (None, None), ("NRT", "AS")], "airport_code string, continent_code string")
+    facts = literal_rows(spark, [(None, 3), (NOW.date(), 2)], "departure_date date, _copies bigint")
+    assert_rows(mart_checks(airports, facts), [("dim_airports", 3, 2, 1), ("fact_flights", 5, 3, 0)])
+
+
 def test_a_second_refresh_gives_the_same_tables_and_four_more_log_entries(spark, warehouse, tmp_path):
     landing = land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE})
     messages = ["Loaded 10 rows into raw.airline_flights", "Marts loaded: passengers=7, airports=7, flights=9"]
@@ -109,6 +117,85 @@ def test_jobs_on_different_tables_may_overlap_although_both_write_the_log(spark,
     assert_rows(layers, [(1, "MARTS"), (2, "MARTS"), (3, "MARTS"), (4, "RAW")])
 
 
+def test_a_raw_load_that_finishes_during_a_rebuilds_key_check_leaves_both_published(spark, warehouse, monkeypatch):
+    check_identity = Table.check_identity
+
+    def slow_check(table, rows):
+        if table is FACT_FLIGHTS:
+            with logged_load(Warehouse(spark, warehouse.location), LOAD_RAW, NOW) as quick:
+                quick.replace(RAW_FLIGHTS, raw_rows(spark, {}))
+        check_identity(table, rows)
+
+    monkeypatch.setattr(Table, "check_identity", slow_check)
+    rebuild_marts(warehouse, raw_rows(spark, {}, {}), NOW)
+    assert (warehouse.read(RAW_FLIGHTS).count(), warehouse.read(FACT_FLIGHTS).count()) == (1, 2)
+    assert_rows(warehouse.read(ETL_LOG).select("log_id", "layer"), enumerate(["RAW", "MARTS", "MARTS", "MARTS"], 1))
+
+
+def overtaken_once(warehouse, monkeypatch, other_job) -> None:
+    """Let ``other_job`` run at the last moment before the next load of ``warehouse`` is published."""
+
+    def publish(load):
+        monkeypatch.undo()
+        other_job(Warehouse(warehouse.spark, warehouse.location))
+        warehouse.publish(load)
+
+    monkeypatch.setattr(warehouse, "publish", publish)
+
+
+def test_a_clash_in_the_log_alone_only_repeats_the_entries(spark, warehouse, tmp_path, monkeypatch):
+    landing = land(tmp_path / "landing", {"one.csv": "h\n1,A"})
+    overtaken_once(warehouse, monkeypatch, lambda other: replace_raw(other, landing, NOW))
+    rebuild_marts(warehouse, raw_rows(spark, {}), NOW)
+    assert (warehouse.read(RAW_FLIGHTS).count(), warehouse.read(FACT_FLIGHTS).count()) == (1, 1)
+    assert_rows(warehouse.read(ETL_LOG).select("log_id", "status"), enumerate(["SUCCESS"] * 4, 1))
+    assert warehouse.unused_folders() == []
+
+
+def test_a_real_clash_is_logged_and_leaves_no_folder_behind(spark, warehouse, monkeypatch):
+    overtaken_once(warehouse, monkeypatch, lambda other: rebuild_marts(other, raw_rows(spark, {"age": 1}), NOW))
+    with pytest.raises(ConcurrentLoad, match="fact_flights"):
+        rebuild_marts(warehouse, raw_rows(spark, {"age": 2}), NOW)
+    assert_rows(star_join(warehouse.release()).select("age"), [(1,)])
+    assert_rows(warehouse.read(ETL_LOG).select("log_id", "status"), enumerate(["SUCCESS"] * 3 + ["FAILED"] * 3, 1))
+    assert warehouse.unused_folders() == []
+
+
+@pytest.mark.parametrize(("name", "named"), [("_late.csv", False), ("_late.csv", True), (".late.csv", False)])
+def test_a_file_that_spark_would_overlook_fails_the_load_by_name(warehouse, tmp_path, name, named):
+    landing = land(tmp_path / "landing", {"a.csv": "h\n1,A", "_SUCCESS": "", ".gone.csv.crc": ""})
+    replace_raw(warehouse, landing, NOW)
+    land(tmp_path / "landing" / "day 2", {name: "h\n2,B"})
+    with pytest.raises(HiddenDeliveries, match=f"day 2/{name}"):
+        replace_raw(warehouse, landing, NOW, file_name=f"day 2/{name}" if named else None)
+    assert_rows(warehouse.read(RAW_FLIGHTS).select("passenger_id"), [("A",)])
+    assert_rows(warehouse.read(ETL_LOG).select("log_id", "status"), [(1, "SUCCESS"), (2, "FAILED")])
+
+
+def test_each_file_of_one_folder_is_read_once_in_its_own_layout(warehouse, tmp_path):
+    landing = land(tmp_path / "landing", {"a.csv": "h\n1,A,Al", "b.csv.TSV": "h\nB\tBo"})
+    land(tmp_path / "landing" / "layout=tsv", {"c.csv": "h\nC\tCy"})
+    expected = [("1", "A", "Al", "a.csv"), (None, "B", "Bo", "b.csv.TSV"), (None, "C", "Cy", "c.csv")]
+    add_to_raw(warehouse, landing, NOW)
+    land(tmp_path / "landing", {"d.txt": "h\nD\tDi"})
+    with pytest.raises(Exception, match="cannot tell the layout of d.txt"):
+        add_to_raw(warehouse, landing, NOW)
+    assert_rows(warehouse.read(RAW_FLIGHTS).select("row_no", "passenger_id", "first_name", "_source_file"), expected)
+    assert replace_raw(warehouse, landing, NOW, TSV, "d.txt") == "Loaded 1 rows into raw.airline_flights"
+
+
+def test_a_resent_file_leaves_the_files_of_other_partitions_untouched(warehouse, tmp_path):
+    replace_raw(warehouse, land(tmp_path / "all", {f"{day}.csv": f"h\n{day},old" for day in range(8)}), NOW)
+    before = set(warehouse.read(RAW_FLIGHTS).inputFiles())
+    add_to_raw(warehouse, land(tmp_path / "again", {"3.csv": "h\n3,new"}), NOW)
+    raw = warehouse.read(RAW_FLIGHTS)
+    assert_rows(raw.select("row_no", "passenger_id"), [(str(day), "new" if day == 3 else "old") for day in range(8)])
+    assert len(before & set(raw.inputFiles())) >= 6
+    assert len(warehouse.unused_folders()) == 1
+    warehouse.reclaim()
+    assert warehouse.unused_folders() == [] and raw.count() == 8
+
+
 def test_one_named_file_can_be_loaded_and_a_missing_one_is_logged(warehouse, tmp_path):
     landing = land(tmp_path / "landing", {"all flights.csv": GOLDEN_FILE, "one more.csv": "head\n11,P8"})
     assert replace_raw(warehouse, landing, NOW, file_name="one more.csv") == "Loaded 1 rows into raw.airline_flights"
@@ -122,13 +209,10 @@ def test_one_named_file_can_be_loaded_and_a_missing_one_is_logged(warehouse, tmp
 def test_files_that_are_sent_again_replace_their_rows(warehouse, tmp_path):
     earlier = NOW - timedelta(days=1)
     first = {"kept.csv": "h\n1,kept\n1,kept", "corrected.csv": "h\n1,wrong", "withdrawn.csv": "h\n1,gone"}
-    add_to_raw(warehouse, {CSV: land(tmp_path / "first", first)}, earlier)
-    landings = {
-        CSV: land(tmp_path / "commas", {"corrected.csv": "h\n1,right", "withdrawn.csv": "h"}),
-        TSV: land(tmp_path / "tabs", {"new.tsv": "h\nadded"}),
-    }
+    add_to_raw(warehouse, land(tmp_path / "first", first), earlier)
+    landing = land(tmp_path / "second", {"corrected.csv": "h\n1,right", "withdrawn.csv": "h", "new.tsv": "h\nadded"})
     for _ in range(2):
-        assert add_to_raw(warehouse, landings, NOW) == "Loaded 2 rows into raw.airline_flights"
+        assert add_to_raw(warehouse, landing, NOW) == "Loaded 2 rows into raw.airline_flights"
         assert_rows(
             warehouse.read(RAW_FLIGHTS).select("passenger_id", "_loaded_at"),
             [("kept", earlier), ("kept", earlier), ("right", NOW), ("added", NOW)],

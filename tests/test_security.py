@@ -1,14 +1,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
+from flightmart.catalog import QUERIES
+from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.plans.security import policy, visibility
-from flightmart.plans.security.views import use_role, views_for
-from flightmart.sources.datasets import SCHEMAS
+from flightmart.plans.security.copies import RoleCopies
+from flightmart.plans.security.views import AuditExport, RoleSession, views_for
+from flightmart.sources.datasets import DATABASE, SCHEMAS
 from flightmart.sources.table import literal_rows
-from flightmart.tables import DIM_AIRPORTS, FLIGHT_ATTRIBUTES, RAW_FLIGHTS
+from flightmart.tables import DIM_AIRPORTS, FLIGHT_ATTRIBUTES, MARTS, RAW_FLIGHTS
 from tests.compare import assert_rows
+from tests.samples import NOW, raw_rows, write_data_folder
 
 
 @pytest.mark.parametrize(
@@ -22,11 +27,57 @@ from tests.compare import assert_rows
         ("it's a \\ role", (0, 0, 0, 0)),
     ],
 )
-def test_sql_sees_only_the_roles_rows(spark, golden_warehouse, role, visible):
-    use_role(golden_warehouse, role)
-    assert_rows(spark.sql("SELECT current_role()"), [(role.upper(),)])
-    tables = ("dim_airports", "fact_flights", "dim_passengers", "airline_flights")
-    assert_rows(spark.sql("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in tables)), [visible])
+def test_sql_sees_only_the_roles_rows(golden_warehouse, role, visible):
+    session = RoleSession(golden_warehouse, role)
+    assert_rows(session.sql("SELECT current_role()"), [(role.upper(),)])
+    tables = ("dim_airports", "FACT_FLIGHTS", "`dim_passengers`", "airline_flights")
+    assert_rows(session.sql("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in tables)), [visible])
+
+
+def test_a_role_sees_a_rebuild_in_its_next_statement_and_leaves_no_access_behind(spark, warehouse):
+    session, statement = RoleSession(warehouse, "sysadmin"), "SELECT count(*) FROM fact_flights;"
+    for flights in (1, 3):
+        rebuild_marts(warehouse, raw_rows(spark, *[{}] * flights), NOW)
+        assert_rows(session.sql(statement), [(flights,)])
+    session.role = "public"
+    assert_rows(session.sql(statement), [(0,)])
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        spark.sql(statement)
+    with pytest.raises(ParseException):
+        session.sql("CREATE TEMPORARY VIEW kept AS SELECT * FROM fact_flights")
+
+
+@pytest.mark.parametrize("view", ["access_log", "active_policies"])
+def test_only_administrators_get_rows_of_the_audit_views(spark, warehouse, small_data, view):
+    audit, expected = AuditExport(small_data, now=NOW), QUERIES[view](spark, small_data)
+    seen = RoleSession(warehouse, "sysadmin", audit).sql(f"TABLE {view}")
+    assert seen.dtypes == expected.dtypes and not seen.isEmpty()
+    assert_rows(seen, expected)
+    assert RoleSession(warehouse, "role_usa", audit).sql(f"TABLE {view}").isEmpty()
+
+
+def test_audit_views_show_the_current_content_of_their_tables(warehouse, tmp_path):
+    session = RoleSession(warehouse, "sysadmin", AuditExport(str(tmp_path)))
+    for bindings in (1, 2):
+        tables = {"access_policies": [("P", "S", DATABASE, "")], "policy_bindings": [("P", "T", "")] * bindings}
+        write_data_folder(tmp_path, tables)
+        assert session.sql("SELECT * FROM active_policies").count() == bindings
+
+
+def test_role_copies_keep_the_marts_rows_and_keys_and_are_replaced(spark, golden_warehouse, tmp_path):
+    copies = RoleCopies(spark, str(tmp_path))
+
+    def publish(entitlements: list[tuple], like: dict[str, str]) -> None:
+        copies.publish(golden_warehouse.release(), literal_rows(spark, entitlements, SCHEMAS["entitlements"]))
+        assert sorted(copies.roles()) == sorted(like)
+        for role, same_as in like.items():
+            expected = views_for(golden_warehouse, same_as)
+            for table in MARTS:
+                assert_rows(copies.of(role).read(table), expected[table.short_name].select(*table.columns))
+            assert copies.of(role).unused_folders() == []
+
+    publish([("east/100%", "ASIA", None), ("audit", None, True)], like={"EAST/100%": "role_japan", "AUDIT": "sysadmin"})
+    publish([("East/100%", "NAM", False)] * 2, like={"EAST/100%": "role_usa", "AUDIT": "public"})
 
 
 def test_stored_marts_and_staging_show_a_role_the_same_flights(golden_warehouse):

@@ -2,21 +2,27 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flightmart import expected
+from flightmart.functions.times import utc_now
 from flightmart.plans.marts.star import star_join
+from flightmart.session import shuffle_width
 from flightmart.sources.datasets import DATABASE, SCHEMAS, read_dataset
+from flightmart.sources.files import Folder
+from flightmart.sources.landing import HiddenDeliveries
+from flightmart.sources.snapshots import Snapshots
 from flightmart.sources.table import literal_rows
 from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming import access, flights, queries, raw
 from flightmart.streaming.backfill import backfill
 from flightmart.streaming.runner import read_feed
 from flightmart.streaming.state import UpsertTable
-from flightmart.tables import MARTS, RAW_FLIGHTS
+from flightmart.tables import ETL_LOG, MARTS, RAW_FLIGHTS
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import NOW, land, raw_rows
 
@@ -64,12 +70,16 @@ def test_random_arrival_and_a_replayed_batch_do_not_change_the_result(spark, war
 
 
 def test_stored_marts_only_grow_and_late_descriptions_pair_with_earlier_flights(spark, warehouse, tmp_path):
-    feed, releases = str(tmp_path / "feed"), []
+    feed, releases, moments = str(tmp_path / "feed"), [], []
     for records in ([{}, {}], [{"age": 31, "airport_name": "Tokyo", "departure_date": None}]):
         raw_rows(spark, *records).write.mode("append").parquet(feed)
         flights.maintain_marts(read_feed(spark, feed, RAW_FLIGHTS.schema), warehouse).awaitTermination()
         releases.append(warehouse.release())
+        moments.append(utc_now())
     for table in MARTS:
+        history = Snapshots(Warehouse(spark, warehouse.location), table)
+        for moment, release in zip(moments, releases):
+            assert_rows(history.as_of(moment, utc_now()).drop("snapshot_at"), release.read(table))
         assert releases[0].read(table).exceptAll(releases[1].read(table)).isEmpty()
     pairs = [(age, name) for age in (30, 31) for name in ("Narita", "Tokyo")]
     assert_rows(star_join(releases[1]).select("age", "airport_name"), 2 * pairs)
@@ -88,14 +98,15 @@ def test_a_late_query_joins_two_sessions_at_exactly_the_gap(spark, warehouse):
 
 
 def test_landed_files_of_any_age_flow_once_through_the_feed_to_a_consumer(spark, warehouse, tmp_path):
-    feed, long_ago = str(tmp_path / "feed"), datetime(2020, 1, 1).timestamp()
+    long_ago = datetime(2020, 1, 1).timestamp()
     for files in ({"day 1.csv": "h\n1,A\n1,A"}, {}, {"day 2.csv": 'h\n1,A\n2,"unclosed\n3,B'}):
         landing = land(tmp_path / "landing", files)
         if "day 2.csv" in files:
             os.utime(f"{landing}/day 2.csv", (long_ago, long_ago))
-        raw.load_landed_files(spark, landing, feed).awaitTermination()
-        raw.consume_inserts(read_feed(spark, feed, RAW_FLIGHTS.schema), Warehouse(spark, warehouse.location))
+        raw.load_landed_files(warehouse, landing).awaitTermination()
+        raw.consume_inserts(raw.read_arrivals(warehouse), Warehouse(spark, warehouse.location))
     inserts = warehouse.read(raw.RAW_INSERTS)
+    assert_rows(inserts.select(*RAW_FLIGHTS.columns), warehouse.read(RAW_FLIGHTS))
     assert_rows(
         inserts.select("consumption_no", "passenger_id", "_source_file"),
         [(1, "A", "day 1.csv"), (1, "A", "day 1.csv"), (3, "A", "day 2.csv"), (3, "B", "day 2.csv")],
@@ -103,6 +114,86 @@ def test_landed_files_of_any_age_flow_once_through_the_feed_to_a_consumer(spark,
     assert inserts.where(F.col("_loaded_at") > datetime(2025, 1, 1)).select("_loaded_at").distinct().count() == 2
 
 
+def crash_after_writing_to_a_feed(monkeypatch) -> None:
+    create_once = Folder.create_once
+
+    def crashing(*arguments):
+        monkeypatch.undo()
+        create_once(*arguments)
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(Folder, "create_once", crashing)
+
+
+def test_landed_files_reach_the_raw_table_once_whenever_the_job_crashes(spark, warehouse, tmp_path, monkeypatch):
+    landing = land(tmp_path / "landing", {"a.csv": "h\n1,A", "b.tsv": "h\nB"})
+    crash_after_writing_to_a_feed(monkeypatch)
+    for run in (warehouse, CrashingWarehouse(spark, warehouse.location)):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            raw.load_landed_files(run, landing).awaitTermination()
+    raw.load_landed_files(warehouse, land(tmp_path / "landing", {"c.csv": "h\n1,C"})).awaitTermination()
+    assert_rows(warehouse.read(RAW_FLIGHTS).select("passenger_id"), [("A",), ("B",), ("C",)])
+    assert_rows(warehouse.read(ETL_LOG).select("log_id", "rows_affected"), [(1, 2), (2, 1)])
+
+
+def test_a_file_that_spark_would_overlook_stops_the_stream_until_it_is_renamed(warehouse, tmp_path):
+    landing = land(tmp_path / "landing", {})
+    running = raw.load_landed_files(warehouse, landing, every="100 milliseconds")
+    os.rename(land(tmp_path / "day", {"_late.csv": "h\n1,A", "b.csv": "h\n1,B"}), f"{landing}/day")
+    with pytest.raises(StreamingQueryException, match="_late.csv"):
+        running.awaitTermination(120)
+    with pytest.raises(HiddenDeliveries, match="_late.csv"):
+        raw.load_landed_files(warehouse, landing)
+    assert warehouse.read(RAW_FLIGHTS).isEmpty()
+
+    os.rename(f"{landing}/day/_late.csv", f"{landing}/day/late.csv")
+    raw.load_landed_files(warehouse, landing).awaitTermination()
+    assert_rows(warehouse.read(RAW_FLIGHTS).select("passenger_id"), [("A",), ("B",)])
+
+
+def test_changes_are_delivered_once_although_a_capture_breaks_off(spark, warehouse, monkeypatch):
+    def reload(ids: str) -> None:
+        with warehouse.load() as load:
+            load.replace(RAW_FLIGHTS, raw_rows(spark, *({"passenger_id": own, "_source_file": ids} for own in ids)))
+        warehouse.reclaim()
+
+    reload("AAB")
+    assert raw.consume_changes(warehouse) == 1
+    reload("ABC")
+    crash_after_writing_to_a_feed(monkeypatch)
+    with pytest.raises(OSError, match="made-up crash"):
+        raw.consume_changes(warehouse)
+    reload("CC")
+    assert [raw.consume_changes(Warehouse(spark, warehouse.location)) for _ in range(2)] == [3, 4]
+    expected = {(1, "INSERT"): "AAB", (2, "DELETE"): "A", (2, "INSERT"): "C", (3, "DELETE"): "AB", (3, "INSERT"): "C"}
+    assert_rows(
+        warehouse.read(raw.RAW_CHANGES).select("consumption_no", "_action", "passenger_id"),
+        [(*change, own) for change, ids in expected.items() for own in ids],
+    )
+
+
+def test_a_running_stream_frees_the_folders_that_it_superseded(spark, warehouse, tmp_path):
+    feed = str(tmp_path / "feed")
+    raw_rows(spark, {}).write.parquet(feed)
+    query = flights.monitor_quality(read_feed(spark, feed, RAW_FLIGHTS.schema), warehouse, every="100 milliseconds")
+    try:
+        for _ in range(4):
+            raw_rows(spark, {}).write.mode("append").parquet(feed)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(warehouse.read(flights.LOAD_QUALITY).select("total_rows"), [(5,)])
+    assert len(warehouse.unused_folders()) == 1
+
+
+def test_state_partitions_do_not_follow_the_cores_that_a_cluster_has_at_the_start(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    cluster = SimpleNamespace(conf=spark.conf, sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert shuffle_width(cluster) == 4000
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert shuffle_width(cluster) == 200
+
+
 def test_each_role_has_a_folder_with_only_its_rows(spark, tmp_path):
     entitlements = literal_rows(spark, [("east", "ASIA", False), ("all", None, True)], SCHEMAS["entitlements"])
     deliveries = [raw_rows(spark, {}, {"airport_continent": None})]
