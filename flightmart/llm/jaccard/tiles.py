@@ -1,4 +1,4 @@
-"""The last step of the Jaccard join: filtering and verifying the pairs of one tile.
+"""Filtering and verifying the pairs of one tile.
 
 A tile has the sets of one or two blocks, each with its ``size`` and its shared ``shingles`` in
 rare-first order. With two blocks, only pairs across them belong to it.
@@ -6,12 +6,11 @@ rare-first order. With two blocks, only pairs across them belong to it.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flightmart.llm.jaccard.threshold import Threshold
 from flightmart.llm.words import runs_of
 
 LINKS = "set_id bigint, leader bigint, links bigint"
@@ -20,7 +19,7 @@ PAIRS = "doc_id bigint, other_id bigint, shared_shingles bigint, similarity doub
 _ELEMENTS_AT_ONCE = 2**19
 
 
-def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def links(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """For each linked set, the least set of its component in this tile, and the documents that it links with."""
     tile = tile.sort_by("set_id")
     x, y, _ = _Tile(tile, threshold).similar_pairs()
@@ -38,7 +37,7 @@ def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": set_ids[linked], "leader": set_ids[leader[linked]], "links": counts[linked]})
 
 
-def pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def pairs(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """Each similar pair, the smaller id first."""
     tile = tile.sort_by("doc_id")
     x, y, overlap = _Tile(tile, threshold).similar_pairs()
@@ -56,7 +55,7 @@ def pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
 class _Tile:
     """All sets laid end to end. A *position* is an index into that row of shingles."""
 
-    def __init__(self, tile: pa.Table, threshold: Fraction) -> None:
+    def __init__(self, tile: pa.Table, threshold: Threshold) -> None:
         self.threshold = threshold
         self.size, self.block = tile["size"].to_numpy(), tile["block"].to_numpy()
         lengths = pc.list_value_length(tile["shingles"]).to_numpy()
@@ -77,8 +76,8 @@ class _Tile:
         """Three rows: the larger set of each pair, the smaller, and their overlap."""
         size = self.size[self.owner]
         # The smaller set of a pair needs a shorter prefix, as its partner is at least its size.
-        probes = np.flatnonzero(self._reaches(self.rest, size))
-        index = np.flatnonzero(self._reaches(self.rest, 2 * size - self.rest))
+        probes = np.flatnonzero(self.threshold.reached(self.rest, size))
+        index = np.flatnonzero(self.threshold.links(self.rest, size, size))
         index = index[np.argsort(self.rank[index])]
         starts = np.searchsorted(self.rank[index], self.rank[probes])
         counts = np.searchsorted(self.rank[index], self.rank[probes], "right") - starts
@@ -92,22 +91,23 @@ class _Tile:
             found.append(self._verified(*self._pass_suffix_filter(i, j)))
         return np.concatenate(found, axis=1)
 
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
-
     def _would_link(self, x: np.ndarray, y: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-        return self._reaches(overlap, self.size[x] + self.size[y] - overlap)
+        return self.threshold.links(overlap, self.size[x], self.size[y])
 
     def _candidates(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of positions with equal shingles, the first of each pair of sets that passes the cheap filters."""
+        """Of positions with equal shingles, the first of each pair of sets, if it passes the cheap filters."""
+        first = np.full(len(self.size) ** 2, len(i))
+        np.minimum.at(first, self.owner[i] * len(self.size) + self.owner[j], np.arange(len(i)))
+        first = first[first < len(i)]
+        i, j = i[first], j[first]
+
         x, y = self.owner[i], self.owner[j]
         ordered = (self.size[y] < self.size[x]) | ((self.size[y] == self.size[x]) & (y < x))
         belongs_here = (self.block[x] != self.block[y]) | (self.block.min() == self.block.max())
-        length_fits = self._reaches(self.size[y], self.size[x])
+        length_fits = self.threshold.reached(self.size[y], self.size[x])
         position_fits = self._would_link(x, y, np.minimum(self.rest[i], self.rest[j]))
-        passed = np.flatnonzero(ordered & belongs_here & length_fits & position_fits)
-        first = passed[np.unique((x * len(self.size) + y)[passed], return_index=True)[1]]
-        return i[first], j[first]
+        passed = ordered & belongs_here & length_fits & position_fits
+        return i[passed], j[passed]
 
     def _pass_suffix_filter(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut both suffixes at the same three shingles; each part can share no more than its shorter side."""

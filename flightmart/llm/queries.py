@@ -12,7 +12,7 @@ from flightmart.llm import toxicity
 from flightmart.llm.corpus import is_held_out, read_table, training_labels
 from flightmart.llm.decontamination import find_contamination
 from flightmart.llm.exact_dedup import mark_copies
-from flightmart.llm.jaccard_join import JaccardJoin
+from flightmart.llm.jaccard.join import JaccardJoin
 from flightmart.llm.mixing import cyclic_weights, plan_mix
 from flightmart.llm.pseudonyms import pseudonymise
 from flightmart.llm.quality import train_quality

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightmart.llm import jaccard_tiles, steps
-from flightmart.llm.jaccard_join import JaccardJoin
+from flightmart.llm import steps
+from flightmart.llm.jaccard import blocks, tiles
+from flightmart.llm.jaccard.join import JaccardJoin
+from flightmart.llm.jaccard.threshold import Threshold
 from tests.compare import assert_rows
 from tests.llm import samples
 
@@ -38,13 +40,16 @@ def components_by_hand(rows: list[tuple], join: JaccardJoin = JaccardJoin()) ->
 
 
 def tangled_corpus() -> list[tuple]:
-    """Groups on both sides of the threshold, a chain, boilerplate, and pairs exactly at the threshold."""
+    """Groups on both sides of the threshold, a chain, boilerplate, templates, and pairs exactly at the threshold."""
     rng = random.Random(0)
     footer, texts = samples.prose(rng, 30), []
     for length, copies in ((60, 120), (200, 20), (25, 20), (8, 10), (3, 5), *[(100, 3)] * 15):
         original = samples.prose(rng, length)
         texts += [samples.edited(rng, original, rng.randrange(2 + length // 25)) for _ in range(copies)]
     texts += [f"{samples.prose(rng, rng.choice([0, 1, 3, 6, 80]))}\n{footer}" for _ in range(60)]
+    for own_words, has_blank in ((2, False), (6, False), (6, True)):
+        template = samples.prose(rng, 34)
+        texts += [f"{template} {samples.prose(rng, own_words)}" for _ in range(4)] * 2 + [template] * has_blank
     chain = samples.prose(rng, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 9)]
     edge = samples.prose(rng, 54).split()
@@ -93,7 +98,15 @@ def test_one_row_of_each_component_stays(spark):
     samples.assert_other_columns_kept(kept, docs)
 
 
-def tile_of(sets: list[set[int]], blocks: list[int]) -> pa.Table:
+def test_the_pages_of_a_template_enter_the_join_as_one_set(spark, monkeypatch):
+    template, entered, deal_blocks = samples.prose(random.Random(0), 60), [], blocks.deal_blocks
+    monkeypatch.setattr(blocks, "deal_blocks", lambda *given: entered.append(given[0].count()) or deal_blocks(*given))
+    pages = spark.range(5000).selectExpr("id AS doc_id", f"'{template} request ' || id AS text")
+    assert_rows(JaccardJoin().components(pages), [(doc_id, 58, 0, 4999) for doc_id in range(5000)])
+    assert entered == [1]
+
+
+def tile_of(sets: list[set[int]], sides: list[int]) -> pa.Table:
     frequency = Counter(shingle for shingles in sets for shingle in shingles)
     ranked = [sorted((frequency[shingle], shingle) for shingle in own if frequency[shingle] > 1) for own in sets]
     numbers = pa.list_(pa.int64())
@@ -101,7 +114,7 @@ def tile_of(sets: list[set[int]], blocks: list[int]) -> pa.Table:
         {
             "doc_id": range(len(sets)),
             "size": list(map(len, sets)),
-            "block": blocks,
+            "block": sides,
             "frequencies": pa.array([[count for count, _ in own] for own in ranked], numbers),
             "shingles": pa.array([[shingle for _, shingle in own] for own in ranked], numbers),
         }
@@ -115,23 +128,23 @@ def tile_of(sets: list[set[int]], blocks: list[int]) -> pa.Table:
     st.sampled_from([3, 10_000]),
 )
 def test_the_filters_of_a_tile_lose_no_pair(members, threshold, elements_at_once):
-    sets, blocks = map(list, zip(*members))
+    sets, sides = map(list, zip(*members))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(jaccard_tiles, "_ELEMENTS_AT_ONCE", elements_at_once)
-        found = jaccard_tiles.pairs(tile_of(sets, blocks), threshold).to_pylist()
+        patch.setattr(tiles, "_ELEMENTS_AT_ONCE", elements_at_once)
+        found = tiles.pairs(tile_of(sets, sides), Threshold.of(threshold)).to_pylist()
     assert sorted((pair["doc_id"], pair["other_id"], pair["shared_shingles"]) for pair in found) == [
         (a, b, len(sets[a] & sets[b]))
         for a, b in combinations(range(len(sets)), 2)
-        if (blocks[a] != blocks[b] or len(set(blocks)) == 1)
+        if (sides[a] != sides[b] or len(set(sides)) == 1)
         and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
 
 
 def test_the_filters_spare_most_pairs_and_none_is_verified_twice(monkeypatch):
-    rng, verified, verify = random.Random(0), [], jaccard_tiles._Tile._verified
+    rng, verified, verify = random.Random(0), [], tiles._Tile._verified
     sets = [set(rng.sample(range(60), rng.randrange(20, 50))) for _ in range(100)]
     monkeypatch.setattr(
-        jaccard_tiles._Tile, "_verified", lambda tile, x, y: verified.extend(zip(x, y)) or verify(tile, x, y)
+        tiles._Tile, "_verified", lambda tile, x, y: verified.extend(zip(x, y)) or verify(tile, x, y)
     )
-    jaccard_tiles.pairs(tile_of(sets, [0] * 100), Fraction(4, 5))
+    tiles.pairs(tile_of(sets, [0] * 100), Threshold.of(0.8))
     assert 0 < len(verified) == len(set(map(frozenset, verified))) < 100 * 99 / 2 / 4
