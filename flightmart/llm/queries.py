@@ -19,6 +19,7 @@ from flightmart.llm.quality import train_quality
 from flightmart.llm.sharding import assign_shards
 from flightmart.llm.token_counts import count_tokens
 from flightmart.llm.url_filter import Rule, fails_content_check, judge_urls
+from flightmart.operators.bags import COPIES, expand
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -68,8 +69,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a corpus of the same size takes, once sources are reweighted."""
     docs = read_table(spark, data_dir, "documents")
-    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).withColumnRenamed("repeats", COPIES)
+    return expand(plan).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH
-texts AS (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark),
+texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+),
 words AS (
     SELECT is_item, id, [
         word

@@ -6,7 +6,8 @@ words AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    SELECT DISTINCT
+        doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM words
     WHERE len(w) > 0
 ),

@@ -1,12 +1,16 @@
 WITH
-rules (rule_host, rule_path) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
+rules (rule_host, rule_path) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+),
 rests AS (
     SELECT page_id, CASE WHEN contains(url, '://') THEN url[strpos(url, '://') + 3:] ELSE '' END AS rest FROM pages
 ),
 parts AS (
     SELECT
         page_id,
-        translate(string_split_regex(rest, '[/?#]')[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        translate(
+            string_split_regex(rest, '[/?#]')[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS host,
         string_split_regex(rest[length(host) + 1:], '[?#]')[1] AS path
     FROM rests
 )

@@ -63,7 +63,7 @@ def test_a_benchmark_too_large_for_filter_and_broadcast_gives_the_same(spark, co
 
 def test_odd_documents_and_items(spark):
     rows, docs = samples.odd_rows(), samples.odd_documents(spark)
-    items = [(1, rows[8][1][-90:]), (None, rows[12][1]), (None, rows[12][1]), (2, "Öne!"), (3, None), (4, ""), (5, "?")]
+    items = [(1, rows[8][1][-90:]), *[(None, rows[12][1])] * 2, (2, "Öne!"), (3, None), (4, ""), (5, "?")]
     expected = found_by_hand(rows, items)
     assert {row[0] for row in expected} == {7, 8, 9, 10, 13, 14, None}
     assert_rows(find_contamination(docs, benchmark(spark, items)).drop("estimate"), expected)

@@ -28,7 +28,8 @@ VALUES = {
 }
 LOOKALIKES = [
     *("4111111111111112", "GB83WEST12345698765432", "666-45-6789", "123-00-6789", "256.1.1.1", "1.02.3.4", "1.2.3.4.5"),
-    *("1983-02-29", "13/01/2020", "1850-01-01", "x4111111111111111", "0.4111111111111111", "Version 2.0.", "a@b", "12345"),
+    *("1983-02-29", "13/01/2020", "1850-01-01", "x4111111111111111", "0.4111111111111111", "Version 2.0."),
+    *("a@b", "12345"),
 ]
 
 

@@ -14,11 +14,13 @@ from tests.plans import final_plan
 
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, configure, many_partitions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(0, 3000, 1, 16).selectExpr("id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
+    key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END")
+    rows = spark.range(0, 3000, 1, 16).withColumn("key", key)
     table = steps.store(rows.groupBy("key").count())
     joined = steps.salted_join(rows.withColumn("count", F.lit("replaced")), table, "key", table)
     placed = joined.select("id", "key", "count", F.spark_partition_id().alias("task")).collect()
-    assert_rows([row[:3] for row in placed], [(n, [None, -1, n][n % 3], 1 if n % 3 == 2 else 1000) for n in range(3000)])
+    expected = [(n, [None, -1, n][n % 3], [1000, 1000, 1][n % 3]) for n in range(3000)]
+    assert_rows([row[:3] for row in placed], expected)
     for hot in (None, -1):
         assert len({row.task for row in placed if row.key == hot}) >= 3
 

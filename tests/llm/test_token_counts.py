@@ -37,8 +37,9 @@ def counted_by_hand(rows: list[tuple], name: str) -> list[tuple]:
 def treacherous_texts() -> list[tuple]:
     """Made-up texts full of things whose tokens change when they are cut."""
     rng = random.Random(0)
-    pieces = [" ", " ", "  ", "\n", "\r\n\t", "it's", "'ll", "'", "Word", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "12345", "..."]
-    pieces += ["<|endoftext|>", "<|startoftext|>", "<s>", "\U0001f600", "漢字", "\u1112\u1161\u11ab", "\u00a0", "\x85", "ß"]
+    pieces = [" ", " ", "  ", "\n", "\r\n\t", "it's", "'ll", "'", "Word", "ΟΔΟΣ", "İ", "e\u0301", "\u0301"]
+    pieces += ["12345", "...", "<|endoftext|>", "<|startoftext|>", "<s>", "\U0001f600", "漢字"]
+    pieces += ["\u1112\u1161\u11ab", "\xa0", "\x85", "ß"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 900))) for _ in range(150)]
     for run in ("a", "ab", " ", "7", "!", "\u0301", "'s", "<|endoftext|>"):
         texts += [f"{samples.prose(rng, 50)} {run * 700} {samples.prose(rng, 400)}", run * 1500]

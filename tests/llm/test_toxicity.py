@@ -34,7 +34,8 @@ def comments(seed: int, count: int) -> list[tuple[int, str, int]]:
             ],
             [1, 1, 4, 6],
         )[0]
-        rows.append((number, f"{samples.prose(rng, rng.randrange(60), 300)} {remark} {samples.prose(rng, 9, 300)}", toxic))
+        text = f"{samples.prose(rng, rng.randrange(60), 300)} {remark} {samples.prose(rng, 9, 300)}"
+        rows.append((number, text, toxic))
     return rows
 
 
