@@ -112,7 +112,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 def _awkward_record(rng: random.Random) -> dict:
     oddities = {
         "row_no": [None, "", "N/A"],
-        "first_name": [None, "", " Aki ", "\tAki", "Aki ", 'A "k", i', "two\nlines", "a\\", "a\r\nb", "😀", "￮"],
+        "first_name": [None, "", " Aki ", "\tAki", "Aki\xa0", 'A "k", i', "two\nlines", "a\\", "a\r\nb", "\U0001f600", "￮"],
         "gender": [None, " female", "non précisé"],
         "age": [None, -1, 17, 18, 120, 121],
         "airport_name": [None, " Narita", "narita", "x" * 2100],

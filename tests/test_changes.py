@@ -38,11 +38,14 @@ def test_replica_and_summary_follow_each_change_set_once(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("start", "sync", "table"),
-    [(capture.start_replica, capture.sync_replica, capture.REPLICA), (marts.start_marts, marts.sync_marts, FACT_FLIGHTS)],
+    [
+        (capture.start_replica, capture.sync_replica, capture.REPLICA),
+        (marts.start_marts, marts.sync_marts, FACT_FLIGHTS),
+    ],
     ids=["replica", "facts"],
 )
 def test_one_delete_leaves_the_files_of_other_months_untouched(spark, warehouse, start, sync, table):
-    flights = [{"departure_date": f"{month}/{day}/2023", "pilot_name": str(month)} for month in (5, 6, 7) for day in (1, 2)]
+    flights = [{"departure_date": f"{month}/{day}/2023", "pilot_name": month} for month in "567" for day in "12"]
     start(warehouse, raw_rows(spark, *flights))
     before = warehouse.read(table).select("*", "_metadata.file_path").collect()
     changes = capture.table_changes(raw_rows(spark, *flights), raw_rows(spark, *flights[1:]))
@@ -60,7 +63,8 @@ def test_synced_marts_equal_a_rebuild_and_never_change_or_reuse_a_key(spark, war
         raw_rows(spark, older, no_flight, no_flight),
     ]
     marts.start_marts(warehouse, states[0])
-    rebuilt, keys_and_times = Warehouse.temporary(spark), [table.identity for table in MARTS] + ["_loaded_at", "_valid_from"]
+    rebuilt = Warehouse.temporary(spark)
+    keys_and_times = [*(table.identity for table in MARTS), "_loaded_at", "_valid_from"]
     for number in (1, 2):
         before = warehouse.release()
         changes = capture.store_change_set(warehouse, capture.table_changes(*states[number - 1 : number + 1]), number)

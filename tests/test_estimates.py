@@ -130,7 +130,7 @@ def test_few_distinct_points_each_get_a_segment(spark, distinct_points):
 
 
 def test_segments_that_miss_their_bound_are_reported(spark):
-    profiles = spark.range(1, 30).selectExpr("id AS passenger_id", "id AS flights", "1 AS airports", "0D AS premium_share")
+    profiles = spark.range(1, 30).selectExpr("id AS flights", "1 AS airports", "0D AS premium_share")
     with pytest.warns(UserWarning, match="best of 2 clusterings .* unexplained"):
         assert segments.segment_passengers(profiles, max_unexplained=0.001, max_attempts=2).count() == 29
 

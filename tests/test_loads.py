@@ -63,7 +63,8 @@ def test_negative_passenger_counts_are_found_where_facts_have_them(golden_wareho
 
 
 def test_missing_codes_and_dates_are_counted(spark):
-    airports = literal_rows(spark, [(None, "EU"), (None, None), ("NRT", "AS")], "airport_code string, continent_code string")
+    codes = [(None, "EU"), (None, None), ("NRT", "AS")]
+    airports = literal_rows(spark, codes, "airport_code string, continent_code string")
     facts = literal_rows(spark, [(None, 3), (NOW.date(), 2)], "departure_date date, _copies bigint")
     assert_rows(mart_checks(airports, facts), [("dim_airports", 3, 2, 1), ("fact_flights", 5, 3, 0)])
 

@@ -84,7 +84,7 @@ def test_counting_facts_combines_flights_before_any_shuffle(spark, small_data, c
 
 
 @pytest.mark.parametrize("listed_keys", [0, 64], ids=["bloom filter", "listed keys"])
-def test_a_new_description_shuffles_little_more_than_its_own_facts(spark, warehouse, configure, monkeypatch, listed_keys):
+def test_a_new_description_shuffles_little_more_than_its_facts(spark, warehouse, configure, monkeypatch, listed_keys):
     numbered = raw_rows(spark, {}, {}, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2000))))
     rebuild_marts(warehouse, numbered.withColumn("passenger_id", F.expr("'P' || n")).drop("n"), NOW)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
