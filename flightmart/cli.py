@@ -79,8 +79,7 @@ def add_raw(args: Namespace) -> None:
 
 def load_marts(args: Namespace) -> None:
     """Rebuild the marts from the raw table."""
-    warehouse = _warehouse(args)
-    print(rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), args.now, _fact_options(args)))
+    print(rebuild_marts(_warehouse(args), now=args.now, options=_fact_options(args)))
 
 
 def stream_landing(args: Namespace) -> None:

@@ -60,7 +60,7 @@ def refresh_warehouse(
     """
     clock = RunClock(now)
     loaded = replace_raw(warehouse, landing, clock.start, layout)
-    return [loaded, rebuild_marts(warehouse, warehouse.read(RAW_FLIGHTS), clock.now(), options)]
+    return [loaded, rebuild_marts(warehouse, now=clock.now(), options=options)]
 
 
 def _status_line(rows: int) -> str:

@@ -15,10 +15,14 @@ from flightmart.session import concurrently
 from flightmart.sources.snapshots import keep_snapshots
 from flightmart.sources.table import Table, Written
 from flightmart.sources.warehouse import Load, Warehouse
-from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FACTS_BY_MONTH, MARTS
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FACTS_BY_MONTH, MARTS, RAW_FLIGHTS
 
 LOAD_MARTS = Job("sp_load_marts", "INSERT", MARTS)
 
+# Positions of a warehouse: the last batch that was streamed into the raw table, and the last that a rebuild had.
+LAST_ARRIVAL = "landed_files"
+LAST_REBUILT_ARRIVAL = "rebuilt_landed_files"
+
 
 @dataclass(frozen=True)
 class FactOptions:
@@ -38,14 +42,20 @@ class FactOptions:
 
 
 def rebuild_marts(
-    warehouse: Warehouse, raw: DataFrame, now: datetime | None = None, options: FactOptions = FactOptions()
+    warehouse: Warehouse,
+    raw: DataFrame | None = None,
+    now: datetime | None = None,
+    options: FactOptions = FactOptions(),
 ) -> str:
-    """Replace both dimensions and the fact table from ``raw``, log it, and return a status line.
+    """Replace the three marts from ``raw``, by default the warehouse's raw table; log it and return a status line.
 
     The three tables change together. After a failure the earlier marts are still in place, and
     running the job again is all that is needed.
     """
     with logged_load(warehouse, LOAD_MARTS, now) as load:
+        if raw is None:
+            raw = load.read(RAW_FLIGHTS)
+            load.positions[LAST_REBUILT_ARRIVAL] = load.positions.get(LAST_ARRIVAL, -1)
         fill_marts(load, load.replace, raw, options)
     passengers, airports, flights = (load.rows_written[table.name] for table in MARTS)
     return f"Marts loaded: passengers={passengers}, airports={airports}, flights={flights}"

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.plans.history.versions import latest_passengers
 from flightmart.plans.marts import staging
 from flightmart.plans.marts.incremental import extend_marts
+from flightmart.plans.marts.jobs import LAST_REBUILT_ARRIVAL
 from flightmart.plans.quality.checks import load_quality
 from flightmart.plans.reports.measures import STATUS_COUNTS, with_on_time_pct
 from flightmart.plans.reports.trends import monthly_counts
 from flightmart.plans.security.policy import as_entitled_roles, grants
 from flightmart.sources.scratch import materialize
 from flightmart.sources.table import Table
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_into_folder, start_into_warehouse
 from flightmart.streaming.state import UpsertTable, first_occurrences
 from flightmart.tables import FLIGHT_COLUMNS, PASSENGER_COLUMNS
@@ -68,8 +69,17 @@ ROLE_FEED = Table(
 
 
 def maintain_marts(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the three marts equal to a full rebuild, apart from keys and times, by appending only."""
-    return start_into_warehouse(raw, warehouse, "incremental_marts", extend_marts, "append", every)
+    """Keep the three marts equal to a full rebuild, apart from keys and times, by appending only.
+
+    Of the warehouse's own arrivals, those that a rebuild has taken in meanwhile are left out.
+    """
+
+    def extend(load: Load, batch: DataFrame) -> None:
+        if "_arrival" in batch.columns:
+            batch = batch.where(F.col("_arrival") > load.positions.get(LAST_REBUILT_ARRIVAL, -1))
+        extend_marts(load, batch)
+
+    return start_into_warehouse(raw, warehouse, "incremental_marts", extend, "append", every)
 
 
 def maintain_on_time(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.operators.bags import change_rows
 from flightmart.plans.audit.load_log import Job, RunClock, publish_with_entries
 from flightmart.plans.changes.capture import CHANGE_SETS, table_changes
+from flightmart.plans.marts.jobs import LAST_ARRIVAL
 from flightmart.sources.delimited import Layout
 from flightmart.sources.files import Folder
 from flightmart.sources.landing import require_visible, stream_records
@@ -38,23 +39,24 @@ def load_landed_files(
     warehouse: Warehouse, landing: str, layout: Layout | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Append each file that lands, once, to the raw table, and log every batch."""
-    name = "landed_files"
 
     def append(load: Load, records: DataFrame) -> None:
         clock = RunClock(load.now)
         require_visible(load.spark, landing)
         rows = RAW_FLIGHTS.conform(records, load.now)
-        folder = _feed(warehouse, "arrivals").create_once(str(load.positions[name]), rows.write.parquet)
+        folder = _feed(warehouse, "arrivals").create_once(str(load.positions[LAST_ARRIVAL]), rows.write.parquet)
         load.attach(RAW_FLIGHTS, folder)
         load.rows_written[RAW_FLIGHTS.name] = RAW_FLIGHTS.read(load.spark, folder).count()
         publish_with_entries(warehouse, load, STREAM_RAW, clock)
 
-    return start_into_warehouse(stream_records(warehouse.spark, landing, layout), warehouse, name, append, every=every)
+    landed = stream_records(warehouse.spark, landing, layout)
+    return start_into_warehouse(landed, warehouse, LAST_ARRIVAL, append, every=every)
 
 
 def read_arrivals(warehouse: Warehouse) -> DataFrame:
-    """The rows that ``load_landed_files`` adds to the raw table, as a stream."""
-    return read_feed(warehouse.spark, _feed(warehouse, "arrivals").path, RAW_FLIGHTS.schema)
+    """The rows that ``load_landed_files`` adds to the raw table, as a stream, with their batch as ``_arrival``."""
+    rows = read_feed(warehouse.spark, _feed(warehouse, "arrivals").path, RAW_FLIGHTS.schema)
+    return rows.withColumn("_arrival", F.expr("bigint(split_part(_metadata.file_path, '/', -2))"))
 
 
 def consume_inserts(raw: DataFrame, warehouse: Warehouse) -> int:
@@ -64,7 +66,7 @@ def consume_inserts(raw: DataFrame, warehouse: Warehouse) -> int:
     and is completed by the next call.
     """
     number = warehouse.release().positions.get(RAW_INSERTS.name, 0) + 1
-    inserts = raw.withColumns({"consumption_no": F.lit(number), "_action": F.lit("INSERT")})
+    inserts = raw.drop("_arrival").withColumns({"consumption_no": F.lit(number), "_action": F.lit("INSERT")})
     consumer = start_into_warehouse(
         inserts, warehouse, "raw_inserts", lambda load, batch: load.append(RAW_INSERTS, batch)
     )

@@ -52,6 +52,14 @@ def test_from_landed_files_to_the_marts_by_stream(warehouse, tmp_path):
     assert_rows(star_join(warehouse.release()).drop(*keys_and_times), star_join(streamed).drop(*keys_and_times))
 
 
+def test_the_stream_does_not_repeat_what_a_rebuild_has_taken_in(warehouse, tmp_path):
+    place = ["--warehouse", warehouse.location]
+    for name, then in (("first.csv", ["load-marts"]), ("second.csv", ["stream", "marts"])):
+        main(["stream-landing", *place, "--landing", land(tmp_path / "landing", {name: GOLDEN_FILE})])
+        main([*then, *place])
+    assert warehouse.read(FACT_FLIGHTS).count() == 18
+
+
 def test_role_copies_and_audit_views_come_from_exported_tables(golden_warehouse, small_data, tmp_path, capsys):
     main(["copy-for-roles", "--warehouse", golden_warehouse.location, "--data", small_data, "--copies", str(tmp_path)])
     as_admin = ["sql", "--warehouse", str(tmp_path / "role=ROLE_JAPAN"), "--role", "sysadmin"]
