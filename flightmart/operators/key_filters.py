@@ -23,14 +23,15 @@ def flag_by_bloom_filter(rows: DataFrame, keys: DataFrame, key: str, name: str)
     However many keys there are, it has at most ``_BLOOM_CELLS`` rows and is safe to broadcast.
     Five million keys let one other row in a hundred pass, and more keys let more pass.
     """
-    hashed = f"xxhash64(`{key}`)"
-    cell = F.expr(f"shiftright({hashed}, {6 * _BITS_PER_KEY}) & {_BLOOM_CELLS - 1}")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
-    cells = keys.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+    cell = F.expr(f"shiftright(_hash, {6 * _BITS_PER_KEY}) & {_BLOOM_CELLS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
+    hashed = F.xxhash64(key).alias("_hash")
+    cells = keys.select(hashed).groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
     return (
-        rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
-        .withColumn(name, F.expr(f"`{key}` IS NOT NULL AND (({bits}) & ~_bits) <=> 0"))
-        .drop("_cell", "_bits")
+        rows.select("*", hashed)
+        .join(F.broadcast(cells), cell == F.col("_cell"), "left")
+        .withColumn(name, F.isnotnull("_bits") & F.isnotnull(key) & F.expr(f"({bits}) & ~_bits = 0"))
+        .drop("_hash", "_cell", "_bits")
     )
 
 

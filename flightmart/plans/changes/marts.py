@@ -129,8 +129,8 @@ def _withdrawn_facts(load: Load, deletes: DataFrame) -> DataFrame:
     wanted = load.materialize(wanted.select(*_FACT_VALUES, COPIES))
 
     copies = null_safe_join(likely_matches(load.read(FACT_FLIGHTS), wanted, "passenger_key"), wanted, _FACT_VALUES)
-    newest_first = load.materialize(copies.withColumn("age", -F.col("flight_key")))
-    return row_numbers(newest_first, _FACT_VALUES, ["age"], "place").where(F.col("place") <= F.col(COPIES))
+    ordered = load.materialize(copies.withColumn("newest_first", -F.col("flight_key")))
+    return row_numbers(ordered, _FACT_VALUES, ["newest_first"], "place").where(F.col("place") <= F.col(COPIES))
 
 
 def _remove(load: Load, table: Table, lost: DataFrame, touching: DataFrame) -> None:

@@ -18,7 +18,7 @@ from flightmart.operators.joins import join_summary, union_all
 from flightmart.operators.key_filters import flag_by_bloom_filter
 from flightmart.plans.marts import staging
 from flightmart.sources.warehouse import Release
-from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FLIGHT_ATTRIBUTES
+from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, FLIGHT_ATTRIBUTES, PASSENGER_ATTRIBUTES
 
 
 def key_lookup_join(
@@ -47,6 +47,13 @@ def star_join(marts: Release) -> DataFrame:
     )
 
 
+def passenger_fingerprints(raw: DataFrame) -> DataFrame:
+    """``stg_passengers`` for counting an id's descriptions: a 64-bit hash of each is enough to tell them apart."""
+    # The hash passes over nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*PASSENGER_ATTRIBUTES, *map(F.isnull, PASSENGER_ATTRIBUTES))
+    return staging.passenger_records(raw).select("passenger_id", fingerprint.alias("fingerprint")).distinct()
+
+
 def times_descriptions(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """``rows`` in counted form, multiplied by the number of ``dimension`` rows with their ``key``.
 
@@ -76,7 +83,7 @@ def weighed_groups(rows: DataFrame, groups: Sequence[str], **dimensions: DataFra
 
 def times_dimensions(rows: DataFrame, raw: DataFrame, *groups: str) -> DataFrame:
     """The ``weighed_groups`` of cleaned ``rows`` of ``raw``, by both of the dimensions that ``raw`` yields."""
-    passengers, airports = staging.stg_passengers(raw), staging.stg_airports(raw)
+    passengers, airports = passenger_fingerprints(raw), staging.stg_airports(raw)
     return weighed_groups(rows, groups, passenger_id=passengers, airport_code=airports)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.plans.marts import staging
-from flightmart.plans.marts.star import weighed_groups
+from flightmart.plans.marts.star import passenger_fingerprints, weighed_groups
 from flightmart.plans.reports.measures import STATUS_COUNTS, count_statuses, summed_counts, with_on_time_pct
 
 
@@ -22,7 +22,7 @@ def tally_marts(facts: DataFrame, airports: DataFrame) -> DataFrame:
 def tally_raw(raw: DataFrame) -> DataFrame:
     """The tallies that marts built from ``raw`` would have, without building them."""
     groups = ["airport_code", "flight_status"]
-    flights = weighed_groups(staging.arrivals(raw), groups, passenger_id=staging.stg_passengers(raw))
+    flights = weighed_groups(staging.arrivals(raw), groups, passenger_id=passenger_fingerprints(raw))
     return _tallies(staging.stg_airports(raw), flights, "airport_code")
 
 

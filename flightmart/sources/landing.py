@@ -174,8 +174,8 @@ def _layout_name() -> Column:
     extension = F.regexp_extract(F.lower(name), r"\.([a-z]+?)(?:\.(?:gz|bz2|zst))?\z", 1)
     return F.coalesce(
         *(F.when(path.contains(f"/{_LAYOUT_FOLDER}{known}/"), known) for known in LAYOUTS),
-        # The usual case, which needs no decoding.
-        *(F.when(path.endswith(f".{known}"), known) for known in LAYOUTS),
+        # The usual cases, which need no decoding.
+        *(F.when(path.endswith(f".{known}") | path.contains(f".{known}/part-"), known) for known in LAYOUTS),
         F.when(extension.isin(*LAYOUTS), extension),
         F.raise_error(F.concat(F.lit("cannot tell the layout of "), name)),
     )
@@ -184,7 +184,9 @@ def _layout_name() -> Column:
 def _line_text() -> Column:
     """A line without the carriage return of a CRLF line break; any other one is data."""
     value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    # Cutting bytes saves counting the line's characters twice.
+    shortened = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
+    return F.when(value.endswith("\r"), shortened).otherwise(value)
 
 
 def _delivery_name(path: str = "_metadata.file_path") -> Column:
