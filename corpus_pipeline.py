@@ -19,9 +19,10 @@ from flightmart.llm.jaccard.join import JaccardJoin
 from flightmart.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from flightmart.llm.queries import SOURCE_WEIGHTS
 from flightmart.llm.sharding import assign_shards, gather_shards, write_shards
-from flightmart.llm.steps import store, temporary_store
+from flightmart.llm.steps import store
 from flightmart.llm.toxicity import train_toxicity
 from flightmart.session import build_session
+from flightmart.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +62,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The folder's documents after all stages. Each stage is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with temporary_store(spark) as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """The result of ``stages``, stored at ``path``. Each earlier result is removed once the next is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with scratch_folder(spark, "stage") as earlier_path:
+        return store(last(spark, _after(earlier, spark, sf_dir, earlier_path), sf_dir), path)
 
 
 def main() -> None:
