@@ -8,8 +8,9 @@ the share of them that occur anywhere in a document estimates containment whatev
 
 Items are partitioned by size, and each partition has the signature length and the number of
 matches that its largest item needs (as in Zhu et al., "LSH Ensemble", 2016). The corpus is read
-once and not shuffled: a Bloom filter of the signatures lets only suspect documents go on. These
-are joined with the signatures, and every candidate is then verified on all the item's shingles.
+once and not shuffled: a Bloom filter of the signatures lets only suspect documents go on, and one
+of all item shingles lets them leave the rest of their text behind. Suspects are joined with the
+signatures, and every candidate is then verified on all the item's shingles.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from flightmart.llm.words import Words, bare, filter_lists, map_texts, shingle_s
 
 _MISS_PROBABILITY = 1e-12
 _SPARE_MATCHES = 3
-# The Bloom filter has at most 2^22 cells of 64 bits. A hash picks a cell, and three bits by these shifts.
+# A Bloom filter has at most 2^22 cells of 64 bits. A hash picks a cell, and three bits by these shifts.
 _LEAST_CELL_BITS, _MOST_CELL_BITS = 16, 22
 _BIT_SHIFTS = (22, 28, 34)
 
@@ -74,7 +76,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int
             F.collect_set("width"), total("item_shingles"), total(F.size("signature"))
         ).first()
         signatures = items.select("item", "matches_needed", F.explode("signature").alias("shingle"))
-        suspects = keep(_suspects(docs, _bloom_filter(signatures, signature_count), widths or [width]))
+        in_signatures = _bloom_filter(signatures, signature_count)
+        in_items = _bloom_filter(items.select(F.explode("shingles").alias("shingle")), shingle_count)
+        suspects = keep(_suspects(docs, in_signatures, in_items, widths or [width]))
 
         candidates = (
             suspects.select("row", F.explode("hits").alias("shingle"))
@@ -125,29 +129,33 @@ def _items(benchmark: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     )
 
 
-def _bloom_filter(signatures: DataFrame, count: int) -> np.ndarray:
-    """Of bounded size. A benchmark that overfills it only makes more documents suspect."""
+def _bloom_filter(shingles: DataFrame, count: int) -> Broadcast[np.ndarray]:
+    """Of bounded size. A benchmark that overfills it only lets more through to the exact joins."""
     cells = np.zeros(1 << min(max((4 * count).bit_length(), _LEAST_CELL_BITS), _MOST_CELL_BITS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    filled = signatures.groupBy(F.expr(f"shingle & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+    filled = shingles.groupBy(F.expr(f"shingle & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
     cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return cells
+    return shingles.sparkSession.sparkContext.broadcast(cells)
 
 
-def _suspects(docs: DataFrame, bloom_filter: np.ndarray, widths: Collection[int]) -> DataFrame:
-    """The documents with ``hits`` in the filter, numbered by ``row``, with all their ``shingles``."""
-    shared_filter = docs.sparkSession.sparkContext.broadcast(bloom_filter)
+def _passing(sets: pa.ListArray, cells: np.ndarray) -> pa.ListArray:
+    hashes = sets.values.to_numpy()
+    found = cells[hashes & (len(cells) - 1)]
+    passes = found != 0
+    for shift in _BIT_SHIFTS:
+        passes[passes] = found[passes] >> (hashes[passes] >> shift & 63) & 1
+    return filter_lists(sets, passes)
+
+
+def _suspects(docs: DataFrame, in_signatures: Broadcast, in_items: Broadcast, widths: Collection[int]) -> DataFrame:
+    """The documents with ``hits`` among the signatures, numbered by ``row``, and their ``shingles`` among the items."""
 
     def screen(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(_bare_words(texts), widths)
-        hashes, cells = sets.values.to_numpy(), shared_filter.value
-        found = cells[hashes & (len(cells) - 1)]
-        is_hit = found != 0
-        for shift in _BIT_SHIFTS:
-            is_hit[is_hit] = found[is_hit] >> (hashes[is_hit] >> shift & 63) & 1
-        hits = filter_lists(sets, is_hit)
+        hits = _passing(sets, in_signatures.value)
         in_suspect = np.repeat(pc.list_value_length(hits).to_numpy() > 0, pc.list_value_length(sets))
-        return pa.StructArray.from_arrays([hits, filter_lists(sets, in_suspect)], ["hits", "shingles"])
+        shingles = _passing(filter_lists(sets, in_suspect), in_items.value)
+        return pa.StructArray.from_arrays([hits, shingles], ["hits", "shingles"])
 
     screened = map_texts(screen, "hits array<bigint>, shingles array<bigint>")
     return (
