@@ -41,7 +41,8 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 
 # A learned term's strength runs from 0, as usual in toxic texts as in others, to 1, surely only there.
 _TIERS = {"weak": 0.2, "medium": 0.4, "strong": 0.65}
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(4, 9)
+_UNCALIBRATED_SHARE = 0.001
 _NEARBY_WORDS, _PASSAGE_WORDS = 3, 100
 _DISGUISED = r"\pL[0-9@$!*#%]+\pL|" + "|".join(letter * 3 for letter in string.ascii_lowercase)
 
@@ -56,10 +57,10 @@ class Lexicon:
     base_rate: float
 
     def strengths(self, words: pa.Array) -> np.ndarray:
-        """For each of the bare ``words``, the strength of itself or of its stem, whichever is greater."""
+        """For each of the undisguised ``words``, the greatest strength of itself and its stems."""
         known = np.append(_strength(self.toxic, self.documents, self.base_rate), 0)
-        places = (pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in (words, _stems(words)))
-        return np.maximum(*(known[place] for place in places))
+        places = pc.index_in(_terms(words), self.terms).fill_null(-1).to_numpy()
+        return known[places].reshape(len(_STEM_LETTERS) + 1, -1).max(axis=0)
 
     def without_one(self, label: int) -> Lexicon:
         """The lexicon for a training document, which must not see its own ``label`` in its terms' counts."""
@@ -82,7 +83,9 @@ class ToxicityModel:
         vector, margin, score = (free_name(docs, part) for part in ("vector", "margin", "calibrated"))
         rated = _with_margin(docs.withColumn(vector, _feature_vector(self.lexicon)), self.trees, vector, margin)
         names = {self.calibration.featuresCol: margin, self.calibration.predictionCol: score}
-        return self.calibration.transform(rated, names).withColumn(name, F.col(score)).drop(vector, margin, score)
+        # Calibration leaves a few flat steps. A trace of the trees' own probability keeps the order within them.
+        ordered = F.col(score) + _UNCALIBRATED_SHARE * ((1 + F.tanh(margin)) / 2 - F.col(score))
+        return self.calibration.transform(rated, names).withColumn(name, ordered).drop(vector, margin, score)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The documents, with all their columns, that score below ``threshold``."""
@@ -116,7 +119,8 @@ def train_toxicity(
         for_trees, for_calibration = examples.where(~calibrates), examples.where(calibrates)
         if kinds < 4:
             for_trees = for_calibration = examples
-        boosted = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, maxBins=256, seed=0).fit(for_trees)
+        booster = GBTClassifier(maxIter=trees, maxDepth=3, minInstancesPerNode=5, stepSize=0.2, maxBins=256, seed=0)
+        boosted = booster.fit(for_trees)
         margins = _with_margin(for_calibration, boosted, "features", "margin")
         return ToxicityModel(lexicon, boosted, IsotonicRegression(featuresCol="margin").fit(margins))
 
@@ -125,9 +129,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """Each feature by name, with one value per text. Rates and densities are per word."""
     words = split_words(texts)
     rows, lengths = words.rows, np.maximum(words.lengths, 1)
-    plain = undisguised = bare(words.vocabulary)
-    for symbol, letter in LOOKALIKES.items():
-        undisguised = pc.replace_substring(undisguised, symbol, letter)
+    plain = bare(words.vocabulary)
+    undisguised = _undisguised(plain)
 
     def places(flags: pa.Array | np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.asarray(flags)[words.codes])
@@ -140,7 +143,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         last = np.minimum(at + after + 1, words.offsets[rows[at] + 1])
         return np.searchsorted(others, last) - np.searchsorted(others, first)
 
-    strengths = np.maximum(lexicon.strengths(plain), lexicon.strengths(undisguised))
+    strengths = lexicon.strengths(undisguised)
     listed = {kind: np.asarray(pc.is_in(undisguised, pa.array(known))) for kind, known in WORD_LISTS.items()}
     learned = {tier: strengths >= least for tier, least in _TIERS.items()}
     is_abusive = np.logical_or.reduce([*listed.values(), learned["medium"]])
@@ -181,8 +184,20 @@ def _with_margin(rows: DataFrame, trees: GBTClassificationModel, vector: str, ma
     return rated.withColumn(margin, vector_to_array(F.col(margin))[1])
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_replace_slice(words, _STEM_LETTERS, 2**31 - 1, "…")
+def _undisguised(words: pa.Array) -> pa.Array:
+    for symbol, letter in LOOKALIKES.items():
+        words = pc.replace_substring(words, symbol, letter)
+    return words
+
+
+def _terms(words: pa.Array) -> pa.Array:
+    """All ``words``, and then their stems of each length. A word that is no longer than a stem stands for itself."""
+    lengths = pc.utf8_length(words)
+    stems = (
+        pc.if_else(pc.greater(lengths, letters), pc.utf8_replace_slice(words, letters, 2**31 - 1, "…"), words)
+        for letters in _STEM_LETTERS
+    )
+    return pa.concat_arrays([words, *stems])
 
 
 def _strength(toxic, documents, base_rate: float):
@@ -194,9 +209,9 @@ def _strength(toxic, documents, base_rate: float):
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     def distinct_terms(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        words = words.respelled(bare(words.vocabulary))
-        terms = pa.concat_arrays([words.vocabulary, _stems(words.vocabulary)]).dictionary_encode()
-        codes = terms.indices.to_numpy().reshape(2, -1)[:, words.codes]
+        words = words.respelled(_undisguised(bare(words.vocabulary)))
+        terms = _terms(words.vocabulary).dictionary_encode()
+        codes = terms.indices.to_numpy().reshape(len(_STEM_LETTERS) + 1, -1)[:, words.codes]
         found, _ = np.unique(words.rows << 32 | codes, return_counts=True)
         offsets = np.searchsorted(found >> 32, np.arange(len(texts) + 1))
         return as_lists(offsets, terms.dictionary.take(found & 0xFFFFFFFF))
