@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from flightmart.llm.steps import store, temporary_store
 from flightmart.llm.words import map_texts, runs_of, split_words
 from flightmart.operators.joins import union_all
+from flightmart.session import shuffle_width
 
 _WIDENING = 8
 _ENCODED_BYTES_AT_ONCE = 2**17
@@ -167,7 +168,8 @@ def _encode_chunks(texts: DataFrame, encoder: _Encoder, step: int, overlap: int)
     return (
         texts.select(*document, map_texts(cut, "array<string>").alias("chunks"))
         .select(*document, F.posexplode("chunks").alias("chunk", "text"))
-        .repartition("row", "chunk")
+        # Encoding costs far more than its bytes suggest, so these partitions must not be merged by size.
+        .repartition(shuffle_width(texts.sparkSession), "row", "chunk")
         .select(*document, "chunk", map_texts(encode, f"tokens bigint, head {words}, tail {words}").alias("encoded"))
         .select(*document, "chunk", "encoded.*")
     )
