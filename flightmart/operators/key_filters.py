@@ -30,7 +30,8 @@ def flag_by_bloom_filter(rows: DataFrame, keys: DataFrame, key: str, name: str)
     return (
         rows.select("*", hashed)
         .join(F.broadcast(cells), cell == F.col("_cell"), "left")
-        .withColumn(name, F.isnotnull("_bits") & F.isnotnull(key) & F.expr(f"({bits}) & ~_bits = 0"))
+        # A separate test for a missing cell would make this an inner join, and let later joins be moved before it.
+        .withColumn(name, F.isnotnull(key) & F.expr(f"({bits}) & ~_bits <=> 0"))
         .drop("_hash", "_cell", "_bits")
     )
 
