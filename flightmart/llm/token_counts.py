@@ -17,7 +17,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from flightmart.llm.steps import store, temporary_store
-from flightmart.llm.words import map_texts, runs_of, split_words
+from flightmart.llm.words import map_texts, pieces_of, split_words
 from flightmart.operators.joins import union_all
 from flightmart.session import shuffle_width
 
@@ -129,7 +128,7 @@ def _ignores_white_space(encoder: _Encoder) -> bool:
 
 def _count_each(encoder: _Encoder, texts: pa.Array) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
-    for run in runs_of(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES_AT_ONCE):
+    for run in pieces_of(texts, _ENCODED_BYTES_AT_ONCE):
         counts[run] = encoder.count(np.asarray(texts[run]).tolist())
     return counts
 

@@ -8,6 +8,7 @@ that is learned from the labels, which carries the model to any language that th
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.steps import free_name, temporary_store
 from flightmart.llm.training import labelled_sample
-from flightmart.llm.words import as_lists, bare, map_texts, split_words
+from flightmart.llm.words import as_lists, bare, map_texts, pieces_of, readable_text, split_words
 
 THRESHOLD = 0.3
 
@@ -207,20 +208,23 @@ def _strength(toxic, documents, base_rate: float):
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        words = words.respelled(_undisguised(bare(words.vocabulary)))
-        terms = _terms(words.vocabulary).dictionary_encode()
-        codes = terms.indices.to_numpy().reshape(len(_STEM_LETTERS) + 1, -1)[:, words.codes]
-        found, _ = np.unique(words.rows << 32 | codes, return_counts=True)
-        offsets = np.searchsorted(found >> 32, np.arange(len(texts) + 1))
-        return as_lists(offsets, terms.dictionary.take(found & 0xFFFFFFFF))
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces_of(batch["text"])):
+            words = split_words(rows["text"])
+            words = words.respelled(_undisguised(bare(words.vocabulary)))
+            terms = _terms(words.vocabulary).dictionary_encode()
+            codes = terms.indices.to_numpy().reshape(len(_STEM_LETTERS) + 1, -1)[:, words.codes]
+            row, code = divmod(np.unique(words.rows << 32 | codes, return_counts=True)[0], 1 << 32)
+            toxic = np.bincount(code[rows["label"].to_numpy()[row] == 1], minlength=len(terms.dictionary))
+            documents = np.bincount(code, minlength=len(terms.dictionary))
+            yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "documents": documents})
+        pa.default_memory_pool().release_unused()
 
     strongest = (
-        sample.select("label", map_texts(distinct_terms, "array<string>").alias("terms"))
-        .select("label", F.explode("terms").alias("term"))
+        sample.select("label", readable_text())
+        .mapInArrow(count_terms, "term string, toxic bigint, documents bigint")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
+        .agg(F.sum("toxic").alias("toxic"), F.nullifzero(F.sum("documents")).alias("documents"))
         .withColumn("strength", _strength(F.col("toxic"), F.col("documents"), base_rate))
         .where((F.col("toxic") > 1) & (F.col("strength") > 0))
         .orderBy(F.desc("strength"), "term")

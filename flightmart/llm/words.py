@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_PIECE_BYTES = 1024**2
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,20 +46,29 @@ class Words(NamedTuple):
         return Words(vocabulary, self.codes[stays], _offsets_after(stays, self.offsets))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = 4 * 1024**2) -> Column:
-    """Apply ``function`` to the ``text`` column, to about ``piece_bytes`` of whole texts at a time.
+def readable_text() -> Column:
+    """The ``text`` column with an empty text for null, and the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
-    It gets an empty text for a null one, and the replacement character for bytes that are not UTF-8.
-    """
+
+def pieces_of(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> list[slice]:
+    """Runs of whole texts, of about ``piece_bytes`` each, which bounds the arrays that a task works on."""
+    return runs_of(pc.binary_length(texts).to_numpy(), piece_bytes)
+
+
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = _PIECE_BYTES) -> Column:
+    """Apply ``function`` to the ``pieces_of`` the ``readable_text``."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        pieces = runs_of(pc.binary_length(texts).to_numpy(), piece_bytes)
-        return pa.concat_arrays([function(texts[piece]) for piece in pieces])
+        results = pa.concat_arrays([function(texts[piece]) for piece in pieces_of(texts, piece_bytes)])
+        # A worker outlives its task, and Arrow would keep its peak memory for as long.
+        pa.default_memory_pool().release_unused()
+        return results
 
     apply.__name__ = function.__name__
     # The mark stops the optimiser from copying the call into later filters, and so running it twice.
     once = F.arrow_udf(apply, result_type).asNondeterministic()
-    return once(F.coalesce(F.make_valid_utf8("text"), F.lit("")))
+    return once(readable_text())
 
 
 def runs_of(sizes: np.ndarray, budget: int) -> list[slice]:
