@@ -20,22 +20,29 @@ Store = Callable[[DataFrame], DataFrame]
 BROADCAST_ROWS = "spark.flightmart.llm.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several copies of each batch that it sends to Python, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
-    Their shuffle files are then freed at once, unless the session has its own choice on that.
+    The write runs with small Arrow batches and frees its shuffle files at once, unless the session
+    has its own choice on either. The session's settings are left as they were.
     """
     conf = rows.sparkSession.conf
-    if conf.get(_FREE_SHUFFLES, None) is not None:
-        return materialize(rows, path)
-    conf.set(_FREE_SHUFFLES, "true")
+    unset = [name for name in _STEP_SETTINGS if conf.get(name, None) is None]
     try:
+        for name in unset:
+            conf.set(name, _STEP_SETTINGS[name])
         return materialize(rows, path)
     finally:
-        conf.unset(_FREE_SHUFFLES)
+        for name in unset:
+            conf.unset(name)
 
 
 @contextmanager

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def test_temporary_tables_go_with_their_block_and_settings_stay(spark):
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert spark.conf.getAll == settings
+
+
+def test_a_stored_step_sends_python_small_batches_unless_the_session_says_otherwise(spark, configure):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def largest_batch_mb() -> float:
+        texts = spark.range(0, 200, 1, 1).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
+        return steps.store(texts.select(batch_bytes("text").alias("bytes"))).agg(F.max("bytes")).first()[0] / 1e6
+
+    assert largest_batch_mb() < 5
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "32m"})
+    assert largest_batch_mb() >= 20
