@@ -26,7 +26,16 @@ from flightmart.llm.words import map_texts
 
 _FEISTEL_STEPS = 10
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_DATE_LAYOUTS = {"-": "%Y-%m-%d", "/": "%m/%d/%Y", ".": "%d.%m.%Y"}
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# The ways to write a date, each with the pattern that finds it.
+_DATE_LAYOUTS = {
+    "%Y-%m-%d": r"\d{4}-\d\d-\d\d",
+    "%Y/%m/%d": r"\d{4}/\d\d/\d\d",
+    "%m/%d/%Y": r"\d\d?/\d\d?/\d{4}",
+    "%d.%m.%Y": r"\d\d?\.\d\d?\.\d{4}",
+    "%d %B %Y": rf"\d\d? {_MONTH} \d{{4}}",
+    "%B %d, %Y": rf"{_MONTH} \d\d?, \d{{4}}",
+}
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that US social security numbers are issued with.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -37,8 +46,9 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
 
     The kinds are those of ``FORMATS``. A value that fails its check, such as a card number with a
     wrong check digit or 30 February, stays. Separators stay too, and do not affect the pseudonym.
-    Only dates may change length: their months and days get two digits. Offsets count characters
-    from 0, the end excluded. A null text stays null and has no spans.
+    Only dates may change length: their months and days get two digits, and an English month's name
+    becomes another. Offsets count characters from 0, the end excluded. A null text stays null and
+    has no spans.
     """
     return _rewrite(docs, Feistel(secret))
 
@@ -133,7 +143,7 @@ def _ip_address(value: str, cipher: Feistel) -> str:
 
 
 def _date(value: str, cipher: Feistel) -> str:
-    layout = _DATE_LAYOUTS[value.lstrip(string.digits)[0]]
+    layout = next(layout for layout, pattern in _DATE_LAYOUTS.items() if re.fullmatch(pattern, value))
     day = (datetime.strptime(value, layout).date() - _FIRST_DAY).days
     (day,) = cipher.permute_parts([day], [range((_LAST_DAY - _FIRST_DAY).days + 1)], "date")
     return (_FIRST_DAY + timedelta(day)).strftime(layout)
@@ -148,7 +158,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str]]] = {
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _date),
+    "date": ("|".join(_DATE_LAYOUTS.values()), _date),
 }
 
 

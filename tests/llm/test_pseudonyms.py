@@ -82,6 +82,14 @@ def test_dates_are_padded_and_may_be_followed_by_a_time(spark, pseudonyms):
     assert row.pii_spans == [("date", 0, 10), ("date", 11, 21)]
 
 
+def test_a_date_with_its_months_name_stays_linked_with_its_numeric_forms(spark, pseudonyms):
+    wording = "Born %d %B %Y (%B %d, %Y; %Y/%m/%d), not 30 February 1984 or in May 1984."
+    original = datetime(1984, 2, 29).strftime(wording)
+    hidden = pseudonymise(samples.documents(spark, [(1, original)]), SECRET)
+    assert hidden.first().text == datetime.fromisoformat(pseudonyms["date"][0]).strftime(wording)
+    assert restore(hidden, SECRET).first().text == original
+
+
 def test_values_that_fail_their_check_stay(spark):
     assert [(row.text, row.pii_spans) for row in rewritten(spark, LOOKALIKES)] == [(text, []) for text in LOOKALIKES]
 
