@@ -73,6 +73,12 @@ def test_components_and_link_counts_equal_brute_force(spark, configure, name):
     assert_rows(JOINS[name].components(samples.documents(spark, rows)), components_by_hand(rows, JOINS[name]))
 
 
+def test_a_tile_that_arrives_in_several_batches_loses_no_link(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "2k"})
+    rows = tangled_corpus()
+    assert_rows(JaccardJoin().components(samples.documents(spark, rows)), components_by_hand(rows))
+
+
 def test_each_pair_of_different_sets_is_reported_once(spark):
     rows = sorted(tangled_corpus())
     sets, links = linked_by_hand(rows)
