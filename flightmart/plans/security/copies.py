@@ -12,7 +12,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.operators.bags import COPIES
 from flightmart.operators.joins import union_all
+from flightmart.operators.skew import hot_keys
 from flightmart.plans.security.policy import grants
 from flightmart.plans.security.views import passengers_of
 from flightmart.session import concurrently
@@ -22,6 +24,7 @@ from flightmart.sources.warehouse import Release, Warehouse
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, MARTS, PASSENGER_COLUMNS
 
 _ROLE_FOLDER = "role="
+_ROWS_PER_TASK = 500_000
 
 
 class RoleCopies:
@@ -59,14 +62,38 @@ class RoleCopies:
 
     def passenger_exposure(self) -> DataFrame:
         """Each passenger row of each copy, with its number of ``facts`` there and of distinct ``airports``."""
-        travels = (
-            self.read(FACT_FLIGHTS)
-            .join(self.read(DIM_AIRPORTS), ["role_name", "airport_key"])
-            .groupBy("role_name", "passenger_key")
-            .agg(F.count("*").alias("facts"), F.count_distinct("airport_code").alias("airports"))
-        )
-        exposed = self.read(DIM_PASSENGERS).join(travels, ["role_name", "passenger_key"], "left")
-        return exposed.select("role_name", *PASSENGER_COLUMNS, "facts", "airports").fillna(0, ["facts", "airports"])
+        copies = {"": Release(self.spark, {}, {})} | {role: self.of(role).release() for role in self.roles()}
+        return union_all(concurrently(self.spark, *(partial(_exposure, role, copy) for role, copy in copies.items())))
+
+
+def _exposure(role: str, copy: Release) -> DataFrame:
+    """The report on one copy, in as many tasks as its number of rows asks for.
+
+    Spark would size them by shuffled bytes, and these narrow rows take over ten times that in memory.
+    """
+    passengers, airports, facts = map(copy.read, MARTS)
+    # At least two, since Spark may shuffle a single partition anew for the join.
+    tasks = 2 + (facts.count() + passengers.count()) // _ROWS_PER_TASK
+    travels = (
+        _visits(facts)
+        .join(airports.select("airport_key", "airport_code"), "airport_key")
+        .repartition(tasks, "passenger_key")
+        .groupBy("passenger_key")
+        .agg(F.sum(COPIES).alias("facts"), F.count_distinct("airport_code").alias("airports"))
+    )
+    exposed = passengers.repartition(tasks, "passenger_key").join(travels, "passenger_key", "left")
+    counts = ["facts", "airports"]
+    return exposed.select(F.lit(role).alias("role_name"), *PASSENGER_COLUMNS, *counts).fillna(0, counts)
+
+
+def _visits(facts: DataFrame) -> DataFrame:
+    """The facts' two keys in counted form. Those of a hot passenger are combined, so that no task gets them all."""
+    keys = ["passenger_key", "airport_key"]
+    visits = facts.select(*keys, F.lit(1).alias(COPIES))
+    if not (hot := hot_keys(facts, "passenger_key")):
+        return visits
+    is_hot = F.col("passenger_key").isin(hot)
+    return visits.where(~is_hot).union(visits.where(is_hot).groupBy(*keys).count())
 
 
 def _copy(marts: Release, target: Warehouse, continents: list[str] | None) -> None:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from flightmart.sources.datasets import DATABASE, SCHEMAS
 from flightmart.sources.table import literal_rows
 from flightmart.tables import DIM_AIRPORTS, FLIGHT_ATTRIBUTES, MARTS, RAW_FLIGHTS
 from tests.compare import assert_rows
+from tests.plans import shuffled_rows
 from tests.samples import NOW, raw_rows, write_data_folder
 
 
@@ -80,6 +83,22 @@ def test_role_copies_keep_the_marts_rows_and_keys_and_are_replaced(spark, golden
     publish([("East/100%", "NAM", False)] * 2, like={"EAST/100%": "role_usa", "AUDIT": "public"})
 
 
+def test_the_report_on_copies_gives_no_task_many_rows(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightmart.plans.security.copies._ROWS_PER_TASK", 300, raising=False)
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(1400)))
+    numbered = raw_rows(spark, {}, {"arrival_airport": "HND"}).withColumn("n", numbers)
+    rebuild_marts(warehouse, numbered.withColumn("passenger_id", F.expr("IF(n > 400, 'hot', 'P' || n)")).drop("n"))
+    copies = RoleCopies(spark, str(tmp_path / "copies"))
+    assert copies.passenger_exposure().isEmpty()
+    copies.publish(warehouse.release(), literal_rows(spark, [("audit", None, True)], SCHEMAS["entitlements"]))
+
+    report = copies.passenger_exposure().withColumn("task", F.spark_partition_id())
+    rows = report.collect()
+    assert Counter((row.facts, row.airports) for row in rows) == {(2, 2): 400, (2000, 2): 1}
+    assert max(Counter(row.task for row in rows).values()) < 100
+    assert shuffled_rows(report) < 1300
+
+
 def test_stored_marts_and_staging_show_a_role_the_same_flights(golden_warehouse):
     columns = ["departure_date", *FLIGHT_ATTRIBUTES]
     staged = visibility.visible_flights(golden_warehouse.read(RAW_FLIGHTS), ["role_japan", "ROLE_JAPAN"])
