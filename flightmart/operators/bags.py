@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.key_filters import flag_by_bloom_filter
 from flightmart.session import shuffle_width
 
 COPIES = "_copies"
@@ -33,8 +34,21 @@ def net_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) ->
 
     Rows are compared on ``columns`` with nulls equal, in one shuffle for both directions.
     """
-    signed = before.select(*columns, F.lit(-1).alias(COPIES)).union(after.select(*columns, F.lit(1)))
-    return signed.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+    return _unbalanced(_signed(before, after, columns), columns)
+
+
+def wide_net_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``net_changes`` for wide rows of which most stay as they are. Both sides are read twice.
+
+    Unchanged rows cancel out as 24 bytes each: a 64-bit hash and 128 bits of their SHA-256. Only
+    the others, and those that a Bloom filter mistakes for them, are shuffled and compared whole.
+    """
+    signed = _signed(before, after, columns).withColumn("_row_hash", F.xxhash64(*columns))
+    # JSON keeps the values' bounds and places, which the hash loses where there are nulls.
+    text = F.to_json(F.struct(*(F.col(name).alias(str(place)) for place, name in enumerate(columns))))
+    digests = signed.withColumn("_digest", F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
+    changed = _unbalanced(digests, ["_row_hash", "_digest"])
+    return _unbalanced(flag_by_bloom_filter(signed, changed, "_row_hash", "_may_differ").where("_may_differ"), columns)
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
@@ -64,6 +78,14 @@ def remove_copies(rows: DataFrame, removals: DataFrame, generation: str) -> Data
     return rows.join(hashes, is_caught, "left_anti").unionByName(survivors)
 
 
+def _signed(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return before.select(*columns, F.lit(-1).alias(COPIES)).union(after.select(*columns, F.lit(1)))
+
+
+def _unbalanced(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return signed.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+
+
 def _repeat(counted: DataFrame, chunk_size: int) -> DataFrame:
     """Small counts, of either sign, are spelled out where they are. Large ones are dealt to all tasks in chunks."""
     columns = [name for name in counted.columns if name != COPIES]

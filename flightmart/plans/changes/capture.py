@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import try_to_date
-from flightmart.operators.bags import COPIES, expand, net_changes, remove_copies
+from flightmart.operators.bags import COPIES, expand, remove_copies, wide_net_changes
 from flightmart.plans.marts import staging
 from flightmart.plans.reports.measures import STATUS_COUNTS
 from flightmart.plans.reports.trends import monthly_counts
@@ -34,7 +34,7 @@ MONTHLY_SUMMARY = Table(
 
 def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The change set between two states of the raw table. Lineage columns play no part."""
-    return net_changes(before, after, list(DATA_COLUMNS))
+    return wide_net_changes(before, after, list(DATA_COLUMNS))
 
 
 def advance(load: Load, table: Table, number: int) -> bool:

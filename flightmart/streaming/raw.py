@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightmart.operators.bags import change_rows
+from flightmart.operators.bags import COPIES, change_rows
 from flightmart.plans.audit.load_log import Job, RunClock, publish_with_entries
 from flightmart.plans.changes.capture import CHANGE_SETS, table_changes
 from flightmart.plans.marts.jobs import LAST_ARRIVAL
@@ -80,7 +80,7 @@ def capture_changes(warehouse: Warehouse) -> int:
     """Write the raw table's net changes since the last capture as the next change set, and return its number.
 
     It does not matter which jobs made them. Only the folders that came or went are compared, so
-    after an append the work is that of the new rows.
+    after an append the new rows are just copied, each as an insert of its own.
     """
     _write_pending_change_set(warehouse)
     with warehouse.load() as load:
@@ -119,7 +119,12 @@ def _write_pending_change_set(warehouse: Warehouse) -> None:
         number = load.positions[_CAPTURED.name]
         before, after = (set(load.stored(table).folders) for table in (_CAPTURED_BEFORE, _CAPTURED))
         gone, added = (RAW_FLIGHTS.read(load.spark, *folders) for folders in (before - after, after - before))
-        changes = CHANGE_SETS.conform(table_changes(gone, added).withColumn("change_set", F.lit(number)), load.now)
+        if before <= after:
+            # Nothing went, so no new row can cancel out.
+            changes = added.select(*DATA_COLUMNS, F.lit(1).alias(COPIES))
+        else:
+            changes = table_changes(gone, added)
+        changes = CHANGE_SETS.conform(changes.withColumn("change_set", F.lit(number)), load.now)
         _feed(warehouse, "changes").create_once(str(number), changes.write.parquet)
         load.drop(_CAPTURED_BEFORE)
 

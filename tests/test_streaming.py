@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmart import expected
 from flightmart.functions.times import utc_now
+from flightmart.plans.changes.capture import table_changes
 from flightmart.plans.marts.star import star_join
 from flightmart.session import shuffle_width
 from flightmart.sources.datasets import DATABASE, SCHEMAS, read_dataset
@@ -24,6 +25,7 @@ from flightmart.streaming.runner import read_feed
 from flightmart.streaming.state import UpsertTable
 from flightmart.tables import ETL_LOG, MARTS, RAW_FLIGHTS
 from tests.compare import assert_matches_sql, assert_rows
+from tests.plans import shuffles
 from tests.samples import NOW, land, raw_rows
 
 
@@ -231,3 +233,27 @@ def test_upserts_overwrite_delete_and_are_compacted(spark, warehouse):
             table.upsert(load, literal_rows(spark, changes, "name string, score int, _deleted boolean"))
         assert_rows(table.read(warehouse), current)
         assert warehouse.read(table.revisions).count() == stored_rows
+
+
+def test_capturing_a_reload_shuffles_only_the_changed_rows_whole(spark):
+    same = raw_rows(spark, {}).withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    # Spark's hashes pass over nulls, so they cannot tell these two apart.
+    first, last = {"first_name": "Kim", "last_name": None}, {"first_name": None, "last_name": "Kim"}
+    repeated = {"first_name": "", "last_name": ""}
+    before = same.union(raw_rows(spark, first, repeated, repeated, repeated))
+    changes = table_changes(before, same.union(raw_rows(spark, last, repeated)))
+
+    names = changes.select("first_name", "last_name", "_copies")
+    assert_rows(names, [("Kim", None, -1), (None, "Kim", 1), ("", "", -2)])
+    whole = [node for node in shuffles(changes) if "pilot_name" in node.schema().simpleString()]
+    assert 0 < sum(node.metrics().apply("shuffleRecordsWritten").value() for node in whole) < 10
+
+
+def test_appended_rows_are_delivered_without_being_compared(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(raw, "table_changes", lambda before, after: pytest.fail("there is nothing to compare"))
+    for _ in range(2):
+        with warehouse.load() as load:
+            load.append(RAW_FLIGHTS, raw_rows(spark, {"age": 7}, {"age": 7}, {"age": None}))
+        raw.consume_changes(warehouse)
+    delivered = warehouse.read(raw.RAW_CHANGES).select("consumption_no", "_action", "age")
+    assert_rows(delivered, [(number, "INSERT", age) for number in (1, 2) for age in (7, 7, None)])
