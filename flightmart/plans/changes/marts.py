@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.bags import COPIES, copies_of, expand
 from flightmart.operators.joins import null_safe_join, union_all
-from flightmart.operators.key_filters import likely_matches
+from flightmart.operators.key_filters import flag_by_stored_keys, likely_matches
 from flightmart.operators.ordered import row_numbers
 from flightmart.plans.audit.load_log import Job, logged_load
 from flightmart.plans.changes.capture import advance
@@ -128,17 +128,29 @@ def _withdrawn_facts(load: Load, deletes: DataFrame) -> DataFrame:
         wanted = wanted.join(described.select(natural_key, table.identity), natural_key)
     wanted = load.materialize(wanted.select(*_FACT_VALUES, COPIES))
 
-    copies = null_safe_join(likely_matches(load.read(FACT_FLIGHTS), wanted, "passenger_key"), wanted, _FACT_VALUES)
+    # The key can reach the Parquet reader; the hash then drops these passengers' other flights.
+    facts = likely_matches(load.read(FACT_FLIGHTS), wanted, "passenger_key")
+    fact_hash = F.xxhash64(*_FACT_VALUES).alias("_fact_hash")
+    facts = likely_matches(facts.select("*", fact_hash), wanted.select(fact_hash), "_fact_hash").drop("_fact_hash")
+    copies = null_safe_join(facts, wanted, _FACT_VALUES)
     ordered = load.materialize(copies.withColumn("newest_first", -F.col("flight_key")))
     return row_numbers(ordered, _FACT_VALUES, ["newest_first"], "place").where(F.col("place") <= F.col(COPIES))
 
 
 def _remove(load: Load, table: Table, lost: DataFrame, touching: DataFrame) -> None:
     """Delete the ``lost`` rows by their key, from the folders that ``touching`` finds."""
-    load.rewrite(table, touching, lambda rows: rows.join(lost.select(table.identity), table.identity, "left_anti"))
+    load.rewrite(table, touching, lambda rows: _without_keys(rows, lost.select(table.identity)))
     load.rows_written[table.name] += lost.count()
 
 
 def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     (key,) = keys.columns
     return likely_matches(rows, keys, key).join(keys, key, "left_semi")
+
+
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that the rows which surely stay go past, unshuffled. ``rows`` are read twice."""
+    (key,) = keys.columns
+    flagged = flag_by_stored_keys(rows, keys, key, "_may_go")
+    spared = flagged.where("_may_go").join(keys, key, "left_anti")
+    return flagged.where("NOT _may_go").unionByName(spared).drop("_may_go")

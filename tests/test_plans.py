@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightmart.catalog import QUERIES
 from flightmart.operators import key_filters
 from flightmart.operators.bags import expand
+from flightmart.plans.changes.marts import start_marts, sync_marts
 from flightmart.plans.history.point_in_time import flights_with_versions
 from flightmart.plans.marts import staging, star
 from flightmart.plans.marts.incremental import extend_marts
@@ -17,6 +18,7 @@ from flightmart.plans.marts.jobs import rebuild_marts
 from flightmart.plans.reports.airports import tally_raw
 from flightmart.plans.security.policy import row_policy
 from flightmart.plans.security.visibility import visible_flights
+from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Load, Release, Warehouse
 from flightmart.tables import DIM_AIRPORTS, DIM_PASSENGERS, FACT_FLIGHTS, RAW_FLIGHTS
 from tests.plans import final_plan, nodes_from, shuffled_rows, shuffles
@@ -102,6 +104,24 @@ def test_a_new_description_shuffles_little_more_than_its_facts(spark, warehouse,
     assert sum(shuffled) < 40
 
 
+@pytest.mark.parametrize("listed_keys", [0, 64], ids=["bloom filter", "listed keys"])
+def test_a_withdrawn_flight_does_not_shuffle_the_facts_that_stay(spark, warehouse, configure, monkeypatch, listed_keys):
+    pilots = F.explode(F.sequence(F.lit(1), F.lit(2000)).cast("array<string>"))
+    start_marts(warehouse, raw_rows(spark, {}).withColumn("pilot_name", pilots))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(key_filters, "_MOST_LISTED_KEYS", listed_keys)
+    shuffled = []
+
+    def measured(method):
+        return lambda owner, rows, *path: shuffled.append(shuffled_rows(rows)) or method(owner, rows, *path)
+
+    monkeypatch.setattr(Table, "write", measured(Table.write))
+    monkeypatch.setattr(Load, "materialize", measured(Load.materialize))
+    assert sync_marts(warehouse, raw_rows(spark, {"pilot_name": "1"}).withColumn("_copies", F.lit(-1)), 1)
+    assert sorted(int(fact.pilot_name) for fact in warehouse.read(FACT_FLIGHTS).collect()) == list(range(2, 2001))
+    assert sum(shuffled) < 200
+
+
 def test_only_rows_with_very_many_copies_are_shuffled_to_be_spelled_out(spark):
     expanded = expand(spark.range(1000).selectExpr("id", "IF(id = 0, 250L, 1L) AS _copies"), chunk_size=100)
     assert (expanded.count(), shuffled_rows(expanded)) == (1249, 3)
